@@ -20,6 +20,8 @@ def leaderboard(
     by: Sequence[str] = (),
     scale: float = DEFAULT_SCALE,
     extra: dict | None = None,
+    rows_col: str | None = None,
+    qty_col: str = "qtd",
 ) -> DataFrame:
     """Per worker (and per ``by`` group): total points, movement rows and quantity.
 
@@ -27,12 +29,13 @@ def leaderboard(
     the order of summation cannot move a rounding tie.  Workers are ranked by
     the unrounded total, highest first, ties by name; ``points`` is the total
     rounded half to even.  Movements are aggregated map-side before the one
-    shuffle on the grouping keys.
+    shuffle on the grouping keys.  Pre-aggregated input passes ``rows_col``
+    (a per-row movement count) and its quantity column.
     """
     aggs = [
         F.sum("raw_points").alias("_raw"),
-        F.count(F.lit(1)).alias("movement_rows"),
-        F.sum("qtd").alias("qty"),
+        (F.sum(rows_col) if rows_col else F.count(F.lit(1))).alias("movement_rows"),
+        F.sum(qty_col).alias("qty"),
     ]
     for name, expr in (extra or {}).items():
         aggs.append(expr.alias(name))
