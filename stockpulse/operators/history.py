@@ -55,10 +55,21 @@ def worker_names(history: DataFrame) -> list[str]:
     return [r[0] for r in history.select("worker").distinct().orderBy("worker").collect()]
 
 
+def _slots(n: int) -> list[str]:
+    return [f"_w{i}" for i in range(n)]
+
+
 def points_matrix(history: DataFrame, workers: Sequence[str] | None = None) -> DataFrame:
-    """One row per active day, one column of points per worker; gaps are 0."""
+    """One row per active day, one column of points per worker; gaps are 0.
+
+    Worker names become column names, so they are attached by position: a
+    name such as 'J. SILVA' or 'DAY' is never resolved as a column reference.
+    """
     names = list(workers) if workers is not None else worker_names(history)
-    return history.groupBy("day").pivot("worker", names).agg(F.sum("points")).na.fill(0.0, subset=names)
+    slots = _slots(len(names))
+    pivoted = history.groupBy("day").pivot("worker", names).agg(F.sum("points")).toDF("day", *slots)
+    filled = pivoted.select("day", *[F.coalesce(F.col(s), F.lit(0.0)).alias(s) for s in slots])
+    return filled.toDF("day", *names)
 
 
 def matrix_with_total(matrix: DataFrame) -> DataFrame:
@@ -67,14 +78,21 @@ def matrix_with_total(matrix: DataFrame) -> DataFrame:
     The total is a rollup over the already pivoted days, so it adds the
     rounded daily values, as the matrix shows them.
     """
-    names = [c for c in matrix.columns if c != "day"]
-    rolled = matrix.rollup("day").agg(
-        *[round_half_even(F.sum(F.col(f"`{n}`")), 2).alias(n) for n in names], F.grouping("day").alias("_total")
+    names = matrix.columns[1:]
+    slots = _slots(len(names))
+    safe = matrix.toDF("day", *slots)
+    rolled = safe.rollup("day").agg(
+        *[round_half_even(F.sum(s), 2).alias(s) for s in slots], F.grouping("day").alias("_total")
     )
-    return rolled.orderBy("_total", "day").select(
-        F.when(F.col("_total") == 1, F.lit(TOTAL_LABEL)).otherwise(format_day("day")).alias("day"),
-        *[F.col(f"`{n}`") for n in names],
+    labelled = rolled.orderBy("_total", "day").select(
+        F.when(F.col("_total") == 1, F.lit(TOTAL_LABEL)).otherwise(format_day("day")).alias("day"), *slots
     )
+    return labelled.toDF("day", *names)
+
+
+def _quoted(name: str) -> F.Column:
+    """A column by its literal name, even one with dots or back-quotes."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def matrix_totals(history: DataFrame) -> DataFrame:
@@ -89,7 +107,7 @@ def export_types(df: DataFrame) -> DataFrame:
     everything else keeps its type.  Text is never parsed as a date."""
     cols = []
     for f in df.schema.fields:
-        c = F.col(f"`{f.name}`")
+        c = _quoted(f.name)
         if isinstance(f.dataType, (DateType, TimestampType)):
             cols.append(c.cast("timestamp_ntz").alias(f.name))
         elif isinstance(f.dataType, (ArrayType, MapType, StructType)):

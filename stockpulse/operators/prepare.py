@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.functions.numbers import lenient_number
-from stockpulse.functions.text import clean_label, clean_name
+from stockpulse.functions.text import NULL_UPPER, clean_label, clean_name
 from stockpulse.functions.times import duration_micros, lenient_timestamp, micros_to_minutes
 from stockpulse.sources import schemas
 
@@ -85,9 +85,10 @@ def _null(name: str, schema) -> Column:
 def prepare_movements(df: DataFrame, absent: str = "default") -> DataFrame:
     """Prepare stock movements (raw view columns or already prepared ones).
 
-    ``absent`` decides columns missing from the input: ``"default"`` gives the
-    operation 'PADRAO' and a multiplier of 1 (the rest null), ``"null"`` leaves
-    every missing column null.
+    ``absent`` decides columns missing from the input: ``"default"`` reads them
+    as the prepared form of a null (text 'NONE', quantities 0, multiplier 1)
+    except the operation, which defaults to 'PADRAO', so preparing twice
+    changes nothing; ``"null"`` leaves every missing column null.
     """
     df = rename_known(df, MOVE_RENAMES)
     types = _types(df)
@@ -108,6 +109,10 @@ def prepare_movements(df: DataFrame, absent: str = "default") -> DataFrame:
                 out[name] = F.lit(DEFAULT_OPERATION).alias(name)
             elif absent == "default" and name == "fator_multiplicador":
                 out[name] = F.lit(1.0).alias(name)
+            elif absent == "default" and name in ("qtd", "movimentacoes"):
+                out[name] = F.lit(0.0).alias(name)
+            elif absent == "default" and name in MOVE_TEXT:
+                out[name] = F.lit(NULL_UPPER).alias(name)
             else:
                 out[name] = _null(name, target)
         elif name in MOVE_TEXT:

@@ -409,6 +409,22 @@ def count_group_ranking_display(spark, data_dir, start=YEAR_START, end=YEAR_END)
     return _display_ranking(count_group_ranking(spark, data_dir, start, end), "count_group", total=False)
 
 
+def _display_sql(ranking_sql: str, name: str, total: bool = True, items: bool = True) -> str:
+    cols = [f"position, {name}", f"{q.thousands('processes')} AS processes"]
+    if items:
+        cols.append(f"{q.thousands('distinct_items')} AS distinct_items")
+    cols.append(f"{q.hhmmss('mean_minutes')} AS mean_time")
+    if total:
+        cols.append(f"{q.hhmmss('total_minutes')} AS total_time")
+    return f"SELECT {', '.join(cols)} FROM ({ranking_sql})"
+
+
+PICK_WORKER_RANKING_DISPLAY_SQL = _display_sql(PICK_WORKER_RANKING_SQL, "worker")
+COUNT_WORKER_RANKING_DISPLAY_SQL = _display_sql(COUNT_WORKER_RANKING_SQL, "worker")
+PICK_PRODUCT_RANKING_DISPLAY_SQL = _display_sql(PICK_PRODUCT_RANKING_SQL, "product", total=False, items=False)
+COUNT_GROUP_RANKING_DISPLAY_SQL = _display_sql(COUNT_GROUP_RANKING_SQL, "count_group", total=False)
+
+
 def pick_report_display(spark, data_dir, start=REPORT_START, end=REPORT_END, previous=None) -> DataFrame:
     """The picking summary cards as one row of text."""
     r = picking_report(spark, data_dir, start, end, previous)
@@ -443,6 +459,24 @@ def count_report_display(spark, data_dir, start=REPORT_START, end=REPORT_END, pr
     )
 
 
+PICK_REPORT_DISPLAY_SQL = f"""
+SELECT {q.hhmmss('mean_minutes')} AS mean_time, {q.hhmmss('max_minutes')} AS max_time,
+       {q.thousands('total_picks')} AS total_picks, {q.thousands('busiest_day_picks')} AS busiest_day_picks,
+       {q.thousands('active_days')} AS active_days, {q.thousands(q.rint('picks_per_active_day'))} AS picks_per_active_day,
+       {q.thousands(q.rint('mean_daily_items'))} AS mean_daily_items, {q.thousands('max_daily_items')} AS max_daily_items,
+       {q.change('rows_change_pct')} AS rows_change, {q.change('duration_change_pct')} AS duration_change,
+       {q.change('items_change_pct')} AS items_change
+FROM ({PICKING_REPORT_SQL})"""
+
+COUNT_REPORT_DISPLAY_SQL = f"""
+SELECT {q.hhmmss('mean_minutes')} AS mean_time, {q.hhmmss('max_minutes')} AS max_time,
+       {q.hhmmss('mean_daily_max_minutes')} AS mean_daily_max_time, {q.thousands('completed')} AS completed,
+       {q.thousands(q.rint('mean_daily_items'))} AS mean_daily_items, {q.thousands('max_daily_items')} AS max_daily_items,
+       {q.change('rows_change_pct')} AS rows_change, {q.change('duration_change_pct')} AS duration_change,
+       {q.change('items_change_pct')} AS items_change
+FROM ({COUNTING_REPORT_SQL})"""
+
+
 def operations_report(spark, data_dir, start=REPORT_START, end=REPORT_END, previous=None, top_n=TOP_PRODUCTS) -> DataFrame:
     """The whole operations report in long form: one row per (section, position, subject, measure).
 

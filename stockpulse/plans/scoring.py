@@ -135,6 +135,12 @@ def leaderboard_labels(spark: SparkSession, data_dir: str, as_of: dt.date | str
     return labels(live_leaderboard(spark, data_dir, as_of))
 
 
+LEADERBOARD_LABELS_SQL = (
+    "SELECT worker, lane, worker || ' - Pontos: ' || " + q.thousands("points", ",")
+    + " || ' - Mov.: ' || " + q.thousands("movement_rows", ",") + " AS label FROM (" + LIVE_LEADERBOARD_SQL + ")"
+)
+
+
 def monthly_leaderboard(spark: SparkSession, data_dir: str, scale: float = DEFAULT_SCALE) -> DataFrame:
     """Workers ranked within each calendar month of movements; also sums the moves."""
     rows = scored(spark, data_dir, scale=scale).where(F.col("data_hora_mov").isNotNull())

@@ -114,3 +114,29 @@ def board(where: str, by: tuple[str, ...] = (), extra: str = "") -> str:
        count(*) AS movement_rows, sum(qtd) AS qty{extra}
 FROM scored WHERE {where}
 GROUP BY {keys}conferente"""
+
+
+def thousands(expr: str, sep: str = ".") -> str:
+    """A whole number with ``sep`` between groups of three digits; null -> '-'."""
+    grouped = f"format('{{:,}}', CAST({expr} AS BIGINT))"
+    if sep != ",":
+        grouped = f"replace({grouped}, ',', '{sep}')"
+    return f"coalesce({grouped}, '-')"
+
+
+def hhmmss(expr: str) -> str:
+    """Minutes as hh:mm:ss from seconds rounded half to even; hours floor and do not wrap."""
+    s = f"CAST(round_even(({expr}) * 60, 0) AS BIGINT)"
+    return (
+        f"CASE WHEN {expr} IS NULL OR isnan({expr}) THEN '-' ELSE printf('%02d:%02d:%02d', "
+        f"CAST(floor({s} / 3600.0) AS BIGINT), CAST(floor((({s} % 3600) + 3600) % 3600 / 60.0) AS BIGINT), "
+        f"((({s} % 60) + 60) % 60)) END"
+    )
+
+
+def change(expr: str) -> str:
+    """'+6.2% vs período anterior'; '' when the change is null."""
+    return (
+        f"CASE WHEN {expr} IS NULL THEN '' ELSE (CASE WHEN {expr} >= 0 THEN '+' ELSE '' END) "
+        f"|| printf('%.1f', {expr}) || '% vs período anterior' END"
+    )
