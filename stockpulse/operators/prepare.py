@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.functions.numbers import lenient_number
-from stockpulse.functions.text import NULL_UPPER, clean_label, clean_name
+from stockpulse.functions.text import NULL_UPPER, clean_label, clean_name, strip_edges
 from stockpulse.functions.times import duration_micros, lenient_timestamp, micros_to_minutes
 from stockpulse.sources import schemas
 
@@ -82,13 +82,16 @@ def _null(name: str, schema) -> Column:
     return F.lit(None).cast(schema[name].dataType).alias(name)
 
 
-def prepare_movements(df: DataFrame, absent: str = "default") -> DataFrame:
+def prepare_movements(df: DataFrame, absent: str = "default", keep_nulls: bool = False) -> DataFrame:
     """Prepare stock movements (raw view columns or already prepared ones).
 
     ``absent`` decides columns missing from the input: ``"default"`` reads them
     as the prepared form of a null (text 'NONE', quantities 0, multiplier 1)
     except the operation, which defaults to 'PADRAO', so preparing twice
     changes nothing; ``"null"`` leaves every missing column null.
+    ``keep_nulls`` leaves null values null instead of 'NONE', 0 or 1 (used when
+    re-reading stored prepared rows, whose nulls can only come from a column
+    that an older file did not have).
     """
     df = rename_known(df, MOVE_RENAMES)
     types = _types(df)
@@ -116,11 +119,13 @@ def prepare_movements(df: DataFrame, absent: str = "default") -> DataFrame:
             else:
                 out[name] = _null(name, target)
         elif name in MOVE_TEXT:
-            out[name] = clean_label(name).alias(name)
-        elif name in ("qtd", "movimentacoes"):
-            out[name] = lenient_number(name, 0.0, types[name]).alias(name)
-        elif name == "fator_multiplicador":
-            out[name] = lenient_number(name, 1.0, types[name]).alias(name)
+            cleaned = F.upper(strip_edges(name)) if keep_nulls else clean_label(name)
+            out[name] = cleaned.alias(name)
+        elif name in ("qtd", "movimentacoes", "fator_multiplicador"):
+            number = lenient_number(name, 1.0 if name == "fator_multiplicador" else 0.0, types[name])
+            if keep_nulls:
+                number = F.when(F.col(name).isNotNull(), number)
+            out[name] = number.alias(name)
         else:
             out[name] = F.col(name).cast(target[name].dataType).alias(name)
     extra = [c for c in df.columns if c not in out and c not in ("data", "ano", "mes")]

@@ -47,19 +47,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Read a saved snapshot and prepare it again.
+    """Read a saved snapshot (one file or a day-partitioned folder) and prepare it again.
 
     Values are unchanged except that the day becomes a date recomputed from
     the movement time.  A missing path or zero-byte files give an empty table
-    with the full schema; columns absent from every file read as null.
-    Unreadable files raise.
+    with the full schema; columns that older files lack read as null.  The
+    files are read with the declared schema, so no footer has to be merged
+    first; unreadable files raise.
     """
     if not _exists(spark, path):
         return spark.createDataFrame([], schemas.PREPARED_MOVES)
-    raw = spark.read.option("mergeSchema", "true").parquet(path)
-    present = [c for c in raw.columns if c != DAY]
-    prepared = prepare_movements(raw.select(*present), absent="null")
-    return prepared.select(*COLUMNS)
+    raw = spark.read.schema(FILE_SCHEMA).parquet(path).select(*FILE_SCHEMA.fieldNames())
+    return prepare_movements(raw, absent="null", keep_nulls=True).select(*COLUMNS)
 
 
 def _day_filter(days: list[dt.date | None]):
