@@ -27,7 +27,7 @@ def lenient_number(c: Column | str, default: float, source_type=None) -> Column:
     else:
         text = strip_edges(col)
         value = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
-    return F.when(value.isNull() | F.isnan(value), F.lit(float(default))).otherwise(value)
+    return F.coalesce(F.nanvl(value, F.lit(None).cast("double")), F.lit(float(default)))
 
 
 def round_half_even(c: Column | str, places: int = 0) -> Column:

@@ -64,29 +64,33 @@ def points_matrix(history: DataFrame, workers: Sequence[str] | None = None) -> D
 
     Worker names become column names, so they are attached by position: a
     name such as 'J. SILVA' or 'DAY' is never resolved as a column reference.
+    The wide projections are SQL expression lists, one call each however many
+    workers there are.
     """
     names = list(workers) if workers is not None else worker_names(history)
     slots = _slots(len(names))
     pivoted = history.groupBy("day").pivot("worker", names).agg(F.sum("points")).toDF("day", *slots)
-    filled = pivoted.select("day", *[F.coalesce(F.col(s), F.lit(0.0)).alias(s) for s in slots])
+    filled = pivoted.selectExpr("day", *[f"coalesce({s}, 0.0) AS {s}" for s in slots])
     return filled.toDF("day", *names)
 
 
 def matrix_with_total(matrix: DataFrame) -> DataFrame:
     """Day labels as dd/MM/yyyy and a TOTAL row of column sums (rounded to 2 places again).
 
-    The total is a rollup over the already pivoted days, so it adds the
-    rounded daily values, as the matrix shows them.
+    The total adds the rounded daily values, as the matrix shows them.  The
+    matrix has one row per active day, so the total is one small global
+    aggregate appended after the days; empty input stays empty.
     """
     names = matrix.columns[1:]
     slots = _slots(len(names))
     safe = matrix.toDF("day", *slots)
-    rolled = safe.rollup("day").agg(
-        *[round_half_even(F.sum(s), 2).alias(s) for s in slots], F.grouping("day").alias("_total")
-    )
-    labelled = rolled.orderBy("_total", "day").select(
-        F.when(F.col("_total") == 1, F.lit(TOTAL_LABEL)).otherwise(format_day("day")).alias("day"), *slots
+    days = safe.selectExpr("0 AS _total", "day", "date_format(day, 'dd/MM/yyyy') AS _label", *slots)
+    sums = safe.groupBy().agg({"day": "count", **{s: "sum" for s in slots}})
+    total = sums.where(F.col("`count(day)`") > 0).selectExpr(
+        "1 AS _total", "CAST(NULL AS DATE) AS day", f"'{TOTAL_LABEL}' AS _label",
+        *[f"rint(`sum({s})` * 100.0) / 100.0 AS {s}" for s in slots],
     )
+    labelled = days.union(total).orderBy("_total", "day").selectExpr("_label", *slots)
     return labelled.toDF("day", *names)
 
 

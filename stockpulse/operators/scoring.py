@@ -31,9 +31,7 @@ def scaled(c: Column, scale: float) -> Column:
     return c / F.lit(float(scale))
 
 
-def score_movements(
-    moves: DataFrame, weights: DataFrame, scale: float = DEFAULT_SCALE, broadcast_ok: bool | None = None
-) -> DataFrame:
+def score_movements(moves: DataFrame, weights: DataFrame, scale: float = DEFAULT_SCALE) -> DataFrame:
     """Prepared movements with their three factors, ``raw_points`` and ``points``."""
-    out = attach_factors(moves, weights, broadcast_ok)
+    out = attach_factors(moves, weights)
     return out.withColumn("raw_points", raw_points()).withColumn("points", scaled(F.col("raw_points"), scale))

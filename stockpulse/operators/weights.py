@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.functions.text import clean_key
@@ -28,41 +28,44 @@ def load_weights(raw: DataFrame) -> DataFrame:
     keyed = raw.where(F.col("dimension").isin(*DIMENSIONS)).select(
         "dimension", "seq", clean_key("key").alias("key"), F.col("factor").cast("double").alias("factor")
     )
-    first = Window.partitionBy("dimension", "key").orderBy(F.col("seq").asc_nulls_last())
-    return (
-        keyed.withColumn("_rank", F.row_number().over(first))
-        .where(F.col("_rank") == 1)
-        .select("dimension", "key", F.coalesce(F.col("factor"), F.lit(1.0)).alias("factor"))
-    )
+    # The smallest (seq, factor) pair is the first sheet row; rows sharing a
+    # seq are copies, so the factor is the first row's even when it is null.
+    first = keyed.groupBy("dimension", "key").agg(F.min(F.struct("seq", "factor")).alias("_first"))
+    return first.select("dimension", "key", F.coalesce(F.col("_first.factor"), F.lit(1.0)).alias("factor"))
+
 
+def small_weights(weights: DataFrame, limit: int = MAX_BROADCAST_WEIGHT_ROWS) -> DataFrame | None:
+    """The weight table as a local relation when it has at most ``limit`` rows, else None.
 
-def small_enough_to_broadcast(weights: DataFrame, limit: int = MAX_BROADCAST_WEIGHT_ROWS) -> bool:
-    """Check the weight table's size before it is broadcast (one tiny count job)."""
-    return weights.limit(limit + 1).count() <= limit
+    One small job reads it (and checks its size) once per run; the three
+    lookups then broadcast the local rows without scanning the sheets again.
+    """
+    rows = weights.limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    return weights.sparkSession.createDataFrame(rows, weights.schema)
 
 
-def broadcast_if_small(weights: DataFrame, broadcast_ok: bool | None = None) -> DataFrame:
-    if broadcast_ok is None:
-        broadcast_ok = small_enough_to_broadcast(weights)
-    return F.broadcast(weights) if broadcast_ok else weights
+def broadcast_if_small(weights: DataFrame) -> DataFrame:
+    local = small_weights(weights)
+    return F.broadcast(local) if local is not None else weights
 
 
-def attach_factors(moves: DataFrame, weights: DataFrame, broadcast_ok: bool | None = None) -> DataFrame:
+def attach_factors(moves: DataFrame, weights: DataFrame) -> DataFrame:
     """Look up the branch, operation and group factor of every prepared movement.
 
     Left joins on a key that is unique per dimension, so the row count never
     changes; no match gives 1.  The weights are broadcast when their size is
-    checked to be small (``broadcast_ok`` lets a caller that already knows the
-    size skip the check).
+    checked to be small, and shuffle-joined otherwise.
     """
-    if broadcast_ok is None:
-        broadcast_ok = small_enough_to_broadcast(weights)
+    local = small_weights(weights)
+    source = local if local is not None else weights
     out = moves
     for dim, (column, factor) in DIMENSIONS.items():
-        side = weights.where(F.col("dimension") == dim).select(
+        side = source.where(F.col("dimension") == dim).select(
             F.col("key").alias(f"_{dim}_key"), F.col("factor").alias(factor)
         )
-        if broadcast_ok:
+        if local is not None:
             side = F.broadcast(side)
         out = out.join(side, out[column] == side[f"_{dim}_key"], "left").drop(f"_{dim}_key")
         out = out.withColumn(factor, F.coalesce(F.col(factor), F.lit(1.0)))
