@@ -244,6 +244,15 @@ def picking_report(
     return _pick_report(rows, start, end, previous)
 
 
+def pick_scan_report(
+    spark, data_dir, start=REPORT_START, end=REPORT_END, previous=None, worker=None, branch=None
+) -> DataFrame:
+    """The picking summary with scan durations (scan start to scan end) instead of full ones."""
+    start, end, previous = _period_args(start, end, previous)
+    rows = _filtered(picks(spark, data_dir, activity.SCAN), worker, branch)
+    return _pick_report(rows, start, end, previous)
+
+
 def counting_report(
     spark, data_dir, start=REPORT_START, end=REPORT_END, previous=None, worker=None, branch=None
 ) -> DataFrame:
@@ -357,6 +366,7 @@ def _report_sql(cte: str, table: str, us: str, item: str, by: str | None = None,
 
 
 PICKING_REPORT_SQL = _report_sql(q.PICKS, "picks", "full_us", "product")
+PICK_SCAN_REPORT_SQL = _report_sql(q.PICKS, "picks", "scan_us", "product")
 COUNTING_REPORT_SQL = _report_sql(q.COUNTS, "counts", "us", "item_code", counting=True)
 PICK_REPORT_BY_BRANCH_SQL = _report_sql(q.PICKS, "picks", "full_us", "product", by="branch")
 PICK_REPORT_BY_WORKER_SQL = _report_sql(q.PICKS, "picks", "full_us", "product", by="worker")

@@ -41,6 +41,7 @@ PAIRS = [
     (reports.count_daily_items, reports.COUNT_DAILY_ITEMS_SQL),
     (reports.pick_daily_volume, reports.PICK_DAILY_VOLUME_SQL),
     (reports.picking_report, reports.PICKING_REPORT_SQL),
+    (reports.pick_scan_report, reports.PICK_SCAN_REPORT_SQL),
     (reports.counting_report, reports.COUNTING_REPORT_SQL),
     (reports.pick_report_by_branch, reports.PICK_REPORT_BY_BRANCH_SQL),
     (reports.pick_report_by_worker, reports.PICK_REPORT_BY_WORKER_SQL),
