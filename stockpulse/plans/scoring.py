@@ -13,7 +13,7 @@ from stockpulse.functions.times import as_date, micros_to_minutes
 from stockpulse.operators import activity
 from stockpulse.operators.leaderboard import labels, leaderboard, podium as top_places, with_lanes
 from stockpulse.operators.prepare import prepare_counts, prepare_movements, prepare_picks
-from stockpulse.operators.scoring import DEFAULT_SCALE, score_movements
+from stockpulse.operators.scoring import DEFAULT_SCALE, scaled, score_movements
 from stockpulse.operators.weights import DIMENSIONS, broadcast_if_small, load_weights as normalise_weights
 from stockpulse.plans import sqltext as q
 from stockpulse.sources import tables
@@ -264,9 +264,7 @@ def worker_scorecard(
         moves.join(per_worker(picks, "picks", "_pick_us"), "worker_id", "full")
         .join(per_worker(counts, "counts", "_count_us"), "worker_id", "full")
     )
-    scale_col = F.lit(float(scale)) if scale not in (0, 1) else None
-    total = F.coalesce(F.col("_raw"), F.lit(0.0))
-    total = F.lit(0.0) if scale == 0 else (total / scale_col if scale_col is not None else total)
+    total = scaled(F.coalesce(F.col("_raw"), F.lit(0.0)), scale)
     return joined.select(
         "worker_id",
         round_half_even(total, 2).alias("points"),

@@ -97,14 +97,6 @@ PREPARED_MOVES = _schema(
     ("mes", IntegerType()),
 )
 
-# The snapshot as earlier runs stored it: the day is a midnight timestamp.
-STORED_SNAPSHOT = StructType(
-    [
-        StructField(f.name, TimestampNTZType() if f.name == "data" else f.dataType, True)
-        for f in PREPARED_MOVES.fields
-    ]
-)
-
 PREPARED_COUNTS = _schema(
     ("count_group_id", LongType()),
     ("count_group", StringType()),
@@ -151,6 +143,5 @@ __all__ = [
     "RAW_MOVES",
     "RAW_PICKS",
     "RAW_WEIGHTS",
-    "STORED_SNAPSHOT",
     "WEIGHTS",
 ]

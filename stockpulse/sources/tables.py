@@ -61,9 +61,10 @@ def day_range(ts: Column | str, start: dt.date | str, end: dt.date | str) -> Col
     start, end = as_date(start), as_date(end)
     check_period(start, end)
     col = F.col(ts) if isinstance(ts, str) else ts
-    lo = dt.datetime.combine(start, dt.time())
-    hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
-    return (col >= F.lit(lo).cast("timestamp_ntz")) & (col < F.lit(hi).cast("timestamp_ntz"))
+    # Zone-less bounds from text, so the session and process time zones play no part.
+    lo = F.lit(f"{start.isoformat()} 00:00:00").cast("timestamp_ntz")
+    hi = F.lit(f"{(end + dt.timedelta(days=1)).isoformat()} 00:00:00").cast("timestamp_ntz")
+    return (col >= lo) & (col < hi)
 
 
 def scan_period(raw: DataFrame, start: dt.date | str, end: dt.date | str, ts: str = "DtNow") -> DataFrame:
