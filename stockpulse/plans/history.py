@@ -73,14 +73,21 @@ MEMBER_HISTORY_SQL = _history_sql(
 
 
 def points_matrix(
-    spark: SparkSession, data_dir: str, start: dt.date | str = HISTORY_START, end: dt.date | str = HISTORY_END
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.date | str = HISTORY_START,
+    end: dt.date | str = HISTORY_END,
+    workers: Sequence[str] | None = None,
 ) -> DataFrame:
     """Day-by-worker points with gaps as 0, days as dd/MM/yyyy and a TOTAL row.
 
-    The worker names (the matrix's columns) come from a scan of just the name
+    ``workers`` fixes the matrix's columns (and skips discovering them); by
+    default they are the period's workers, found by a scan of just the name
     and time columns, so the scored history is computed once, by the pivot.
     """
-    names = hist.worker_names(prepared_moves(spark, data_dir, start, end).select(F.col("conferente").alias("worker")))
+    names = list(workers) if workers is not None else hist.worker_names(
+        prepared_moves(spark, data_dir, start, end).select(F.col("conferente").alias("worker"))
+    )
     history = score_history(spark, data_dir, start, end)
     return hist.matrix_with_total(hist.points_matrix(history, names))
 

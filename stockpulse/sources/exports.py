@@ -8,9 +8,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# CSV settings that keep '' and null apart on the round trip.
+# CSV settings for an exact round trip: '' and null stay apart, edge spaces
+# are kept and quoted values may span lines.
 CSV_OPTIONS = {"header": "true", "nullValue": "\\N", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-               "encoding": "UTF-8"}
+               "encoding": "UTF-8", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+               "multiLine": "true"}
 
 
 def export_name(prefix: str, start: dt.date, end: dt.date) -> str:

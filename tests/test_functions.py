@@ -98,3 +98,22 @@ def test_lenient_timestamp_reads_iso_local_text_only(spark):
     assert got[0] == dt.datetime(2025, 1, 10, 8, 0)
     assert got[1] == dt.datetime(2025, 1, 10, 8, 0, 0, 250000)
     assert got[2:] == [None] * 8
+
+
+def test_local_minute_is_wall_clock_in_the_zone(spark):
+    from stockpulse.functions import local_minute
+
+    df = spark.createDataFrame([("2025-03-14 15:42:31",)], "t string").select(F.col("t").cast("timestamp_ntz").alias("t"))
+    got = df.select(local_minute("t").alias("m")).collect()[0].m
+    assert got == dt.datetime(2025, 3, 14, 12, 42)
+
+
+def test_day_predicates_split_a_period_for_parallel_reads():
+    from stockpulse.sources.tables import day_predicates
+
+    preds = day_predicates("DtNow", dt.date(2025, 3, 1), dt.date(2025, 3, 5), days_per_split=2)
+    assert preds == [
+        "DtNow >= '2025-03-01' AND DtNow < '2025-03-03'",
+        "DtNow >= '2025-03-03' AND DtNow < '2025-03-05'",
+        "DtNow >= '2025-03-05' AND DtNow < '2025-03-06'",
+    ]

@@ -129,3 +129,15 @@ def test_operation_column_present_but_null_is_none(spark):
     raw = spark.createDataFrame([("5", None), ("5", " padrao ")], "Qtd string, operacao string")
     assert sorted(r.operacao for r in prepare_movements(raw).collect()) == ["NONE", "PADRAO"]
     assert prepare_movements(raw.drop("operacao")).collect()[0].operacao == "PADRAO"
+
+
+def test_export_round_trip_keeps_text_exactly(spark, tmp_path):
+    from stockpulse.sources.exports import read_headed_csv, write_headed_csv
+
+    # Made-up labels with edge spaces, an empty string, a null, a comma, a quote and a line break.
+    rows = [(1, " a "), (2, ""), (3, None), (4, 'x, "y"'), (5, "two\nlines")]
+    df = spark.createDataFrame(rows, "n int, s string")
+    path = write_headed_csv(df, str(tmp_path), "export_2024-01-01_2024-01-31", ["n"])
+    assert path.endswith("export_2024-01-01_2024-01-31")
+    back = read_headed_csv(spark, path, df.schema).orderBy("n").collect()
+    assert [tuple(r) for r in back] == rows
