@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.functions.numbers import percent_change, round_half_even
 from stockpulse.functions.times import MICROS_PER_MINUTE, as_date, check_period, duration_micros
-from stockpulse.operators.ranking import with_position
+from stockpulse.operators.ranking import global_position, with_position
 
 FULL = "full"
 SCAN = "scan"
@@ -105,13 +105,21 @@ def metrics(df: DataFrame) -> DataFrame:
 
 
 def ranking(
-    df: DataFrame, key: str, with_total: bool = True, with_items: bool = True, top_n: int | None = None
+    df: DataFrame,
+    key: str,
+    with_total: bool = True,
+    with_items: bool = True,
+    top_n: int | None = None,
+    distributed: bool = False,
 ) -> DataFrame:
     """Per ``key``: completed rows (processes), mean and total minutes to 4 places,
     and distinct items over all of the group's rows, finished or not.
 
     Groups with nothing completed are left out.  Ranked by processes, most
-    first, ties by the key; ``top_n`` (when positive) keeps the first places.
+    first, ties by the key; ``top_n`` (when positive) keeps the first places
+    with a distributed top-k.  Otherwise every group is numbered: in one
+    window for workforce-sized populations, or, with ``distributed``, by
+    range partitions for catalogue-sized ones.
     """
     aggs = [F.count("duration_us").alias("processes"), F.sum("duration_us").alias("_sum")]
     if with_items:
@@ -119,8 +127,11 @@ def ranking(
     grouped = df.groupBy(key).agg(*aggs).where(F.col("processes") > 0)
     order = [F.col("processes").desc(), F.col(key).asc()]
     if top_n is not None and top_n > 0:
-        grouped = grouped.orderBy(*order).limit(top_n)
-    ranked = with_position(grouped, order)
+        ranked = with_position(grouped.orderBy(*order).limit(top_n), order)
+    elif distributed:
+        ranked = global_position(grouped, order)
+    else:
+        ranked = with_position(grouped, order)
     cols = [
         F.col("position").cast("int"),
         key,
@@ -137,7 +148,7 @@ def ranking(
 def product_ranking(df: DataFrame, top_n: int | None = 20) -> DataFrame:
     """The most picked products over completed rows; zero, negative or no ``top_n`` means all."""
     done = df.where(F.col("duration_us").isNotNull()).withColumnRenamed("item", "product")
-    return ranking(done, "product", with_total=False, with_items=False, top_n=top_n)
+    return ranking(done, "product", with_total=False, with_items=False, top_n=top_n, distributed=True)
 
 
 def _daily(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:

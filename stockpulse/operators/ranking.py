@@ -7,14 +7,52 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# monotonically_increasing_id puts the partition index above bit 33 and the
+# row's index within its partition below it.
+_ROW_BITS = 33
+
 
 def with_position(
     df: DataFrame, order: Sequence[Column], partition: Sequence[str] = (), name: str = "position"
 ) -> DataFrame:
     """Number rows 1, 2, ... in ``order`` within each partition; no shared places.
 
-    Ranked inputs are aggregates with one row per worker, product or session,
-    so each window partition is bounded by that population, not by the facts.
+    Ranked inputs are aggregates with one row per worker, session, branch or
+    day and worker, so each window partition is bounded by that population.
+    Use ``global_position`` for populations that may not fit one task.
     """
     window = Window.partitionBy(*partition).orderBy(*order) if partition else Window.orderBy(*order)
     return df.withColumn(name, F.row_number().over(window))
+
+
+def global_position(df: DataFrame, order: Sequence[Column], name: str = "position",
+                    partitions: int | None = None) -> DataFrame:
+    """Number all rows 1, 2, ... in ``order`` without moving them into one task.
+
+    The rows are range-partitioned on the order (so partition i holds only
+    rows before those of partition i + 1) and sorted within each partition;
+    a row's place is its index within its partition plus the number of rows
+    in all earlier partitions.  The per-partition counts are one row per
+    partition, a table bounded by the partition count, and are broadcast.
+    ``order`` must be a total order (end with a unique key) for the numbering
+    to be deterministic.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    tagged = ranged.withColumn("_id", F.monotonically_increasing_id()).select(
+        "*",
+        F.shiftright(F.col("_id"), _ROW_BITS).alias("_part"),
+        (F.col("_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)) + 1).alias("_local"),
+    )
+    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_part",
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    return (
+        tagged.join(F.broadcast(offsets), "_part")
+        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+        .drop("_id", "_part", "_local", "_offset")
+    )

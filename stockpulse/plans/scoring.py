@@ -45,8 +45,10 @@ def prepared_moves(
 ) -> DataFrame:
     """Prepared movements, optionally of a day range (pushed into the scan) and of listed branches."""
     raw = tables.raw_moves(spark, data_dir)
-    if start is not None or end is not None:
-        raw = tables.scan_period(raw, start or end, end or start)
+    if (start is None) != (end is None):
+        raise ValueError("give both ends of the period, or neither for all movements")
+    if start is not None:
+        raw = tables.scan_period(raw, start, end)
     moves = prepare_movements(raw)
     if branches is not None:
         moves = moves.where(F.col("local").isin(*branches)) if branches else moves.where(F.lit(False))

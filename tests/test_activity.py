@@ -128,3 +128,10 @@ def test_unparseable_end_is_unfinished(counts):
 def test_branch_filter_ignores_tables_without_branch(counts):
     rows = activity.count_activity(counts)
     assert activity.in_period(rows, dt.date(2024, 1, 1), dt.date(2024, 1, 31), branch="B1").count() == 5
+
+
+def test_all_products_numbered_without_one_window(picks):
+    ranked = activity.product_ranking(full(picks), None)
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" in plan.lower()
+    assert [tuple(r) for r in ranked.orderBy("position").collect()] == [(1, "P1", 2, 6.0), (2, "P2", 1, 30.0)]
