@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stockpulse.operators.weights import attach_factors
+from stockpulse.operators.weights import Weights, attach_factors
 
 # Points are divided by this scale before they are shown.
 DEFAULT_SCALE = 10.0
@@ -31,7 +31,7 @@ def scaled(c: Column, scale: float) -> Column:
     return c / F.lit(float(scale))
 
 
-def score_movements(moves: DataFrame, weights: DataFrame, scale: float = DEFAULT_SCALE) -> DataFrame:
+def score_movements(moves: DataFrame, weights: Weights | DataFrame, scale: float = DEFAULT_SCALE) -> DataFrame:
     """Prepared movements with their three factors, ``raw_points`` and ``points``."""
     out = attach_factors(moves, weights)
     return out.withColumn("raw_points", raw_points()).withColumn("points", scaled(F.col("raw_points"), scale))

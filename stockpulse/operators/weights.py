@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,52 +22,91 @@ DIMENSIONS = {
 # product groups), so in practice this is never reached.
 MAX_BROADCAST_WEIGHT_ROWS = 200_000
 
+WEIGHTS_SCHEMA = "dimension string, key string, factor double"
+
+
+def normalised_rows(raw: DataFrame) -> DataFrame:
+    """The sheet rows of the three dimensions with normalised keys, before de-duplication."""
+    return raw.where(F.col("dimension").isin(*DIMENSIONS)).select(
+        "dimension", F.col("seq").cast("long").alias("seq"), clean_key("key").alias("key"),
+        F.col("factor").cast("double").alias("factor"),
+    )
+
 
 def load_weights(raw: DataFrame) -> DataFrame:
     """Normalise the keys and keep the first row (smallest ``seq``) per
     (dimension, normalised key), even when its factor is null; a null factor
     then reads 1 and a zero factor stays 0."""
-    keyed = raw.where(F.col("dimension").isin(*DIMENSIONS)).select(
-        "dimension", "seq", clean_key("key").alias("key"), F.col("factor").cast("double").alias("factor")
-    )
     # The smallest (seq, factor) pair is the first sheet row; rows sharing a
     # seq are copies, so the factor is the first row's even when it is null.
-    first = keyed.groupBy("dimension", "key").agg(F.min(F.struct("seq", "factor")).alias("_first"))
+    first = normalised_rows(raw).groupBy("dimension", "key").agg(F.min(F.struct("seq", "factor")).alias("_first"))
     return first.select("dimension", "key", F.coalesce(F.col("_first.factor"), F.lit(1.0)).alias("factor"))
 
 
-def small_weights(weights: DataFrame, limit: int = MAX_BROADCAST_WEIGHT_ROWS) -> DataFrame | None:
-    """The weight table as a local relation when it has at most ``limit`` rows, else None.
+def first_rows(rows) -> list[tuple]:
+    """The first row per (dimension, key) of normalised sheet rows, as load_weights keeps it."""
+    best: dict[tuple, tuple] = {}
+    for r in rows:
+        k = (r["dimension"], r["key"])
+        rank = (r["seq"] is not None, r["seq"] if r["seq"] is not None else 0,
+                r["factor"] is not None, r["factor"] if r["factor"] is not None else 0.0)
+        if k not in best or rank < best[k][0]:
+            best[k] = (rank, r["factor"])
+    return [(d, k, 1.0 if f is None else f) for (d, k), (_, f) in best.items()]
 
-    One small job reads it (and checks its size) once per run; the three
-    lookups then broadcast the local rows without scanning the sheets again.
-    """
-    rows = weights.limit(limit + 1).collect()
+
+def small_sheet_weights(raw: DataFrame, limit: int = MAX_BROADCAST_WEIGHT_ROWS) -> DataFrame | None:
+    """The de-duplicated weights as a local relation when the sheets have at most ``limit``
+    rows, else None.  One scan-only job reads the normalised rows; keeping the
+    first per key is then a dictionary pass over that bounded list."""
+    rows = normalised_rows(raw).limit(limit + 1).collect()
     if len(rows) > limit:
         return None
-    return weights.sparkSession.createDataFrame(rows, weights.schema)
+    return raw.sparkSession.createDataFrame(first_rows(rows), WEIGHTS_SCHEMA)
+
+
+@dataclass(frozen=True)
+class Weights:
+    """A normalised weight table and whether its size was checked to be broadcastable."""
+
+    table: DataFrame
+    small: bool
+
+
+def resolve_weights(raw: DataFrame, limit: int = MAX_BROADCAST_WEIGHT_ROWS) -> Weights:
+    """The weight table from raw sheets: the rows fetched once when the sheets are
+    small enough to broadcast, otherwise the distributed ``load_weights`` aggregate."""
+    local = small_sheet_weights(raw, limit)
+    return Weights(local, True) if local is not None else Weights(load_weights(raw), False)
+
+
+def as_weights(weights: Weights | DataFrame) -> Weights:
+    """Accept a bare table too; its size is then checked once here."""
+    if isinstance(weights, Weights):
+        return weights
+    rows = weights.limit(MAX_BROADCAST_WEIGHT_ROWS + 1).count()
+    return Weights(weights, rows <= MAX_BROADCAST_WEIGHT_ROWS)
 
 
-def broadcast_if_small(weights: DataFrame) -> DataFrame:
-    local = small_weights(weights)
-    return F.broadcast(local) if local is not None else weights
+def broadcast_if_small(weights: Weights | DataFrame) -> DataFrame:
+    w = as_weights(weights)
+    return F.broadcast(w.table) if w.small else w.table
 
 
-def attach_factors(moves: DataFrame, weights: DataFrame) -> DataFrame:
+def attach_factors(moves: DataFrame, weights: Weights | DataFrame) -> DataFrame:
     """Look up the branch, operation and group factor of every prepared movement.
 
     Left joins on a key that is unique per dimension, so the row count never
     changes; no match gives 1.  The weights are broadcast when their size is
     checked to be small, and shuffle-joined otherwise.
     """
-    local = small_weights(weights)
-    source = local if local is not None else weights
+    w = as_weights(weights)
     out = moves
     for dim, (column, factor) in DIMENSIONS.items():
-        side = source.where(F.col("dimension") == dim).select(
+        side = w.table.where(F.col("dimension") == dim).select(
             F.col("key").alias(f"_{dim}_key"), F.col("factor").alias(factor)
         )
-        if local is not None:
+        if w.small:
             side = F.broadcast(side)
         out = out.join(side, out[column] == side[f"_{dim}_key"], "left").drop(f"_{dim}_key")
         out = out.withColumn(factor, F.coalesce(F.col(factor), F.lit(1.0)))

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockpulse.operators.weights import load_weights as normalise_weights
+from stockpulse.operators.weights import resolve_weights
 from stockpulse.session import fresh_dir
 from stockpulse.sources import tables
 from stockpulse.sources.streams import movement_stream
@@ -17,7 +17,7 @@ def weights_loader(data_dir: str):
     """Reads and normalises the weight sheets each time a board is published."""
 
     def load(spark: SparkSession) -> DataFrame:
-        return normalise_weights(tables.raw_weights(spark, data_dir))
+        return resolve_weights(tables.raw_weights(spark, data_dir))
 
     return load
 

@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stockpulse.operators.leaderboard import leaderboard, with_lanes
 from stockpulse.operators.prepare import prepare_movements
 from stockpulse.operators.scoring import DEFAULT_SCALE
-from stockpulse.operators.weights import attach_factors
+from stockpulse.operators.weights import Weights, attach_factors
 
 KEYS = ["day", "worker", "branch", "operation", "product_group"]
 BOARD_COLUMNS = ["day", "position", "worker", "points", "movement_rows", "qty", "lane"]
@@ -60,7 +60,7 @@ def movement_sums(raw_stream: DataFrame, late_limit: str | None = None) -> DataF
     return grouped.select(F.to_date(F.col("_w.start")).alias("day"), *KEYS[1:], "base_points", "qty", "movement_rows")
 
 
-def boards_from_sums(sums: DataFrame, weights: DataFrame, scale: float = DEFAULT_SCALE) -> DataFrame:
+def boards_from_sums(sums: DataFrame, weights: Weights | DataFrame, scale: float = DEFAULT_SCALE) -> DataFrame:
     """Day boards from unweighted sums, with the weights applied now."""
     keyed = sums.select(
         "day",
@@ -94,7 +94,7 @@ def _overwrite_days(df: DataFrame, path: str) -> None:
 
 
 def publisher(
-    out_dir: str, load_weights: Callable[[SparkSession], DataFrame], scale: float = DEFAULT_SCALE
+    out_dir: str, load_weights: Callable[[SparkSession], Weights | DataFrame], scale: float = DEFAULT_SCALE
 ) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function that merges state updates and republishes touched days."""
 
@@ -124,7 +124,7 @@ def start(
     raw_stream: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
-    load_weights: Callable[[SparkSession], DataFrame],
+    load_weights: Callable[[SparkSession], Weights | DataFrame],
     trigger: dict | None = None,
     late_limit: str | None = None,
     scale: float = DEFAULT_SCALE,
@@ -150,7 +150,7 @@ def read_boards(spark: SparkSession, out_dir: str) -> DataFrame:
     return boards.select(*BOARD_COLUMNS)
 
 
-def republish(spark: SparkSession, out_dir: str, load_weights: Callable[[SparkSession], DataFrame],
+def republish(spark: SparkSession, out_dir: str, load_weights: Callable[[SparkSession], Weights | DataFrame],
               scale: float = DEFAULT_SCALE) -> None:
     """Rescore every published day with the current weights (after a weight edit)."""
     state = _read_partitioned(spark, os.path.join(out_dir, STATE_DIR))

@@ -141,3 +141,19 @@ def test_export_round_trip_keeps_text_exactly(spark, tmp_path):
     assert path.endswith("export_2024-01-01_2024-01-31")
     back = read_headed_csv(spark, path, df.schema).orderBy("n").collect()
     assert [tuple(r) for r in back] == rows
+
+
+def test_local_and_distributed_weights_agree(spark):
+    from stockpulse.operators.weights import load_weights as distributed, resolve_weights
+
+    # Made-up sheets: repeated keys after normalisation, null factors, a blank and a null key.
+    rows = GOLDEN_WEIGHTS + [("branch", 9, None, 4.0), ("branch", 10, " ", 6.0), ("group", 3, "TOOLS", 9.0),
+                             ("other", 1, "x", 2.0), ("group", 0, " tools", None)]
+    raw = spark.createDataFrame(rows, "dimension string, seq long, key string, factor double")
+    resolved = resolve_weights(raw)
+    assert resolved.small
+    local = sorted(map(tuple, resolved.table.collect()))
+    assert local == sorted(map(tuple, distributed(raw).collect()))
+    big = resolve_weights(raw, limit=3)
+    assert not big.small and local == sorted(map(tuple, big.table.collect()))
+    assert ("group", "TOOLS", 1.0) in local
