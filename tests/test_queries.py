@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from stockpulse.plans import history, ingest, reports, scoring, snapshots
+from stockpulse.plans import history, ingest, reports, scoring, snapshots, streams
 from tests.helpers import assert_matches_sql, duck, rows_of
 
 PAIRS = [
@@ -63,6 +63,7 @@ PAIRS = [
     (ingest.ingest_counts, ingest.INGEST_COUNTS_SQL),
     (ingest.ingest_picks, ingest.INGEST_PICKS_SQL),
     (snapshots.read_saved_snapshot, snapshots.READ_SNAPSHOT_SQL),
+    (streams.stream_leaderboard, scoring.DAILY_LEADERBOARDS_SQL),
 ]
 
 
