@@ -216,7 +216,8 @@ def _period_args(start, end, previous):
     return start, end, previous if previous is not None else previous_period(start, end)
 
 
-def _pick_report(rows: DataFrame, start, end, previous, by=()) -> DataFrame:
+def pick_summary(rows: DataFrame, start, end, previous, by=()) -> DataFrame:
+    """The picking report's columns over pick activity rows (per ``by`` group when given)."""
     summary = activity.period_summary(rows, start, end, previous, by)
     return summary.select(
         *by,
@@ -229,7 +230,8 @@ def _pick_report(rows: DataFrame, start, end, previous, by=()) -> DataFrame:
     )
 
 
-def _count_report(rows: DataFrame, start, end, previous, by=()) -> DataFrame:
+def count_summary(rows: DataFrame, start, end, previous, by=()) -> DataFrame:
+    """The counting report's columns over count activity rows (per ``by`` group when given)."""
     summary = activity.period_summary(rows, start, end, previous, by)
     return summary.select(*by, *COUNT_REPORT_COLUMNS)
 
@@ -241,7 +243,7 @@ def picking_report(
     start, end, previous = _period_args(start, end, previous)
     rows = picks(spark, data_dir)
     rows = _filtered(rows, worker, branch)
-    return _pick_report(rows, start, end, previous)
+    return pick_summary(rows, start, end, previous)
 
 
 def pick_scan_report(
@@ -250,7 +252,7 @@ def pick_scan_report(
     """The picking summary with scan durations (scan start to scan end) instead of full ones."""
     start, end, previous = _period_args(start, end, previous)
     rows = _filtered(picks(spark, data_dir, activity.SCAN), worker, branch)
-    return _pick_report(rows, start, end, previous)
+    return pick_summary(rows, start, end, previous)
 
 
 def counting_report(
@@ -259,7 +261,7 @@ def counting_report(
     """The stock-count summary against the equally long previous period, in one pass."""
     start, end, previous = _period_args(start, end, previous)
     rows = _filtered(counts(spark, data_dir), worker, branch)
-    return _count_report(rows, start, end, previous)
+    return count_summary(rows, start, end, previous)
 
 
 def _filtered(rows: DataFrame, worker: str | None, branch: str | None) -> DataFrame:
@@ -274,19 +276,19 @@ def pick_report_by_branch(spark, data_dir, start=REPORT_START, end=REPORT_END, p
     """The picking summary for every branch, as if each were chosen in turn."""
     start, end, previous = _period_args(start, end, previous)
     rows = picks(spark, data_dir).where(F.col("branch").isNotNull())
-    return _pick_report(rows, start, end, previous, by=("branch",))
+    return pick_summary(rows, start, end, previous, by=("branch",))
 
 
 def pick_report_by_worker(spark, data_dir, start=REPORT_START, end=REPORT_END, previous=None) -> DataFrame:
     """The picking summary for every worker, as if each were chosen in turn."""
     start, end, previous = _period_args(start, end, previous)
-    return _pick_report(picks(spark, data_dir), start, end, previous, by=("worker",))
+    return pick_summary(picks(spark, data_dir), start, end, previous, by=("worker",))
 
 
 def count_report_by_worker(spark, data_dir, start=REPORT_START, end=REPORT_END, previous=None) -> DataFrame:
     """The stock-count summary for every worker, as if each were chosen in turn."""
     start, end, previous = _period_args(start, end, previous)
-    return _count_report(counts(spark, data_dir), start, end, previous, by=("worker",))
+    return count_summary(counts(spark, data_dir), start, end, previous, by=("worker",))
 
 
 def _comparison(summary: DataFrame) -> DataFrame:
@@ -511,8 +513,8 @@ def operations_report(spark, data_dir, start=REPORT_START, end=REPORT_END, previ
     p_cur = activity.in_period(p, start, end)
     c_cur = activity.in_period(c, start, end)
     parts = [
-        long_form(_pick_report(p, start, end, previous), "picking", None, PICK_REPORT_COLUMNS),
-        long_form(_count_report(c, start, end, previous), "counting", None, COUNT_REPORT_COLUMNS),
+        long_form(pick_summary(p, start, end, previous), "picking", None, PICK_REPORT_COLUMNS),
+        long_form(count_summary(c, start, end, previous), "counting", None, COUNT_REPORT_COLUMNS),
         long_form(activity.ranking(p_cur, "worker"), "pick_workers", "worker",
                   ["processes", "mean_minutes", "total_minutes", "distinct_items"]),
         long_form(activity.product_ranking(p_cur, top_n), "pick_products", "product", ["processes", "mean_minutes"]),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stockpulse.operators import activity
 from stockpulse.operators.prepare import prepare_counts, prepare_picks
-from stockpulse.plans.reports import _count_report, _pick_report
+from stockpulse.plans.reports import count_summary, pick_summary
 
 START, END = dt.date(2024, 1, 10), dt.date(2024, 1, 12)
 
@@ -95,7 +95,7 @@ def test_daily_measures(picks):
 
 def test_pick_period_comparison(picks):
     rows = activity.pick_activity(picks, activity.FULL)
-    r = _pick_report(rows, START, END, (dt.date(2024, 1, 7), dt.date(2024, 1, 9))).collect()[0]
+    r = pick_summary(rows, START, END, (dt.date(2024, 1, 7), dt.date(2024, 1, 9))).collect()[0]
     assert (r.rows_change_pct, r.duration_change_pct, r.items_change_pct) == (400.0, 100.0, 100.0)
     assert (r.total_picks, r.busiest_day_picks, r.active_days, r.picks_per_active_day) == (5, 3, 2, 2.5)
 
@@ -113,7 +113,7 @@ def test_count_metrics_and_rankings(counts):
 
 def test_counting_report(counts):
     rows = activity.count_activity(counts)
-    r = _count_report(rows, dt.date(2024, 1, 10), dt.date(2024, 1, 11), (dt.date(2024, 1, 8), dt.date(2024, 1, 9)))
+    r = count_summary(rows, dt.date(2024, 1, 10), dt.date(2024, 1, 11), (dt.date(2024, 1, 8), dt.date(2024, 1, 9)))
     r = r.collect()[0]
     assert r.completed == 3 and r.rows_change_pct == 300.0
     assert r.duration_change_pct is None and r.items_change_pct == 100.0
