@@ -55,9 +55,14 @@ def movement_sums(raw_stream: DataFrame, late_limit: str | None = None) -> DataF
     ]
     if late_limit is None:
         return moves.groupBy(F.col("data").alias("day"), *labels).agg(*sums)
-    event = moves.withColumn("_event", F.col("data_hora_mov").cast("timestamp")).withWatermark("_event", late_limit)
-    grouped = event.groupBy(F.window("_event", "1 day").alias("_w"), *labels).agg(*sums)
-    return grouped.select(F.to_date(F.col("_w.start")).alias("day"), *KEYS[1:], "base_points", "qty", "movement_rows")
+    # The wall-clock time read as a UTC instant, so one-day windows fall on
+    # wall-clock midnights whatever the session's time zone.
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    event = moves.withColumn(
+        "_event", F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("data_hora_mov")))
+    ).withWatermark("_event", late_limit)
+    grouped = event.groupBy(F.window("_event", "1 day").alias("_w"), F.col("data").alias("day"), *labels).agg(*sums)
+    return grouped.select(*KEYS, "base_points", "qty", "movement_rows")
 
 
 def boards_from_sums(sums: DataFrame, weights: Weights | DataFrame, scale: float = DEFAULT_SCALE) -> DataFrame:

@@ -101,6 +101,25 @@ def test_stream_leaderboard_equals_batch(spark):
     assert sorted(tuple(r) for r in live.read_boards(spark, out).collect()) == rescored
 
 
+def test_bounded_state_stream_equals_batch_in_any_session_zone(spark):
+    root = tempfile.mkdtemp(prefix="stream-watermark-test-")
+    landing, out, ckpt = (os.path.join(root, n) for n in ("landing", "out", "checkpoint"))
+    os.makedirs(landing)
+    for i, rows in enumerate(FILES):
+        _write(landing, i, rows)
+    weights = load_weights(spark.createDataFrame(WEIGHTS_V1, schemas.RAW_WEIGHTS))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        query = live.start(movement_stream(spark, landing, max_files=1), out, ckpt, lambda s: weights,
+                           {"availableNow": True}, late_limit="30 days")
+        _run(query)
+        got = sorted(tuple(r) for r in live.read_boards(spark, out).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == _batch_boards(spark, landing, weights)
+
+
 def test_stream_snapshot_equals_batch_merge(spark):
     root = tempfile.mkdtemp(prefix="stream-snapshot-test-")
     landing, snap, ckpt = (os.path.join(root, n) for n in ("landing", "snapshot", "checkpoint"))
