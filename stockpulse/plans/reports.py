@@ -32,6 +32,9 @@ HISTORY_START = dt.date(2025, 3, 3)
 HISTORY_END = dt.date(2025, 3, 16)
 TOP_PRODUCTS = 20
 
+Day = dt.date | str
+Period = tuple[dt.date, dt.date]
+
 
 def counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.count_activity(prepare_counts(tables.raw_counts(spark, data_dir)))
@@ -44,17 +47,17 @@ def picks(spark: SparkSession, data_dir: str, mode: str = activity.FULL) -> Data
 # ---------------------------------------------------------------- time per task
 
 
-def count_metrics(spark, data_dir, start=YEAR_START, end=YEAR_END) -> DataFrame:
+def count_metrics(spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END) -> DataFrame:
     """Mean, maximum and minimum minutes per completed stock count, and their number."""
     return activity.metrics(activity.in_period(counts(spark, data_dir), start, end))
 
 
-def pick_metrics(spark, data_dir, start=YEAR_START, end=YEAR_END) -> DataFrame:
+def pick_metrics(spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END) -> DataFrame:
     """As count_metrics for picks timed from the order's start to the scan's end."""
     return activity.metrics(activity.in_period(picks(spark, data_dir), start, end))
 
 
-def pick_scan_metrics(spark, data_dir, start=YEAR_START, end=YEAR_END) -> DataFrame:
+def pick_scan_metrics(spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END) -> DataFrame:
     """As pick_metrics with the scan's own duration."""
     return activity.metrics(activity.in_period(picks(spark, data_dir, activity.SCAN), start, end))
 
@@ -75,28 +78,31 @@ PICK_SCAN_METRICS_SQL = _metrics_sql(q.PICKS, "picks", "scan_us")
 # ---------------------------------------------------------------- rankings
 
 
-def count_worker_ranking(spark, data_dir, start=YEAR_START, end=YEAR_END) -> DataFrame:
+def count_worker_ranking(spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END) -> DataFrame:
     """Stock-count workers by completed counts: mean and total minutes, distinct item codes."""
     return activity.ranking(activity.in_period(counts(spark, data_dir), start, end), "worker")
 
 
-def count_group_ranking(spark, data_dir, start=YEAR_START, end=YEAR_END) -> DataFrame:
+def count_group_ranking(spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END) -> DataFrame:
     """Count sessions (by description) by completed counts: mean minutes, distinct item codes."""
     rows = activity.in_period(counts(spark, data_dir), start, end)
     return activity.ranking(rows, "count_group", with_total=False)
 
 
-def pick_worker_ranking(spark, data_dir, start=YEAR_START, end=YEAR_END) -> DataFrame:
+def pick_worker_ranking(spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END) -> DataFrame:
     """Picking workers by completed picks (full time): mean and total minutes, distinct products."""
     return activity.ranking(activity.in_period(picks(spark, data_dir), start, end), "worker")
 
 
-def pick_scan_worker_ranking(spark, data_dir, start=YEAR_START, end=YEAR_END) -> DataFrame:
+def pick_scan_worker_ranking(spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END) -> DataFrame:
     """As pick_worker_ranking with scan durations."""
     return activity.ranking(activity.in_period(picks(spark, data_dir, activity.SCAN), start, end), "worker")
 
 
-def pick_product_ranking(spark, data_dir, start=YEAR_START, end=YEAR_END, top_n=TOP_PRODUCTS) -> DataFrame:
+def pick_product_ranking(
+    spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END,
+    top_n: int | None = TOP_PRODUCTS,
+) -> DataFrame:
     """The most often picked products and their mean full picking time."""
     return activity.product_ranking(activity.in_period(picks(spark, data_dir), start, end), top_n)
 
@@ -128,12 +134,12 @@ PICK_PRODUCT_RANKING_SQL = (
 # ---------------------------------------------------------------- daily measures
 
 
-def pick_daily_extremes(spark, data_dir, start=YEAR_START, end=YEAR_END) -> DataFrame:
+def pick_daily_extremes(spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END) -> DataFrame:
     """Overall and mean daily extremes of full picking time."""
     return activity.daily_extremes(activity.in_period(picks(spark, data_dir), start, end))
 
 
-def count_daily_extremes(spark, data_dir, start=YEAR_START, end=YEAR_END) -> DataFrame:
+def count_daily_extremes(spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END) -> DataFrame:
     """Overall and mean daily extremes of stock-count time."""
     return activity.daily_extremes(activity.in_period(counts(spark, data_dir), start, end))
 
@@ -151,12 +157,12 @@ PICK_DAILY_EXTREMES_SQL = _extremes_sql(q.PICKS, "picks", "full_us")
 COUNT_DAILY_EXTREMES_SQL = _extremes_sql(q.COUNTS, "counts", "us")
 
 
-def pick_daily_items(spark, data_dir, start=YEAR_START, end=YEAR_END) -> DataFrame:
+def pick_daily_items(spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END) -> DataFrame:
     """Distinct products per active day: mean, maximum and the number of active days."""
     return activity.daily_items(activity.in_period(picks(spark, data_dir), start, end))
 
 
-def count_daily_items(spark, data_dir, start=YEAR_START, end=YEAR_END) -> DataFrame:
+def count_daily_items(spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END) -> DataFrame:
     """Distinct item codes per active day: mean, maximum and the number of active days."""
     return activity.daily_items(activity.in_period(counts(spark, data_dir), start, end))
 
@@ -173,7 +179,7 @@ PICK_DAILY_ITEMS_SQL = _items_sql(q.PICKS, "picks", "product")
 COUNT_DAILY_ITEMS_SQL = _items_sql(q.COUNTS, "counts", "item_code")
 
 
-def pick_daily_volume(spark, data_dir, start=YEAR_START, end=YEAR_END) -> DataFrame:
+def pick_daily_volume(spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END) -> DataFrame:
     """Total picks, the busiest day's picks, active days and picks per active day."""
     return activity.daily_volume(activity.in_period(picks(spark, data_dir), start, end))
 
@@ -185,14 +191,14 @@ SELECT coalesce(sum(n), 0) AS total_picks, coalesce(max(n), 0) AS busiest_day_pi
 FROM d"""
 
 
-def approx_pick_daily_items(spark, data_dir) -> DataFrame:
+def approx_pick_daily_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: estimated distinct products picked (within a few percent) and exact rows."""
     return activity.approx_daily_items(picks(spark, data_dir)).select(
         "day", "approx_items", F.col("rows").cast("long")
     )
 
 
-def approx_worker_distinct_items(spark, data_dir) -> DataFrame:
+def approx_worker_distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stock-count worker: estimated distinct item codes over all sessions and exact rows."""
     return activity.approx_items_by(counts(spark, data_dir), "worker").select(
         "worker", "approx_items", F.col("rows").cast("long")
@@ -237,7 +243,8 @@ def count_summary(rows: DataFrame, start, end, previous, by=()) -> DataFrame:
 
 
 def picking_report(
-    spark, data_dir, start=REPORT_START, end=REPORT_END, previous=None, worker=None, branch=None
+    spark: SparkSession, data_dir: str, start: Day = REPORT_START, end: Day = REPORT_END,
+    previous: Period | None = None, worker: str | None = None, branch: str | None = None,
 ) -> DataFrame:
     """The picking summary against the equally long previous period, from one pass over the picks."""
     start, end, previous = _period_args(start, end, previous)
@@ -247,7 +254,8 @@ def picking_report(
 
 
 def pick_scan_report(
-    spark, data_dir, start=REPORT_START, end=REPORT_END, previous=None, worker=None, branch=None
+    spark: SparkSession, data_dir: str, start: Day = REPORT_START, end: Day = REPORT_END,
+    previous: Period | None = None, worker: str | None = None, branch: str | None = None,
 ) -> DataFrame:
     """The picking summary with scan durations (scan start to scan end) instead of full ones."""
     start, end, previous = _period_args(start, end, previous)
@@ -256,7 +264,8 @@ def pick_scan_report(
 
 
 def counting_report(
-    spark, data_dir, start=REPORT_START, end=REPORT_END, previous=None, worker=None, branch=None
+    spark: SparkSession, data_dir: str, start: Day = REPORT_START, end: Day = REPORT_END,
+    previous: Period | None = None, worker: str | None = None, branch: str | None = None,
 ) -> DataFrame:
     """The stock-count summary against the equally long previous period, in one pass."""
     start, end, previous = _period_args(start, end, previous)
@@ -272,20 +281,29 @@ def _filtered(rows: DataFrame, worker: str | None, branch: str | None) -> DataFr
     return rows
 
 
-def pick_report_by_branch(spark, data_dir, start=REPORT_START, end=REPORT_END, previous=None) -> DataFrame:
+def pick_report_by_branch(
+    spark: SparkSession, data_dir: str, start: Day = REPORT_START, end: Day = REPORT_END,
+    previous: Period | None = None,
+) -> DataFrame:
     """The picking summary for every branch, as if each were chosen in turn."""
     start, end, previous = _period_args(start, end, previous)
     rows = picks(spark, data_dir).where(F.col("branch").isNotNull())
     return pick_summary(rows, start, end, previous, by=("branch",))
 
 
-def pick_report_by_worker(spark, data_dir, start=REPORT_START, end=REPORT_END, previous=None) -> DataFrame:
+def pick_report_by_worker(
+    spark: SparkSession, data_dir: str, start: Day = REPORT_START, end: Day = REPORT_END,
+    previous: Period | None = None,
+) -> DataFrame:
     """The picking summary for every worker, as if each were chosen in turn."""
     start, end, previous = _period_args(start, end, previous)
     return pick_summary(picks(spark, data_dir), start, end, previous, by=("worker",))
 
 
-def count_report_by_worker(spark, data_dir, start=REPORT_START, end=REPORT_END, previous=None) -> DataFrame:
+def count_report_by_worker(
+    spark: SparkSession, data_dir: str, start: Day = REPORT_START, end: Day = REPORT_END,
+    previous: Period | None = None,
+) -> DataFrame:
     """The stock-count summary for every worker, as if each were chosen in turn."""
     start, end, previous = _period_args(start, end, previous)
     return count_summary(counts(spark, data_dir), start, end, previous, by=("worker",))
@@ -309,13 +327,19 @@ def _comparison(summary: DataFrame) -> DataFrame:
     return summary.select(F.explode(rows).alias("m")).select("m.*")
 
 
-def pick_period_comparison(spark, data_dir, start=REPORT_START, end=REPORT_END, previous=None) -> DataFrame:
+def pick_period_comparison(
+    spark: SparkSession, data_dir: str, start: Day = REPORT_START, end: Day = REPORT_END,
+    previous: Period | None = None,
+) -> DataFrame:
     """Rows, mean full time and mean daily distinct products against the previous period."""
     start, end, previous = _period_args(start, end, previous)
     return _comparison(activity.period_summary(picks(spark, data_dir), start, end, previous))
 
 
-def count_period_comparison(spark, data_dir, start=REPORT_START, end=REPORT_END, previous=None) -> DataFrame:
+def count_period_comparison(
+    spark: SparkSession, data_dir: str, start: Day = REPORT_START, end: Day = REPORT_END,
+    previous: Period | None = None,
+) -> DataFrame:
     """Rows, mean time and mean daily distinct item codes against the previous period."""
     start, end, previous = _period_args(start, end, previous)
     return _comparison(activity.period_summary(counts(spark, data_dir), start, end, previous))
@@ -400,23 +424,26 @@ def _display_ranking(ranking: DataFrame, name: str, total: bool = True, items: b
     return ranking.select(*cols)
 
 
-def pick_worker_ranking_display(spark, data_dir, start=YEAR_START, end=YEAR_END) -> DataFrame:
+def pick_worker_ranking_display(spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END) -> DataFrame:
     """The picking worker ranking as display text."""
     return _display_ranking(pick_worker_ranking(spark, data_dir, start, end), "worker")
 
 
-def count_worker_ranking_display(spark, data_dir, start=YEAR_START, end=YEAR_END) -> DataFrame:
+def count_worker_ranking_display(spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END) -> DataFrame:
     """The stock-count worker ranking as display text."""
     return _display_ranking(count_worker_ranking(spark, data_dir, start, end), "worker")
 
 
-def pick_product_ranking_display(spark, data_dir, start=YEAR_START, end=YEAR_END, top_n=TOP_PRODUCTS) -> DataFrame:
+def pick_product_ranking_display(
+    spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END,
+    top_n: int | None = TOP_PRODUCTS,
+) -> DataFrame:
     """The top picked products as display text."""
     ranked = pick_product_ranking(spark, data_dir, start, end, top_n)
     return _display_ranking(ranked, "product", total=False, items=False)
 
 
-def count_group_ranking_display(spark, data_dir, start=YEAR_START, end=YEAR_END) -> DataFrame:
+def count_group_ranking_display(spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END) -> DataFrame:
     """The count-session ranking as display text."""
     return _display_ranking(count_group_ranking(spark, data_dir, start, end), "count_group", total=False)
 
@@ -437,7 +464,10 @@ PICK_PRODUCT_RANKING_DISPLAY_SQL = _display_sql(PICK_PRODUCT_RANKING_SQL, "produ
 COUNT_GROUP_RANKING_DISPLAY_SQL = _display_sql(COUNT_GROUP_RANKING_SQL, "count_group", total=False)
 
 
-def pick_report_display(spark, data_dir, start=REPORT_START, end=REPORT_END, previous=None) -> DataFrame:
+def pick_report_display(
+    spark: SparkSession, data_dir: str, start: Day = REPORT_START, end: Day = REPORT_END,
+    previous: Period | None = None,
+) -> DataFrame:
     """The picking summary cards as one row of text."""
     r = picking_report(spark, data_dir, start, end, previous)
     return r.select(
@@ -455,7 +485,10 @@ def pick_report_display(spark, data_dir, start=REPORT_START, end=REPORT_END, pre
     )
 
 
-def count_report_display(spark, data_dir, start=REPORT_START, end=REPORT_END, previous=None) -> DataFrame:
+def count_report_display(
+    spark: SparkSession, data_dir: str, start: Day = REPORT_START, end: Day = REPORT_END,
+    previous: Period | None = None,
+) -> DataFrame:
     """The stock-count summary cards as one row of text."""
     r = counting_report(spark, data_dir, start, end, previous)
     return r.select(
@@ -489,7 +522,10 @@ SELECT {q.hhmmss('mean_minutes')} AS mean_time, {q.hhmmss('max_minutes')} AS max
 FROM ({COUNTING_REPORT_SQL})"""
 
 
-def operations_report(spark, data_dir, start=REPORT_START, end=REPORT_END, previous=None, top_n=TOP_PRODUCTS) -> DataFrame:
+def operations_report(
+    spark: SparkSession, data_dir: str, start: Day = REPORT_START, end: Day = REPORT_END,
+    previous: Period | None = None, top_n: int | None = TOP_PRODUCTS,
+) -> DataFrame:
     """The whole operations report in long form: one row per (section, position, subject, measure).
 
     Sections: 'picking' and 'counting' summaries (position 0, no subject), and
@@ -532,7 +568,7 @@ def operations_report(spark, data_dir, start=REPORT_START, end=REPORT_END, previ
 # ---------------------------------------------------------------- filter choices and bounds
 
 
-def report_date_bounds(spark, data_dir, as_of=BOUNDS_AS_OF) -> DataFrame:
+def report_date_bounds(spark: SparkSession, data_dir: str, as_of: Day = BOUNDS_AS_OF) -> DataFrame:
     """Earliest and latest activity day over counts and picks; an empty table
     contributes the first and last day of as_of's month instead."""
     first, last = month_bounds(as_date(as_of))
@@ -553,7 +589,7 @@ SELECT min(lo) AS first_day, max(hi) AS last_day FROM (
   SELECT coalesce(min(day), DATE '2025-07-01'), coalesce(max(day), DATE '2025-07-31') FROM picks)"""
 
 
-def default_report_window(spark, data_dir, as_of=WINDOW_AS_OF) -> DataFrame:
+def default_report_window(spark: SparkSession, data_dir: str, as_of: Day = WINDOW_AS_OF) -> DataFrame:
     """The report's default period: as_of's month clamped to the data, and the previous period.
 
     When all data precede the month the start falls after the end; that
@@ -583,7 +619,7 @@ SELECT start, "end", CAST(start - INTERVAL (date_diff('day', start, "end") + 1)
 )
 
 
-def report_worker_choices(spark, data_dir) -> DataFrame:
+def report_worker_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Worker choices: sorted distinct workers of counts and picks together ('Ana' and 'ana' differ)."""
     both = counts(spark, data_dir).select("worker").union(picks(spark, data_dir).select("worker"))
     return activity.choices(both, "worker")
@@ -594,7 +630,7 @@ SELECT CAST(row_number() OVER (ORDER BY worker) AS INTEGER) AS position, worker
 FROM (SELECT worker FROM counts UNION SELECT worker FROM picks)"""
 
 
-def report_branch_choices(spark, data_dir) -> DataFrame:
+def report_branch_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Branch choices: distinct non-null branches of any table that has a branch column."""
     sources = [counts(spark, data_dir), picks(spark, data_dir)]
     with_branch = [df.select("branch") for df in sources if "branch" in df.columns]
@@ -609,7 +645,9 @@ SELECT CAST(row_number() OVER (ORDER BY filial) AS INTEGER) AS position, filial
 FROM (SELECT DISTINCT filial FROM pick_tasks WHERE filial IS NOT NULL)"""
 
 
-def rows_read(spark, data_dir, as_of=LIVE_DAY, start=HISTORY_START, end=HISTORY_END) -> DataFrame:
+def rows_read(
+    spark: SparkSession, data_dir: str, as_of: Day = LIVE_DAY, start: Day = HISTORY_START, end: Day = HISTORY_END
+) -> DataFrame:
     """Rows loaded by each source read, before any branch or worker filter."""
     moves = tables.raw_moves(spark, data_dir)
     parts = [
