@@ -12,29 +12,33 @@ from stockpulse.sources.exports import write_by_day
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, out: str, day: str, schema) -> DataFrame:
+    """Write partitioned by day and read back: the declared columns first, then any passed-through ones."""
     write_by_day(df, out, day)
-    return spark.read.parquet(out).select(*schema.fieldNames())
+    known = schema.fieldNames()
+    back = spark.read.parquet(out)
+    return back.select(*known, *[c for c in back.columns if c not in known])
 
 
 def ingest_movements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read raw movements with the declared schema, prepare them and write the
-    prepared table partitioned by movement day; returns the table read back."""
+    prepared table partitioned by movement day; returns the table read back.
+    Columns the source has beyond the declared ones pass through unchanged."""
     out = out_dir or fresh_dir(spark, "prepared-movements")
-    prepared = prepare_movements(tables.raw_moves(spark, data_dir))
+    prepared = prepare_movements(tables.raw_moves(spark, data_dir, keep_unknown=True))
     return _write_and_read(spark, prepared, out, "data", schemas.PREPARED_MOVES)
 
 
 def ingest_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read raw stock counts, prepare them and write them partitioned by day."""
     out = out_dir or fresh_dir(spark, "prepared-counts")
-    prepared = prepare_counts(tables.raw_counts(spark, data_dir))
+    prepared = prepare_counts(tables.raw_counts(spark, data_dir, keep_unknown=True))
     return _write_and_read(spark, prepared, out, "day", schemas.PREPARED_COUNTS)
 
 
 def ingest_picks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read raw picking lines, prepare them and write them partitioned by day."""
     out = out_dir or fresh_dir(spark, "prepared-picks")
-    prepared = prepare_picks(tables.raw_picks(spark, data_dir))
+    prepared = prepare_picks(tables.raw_picks(spark, data_dir, keep_unknown=True))
     return _write_and_read(spark, prepared, out, "day", schemas.PREPARED_PICKS)
 
 

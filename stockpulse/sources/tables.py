@@ -29,24 +29,34 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read Parquet with a declared schema; declared columns absent from the files read as null."""
+def read_table(
+    spark: SparkSession, path: str, schema: StructType | None = None, keep_unknown: bool = False
+) -> DataFrame:
+    """Read Parquet with a declared schema; declared columns absent from the files read as null.
+
+    With ``keep_unknown``, columns the files have beyond the declared ones are
+    appended with their file types, so they pass through preparation.
+    """
     reader = spark.read
     if schema is not None:
+        if keep_unknown:
+            found = spark.read.parquet(path).schema
+            declared = set(schema.fieldNames())
+            schema = StructType(schema.fields + [f for f in found.fields if f.name not in declared])
         reader = reader.schema(schema)
     return reader.parquet(path)
 
 
-def raw_moves(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, table_path(data_dir, MOVES_TABLE), schemas.RAW_MOVES)
+def raw_moves(spark: SparkSession, data_dir: str, keep_unknown: bool = False) -> DataFrame:
+    return read_table(spark, table_path(data_dir, MOVES_TABLE), schemas.RAW_MOVES, keep_unknown)
 
 
-def raw_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, table_path(data_dir, COUNTS_TABLE), schemas.RAW_COUNTS)
+def raw_counts(spark: SparkSession, data_dir: str, keep_unknown: bool = False) -> DataFrame:
+    return read_table(spark, table_path(data_dir, COUNTS_TABLE), schemas.RAW_COUNTS, keep_unknown)
 
 
-def raw_picks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, table_path(data_dir, PICKS_TABLE), schemas.RAW_PICKS)
+def raw_picks(spark: SparkSession, data_dir: str, keep_unknown: bool = False) -> DataFrame:
+    return read_table(spark, table_path(data_dir, PICKS_TABLE), schemas.RAW_PICKS, keep_unknown)
 
 
 def raw_weights(spark: SparkSession, data_dir: str) -> DataFrame:

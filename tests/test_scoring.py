@@ -157,3 +157,15 @@ def test_local_and_distributed_weights_agree(spark):
     big = resolve_weights(raw, limit=3)
     assert not big.small and local == sorted(map(tuple, big.table.collect()))
     assert ("group", "TOOLS", 1.0) in local
+
+
+def test_ingest_passes_unknown_columns_through(spark, tmp_path):
+    from stockpulse.plans.ingest import ingest_movements
+    from stockpulse.sources import schemas
+
+    folder = tmp_path / "data"
+    raw = spark.createDataFrame(GOLDEN_MOVES, MOVES_DDL).withColumn("DtNow", F.col("DtNow").cast("timestamp_ntz"))
+    raw.withColumn("Lote", F.lit("L1")).write.parquet(str(folder / "stock_moves.parquet"))
+    out = ingest_movements(spark, str(folder), out_dir=str(tmp_path / "out"))
+    assert out.columns == schemas.PREPARED_MOVES.fieldNames() + ["Lote"]
+    assert out.count() == len(GOLDEN_MOVES) and {r.Lote for r in out.collect()} == {"L1"}
