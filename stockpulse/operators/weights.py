@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.functions.text import clean_key
@@ -33,36 +33,40 @@ def normalised_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def _first_per_key(rows: DataFrame) -> DataFrame:
+    # The smallest (seq, factor) pair is the first sheet row; rows sharing a
+    # seq are copies, so the factor is the first row's even when it is null.
+    return rows.groupBy("dimension", "key").agg(
+        F.min(F.struct("seq", "factor")).alias("_first"), F.count(F.lit(1)).alias("_rows")
+    )
+
+
 def load_weights(raw: DataFrame) -> DataFrame:
     """Normalise the keys and keep the first row (smallest ``seq``) per
     (dimension, normalised key), even when its factor is null; a null factor
     then reads 1 and a zero factor stays 0."""
-    # The smallest (seq, factor) pair is the first sheet row; rows sharing a
-    # seq are copies, so the factor is the first row's even when it is null.
-    first = normalised_rows(raw).groupBy("dimension", "key").agg(F.min(F.struct("seq", "factor")).alias("_first"))
+    first = _first_per_key(normalised_rows(raw))
     return first.select("dimension", "key", F.coalesce(F.col("_first.factor"), F.lit(1.0)).alias("factor"))
 
 
-def first_rows(rows) -> list[tuple]:
-    """The first row per (dimension, key) of normalised sheet rows, as load_weights keeps it."""
-    best: dict[tuple, tuple] = {}
-    for r in rows:
-        k = (r["dimension"], r["key"])
-        rank = (r["seq"] is not None, r["seq"] if r["seq"] is not None else 0,
-                r["factor"] is not None, r["factor"] if r["factor"] is not None else 0.0)
-        if k not in best or rank < best[k][0]:
-            best[k] = (rank, r["factor"])
-    return [(d, k, 1.0 if f is None else f) for (d, k), (_, f) in best.items()]
-
-
 def small_sheet_weights(raw: DataFrame, limit: int = MAX_BROADCAST_WEIGHT_ROWS) -> DataFrame | None:
-    """The de-duplicated weights as a local relation when the sheets have at most ``limit``
-    rows, else None.  One scan-only job reads the normalised rows; keeping the
-    first per key is then a dictionary pass over that bounded list."""
-    rows = normalised_rows(raw).limit(limit + 1).collect()
-    if len(rows) > limit:
+    """The de-duplicated weights, fetched once, when the sheets have at most ``limit``
+    rows; else None.
+
+    At most ``limit + 1`` sheet rows are read; after that global limit they
+    sit in one partition, so the de-duplicating aggregate needs no shuffle,
+    and the same job counts the rows read to check the size.
+    """
+    first = _first_per_key(normalised_rows(raw).limit(limit + 1))
+    fetched = first.select(
+        "dimension",
+        "key",
+        F.coalesce(F.col("_first.factor"), F.lit(1.0)).alias("factor"),
+        F.sum("_rows").over(Window.partitionBy()).alias("_read"),
+    ).collect()
+    if fetched and fetched[0]["_read"] > limit:
         return None
-    return raw.sparkSession.createDataFrame(first_rows(rows), WEIGHTS_SCHEMA)
+    return raw.sparkSession.createDataFrame(fetched, f"{WEIGHTS_SCHEMA}, _read long").drop("_read")
 
 
 @dataclass(frozen=True)
