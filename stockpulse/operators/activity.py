@@ -125,6 +125,11 @@ def ranking(
     if with_items:
         aggs.append(F.count_distinct("item").alias("distinct_items"))
     grouped = df.groupBy(key).agg(*aggs).where(F.col("processes") > 0)
+    return _ranked(grouped, key, with_total, with_items, top_n, distributed)
+
+
+def _ranked(grouped: DataFrame, key: str, with_total: bool, with_items: bool, top_n: int | None,
+            distributed: bool) -> DataFrame:
     order = [F.col("processes").desc(), F.col(key).asc()]
     if top_n is not None and top_n > 0:
         ranked = with_position(grouped.orderBy(*order).limit(top_n), order)
@@ -222,6 +227,20 @@ def choices(df: DataFrame, column: str) -> DataFrame:
     return ranked.select(F.col("position").cast("int"), column)
 
 
+def tag_periods(
+    df: DataFrame, start: dt.date | str, end: dt.date | str, previous: tuple[dt.date, dt.date]
+) -> DataFrame:
+    """Rows of either period, with ``_cur`` true for the current one (null days never qualify)."""
+    start, end = as_date(start), as_date(end)
+    p_start, p_end = as_date(previous[0]), as_date(previous[1])
+    check_period(start, end)
+    check_period(p_start, p_end)
+    lo, hi = min(start, p_start), max(end, p_end)
+    cur = F.col("day").between(F.lit(start), F.lit(end))
+    prev = F.col("day").between(F.lit(p_start), F.lit(p_end))
+    return df.where(F.col("day").between(F.lit(lo), F.lit(hi)) & (cur | prev)).withColumn("_cur", cur)
+
+
 def period_summary(
     df: DataFrame,
     start: dt.date | str,
@@ -235,15 +254,55 @@ def period_summary(
     day), and the summary is one conditional aggregate over those daily rows.
     Changes are (current - previous) / previous x 100, null when previous is 0.
     """
-    start, end = as_date(start), as_date(end)
-    p_start, p_end = as_date(previous[0]), as_date(previous[1])
-    check_period(start, end)
-    check_period(p_start, p_end)
-    lo, hi = min(start, p_start), max(end, p_end)
-    cur = F.col("day").between(F.lit(start), F.lit(end))
-    prev = F.col("day").between(F.lit(p_start), F.lit(p_end))
-    rows = df.where(F.col("day").between(F.lit(lo), F.lit(hi)) & (cur | prev)).withColumn("_cur", cur)
-    daily = _daily(rows, by=(*by, "_cur"))
+    daily = _daily(tag_periods(df, start, end, previous), by=(*by, "_cur"))
+    return summary_from_daily(daily, by)
+
+
+def activity_cube(tagged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Period-tagged activity pre-aggregated to (period, day, *keys, item).
+
+    Every report section is an aggregate of this one table, so a composite
+    report scans and shuffles its source once.
+    """
+    return tagged.groupBy("_cur", "day", *keys, "item").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("duration_us").alias("completed"),
+        F.sum("duration_us").alias("sum_us"),
+        F.max("duration_us").alias("max_us"),
+        F.min("duration_us").alias("min_us"),
+    )
+
+
+def daily_from_cube(cube: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The per-(group, period, day) rows that ``summary_from_daily`` needs."""
+    return cube.groupBy(*by, "_cur", "day").agg(
+        F.sum("rows").alias("rows"),
+        F.sum("completed").alias("completed"),
+        F.sum("sum_us").alias("sum_us"),
+        F.max("max_us").alias("max_us"),
+        F.min("min_us").alias("min_us"),
+        F.count_distinct("item").alias("items"),
+    )
+
+
+def ranking_from_cube(
+    cube: DataFrame,
+    key: str,
+    with_total: bool = True,
+    with_items: bool = True,
+    top_n: int | None = None,
+    distributed: bool = False,
+) -> DataFrame:
+    """The current period's ranking by ``key`` from the cube, as ``ranking`` computes it from rows."""
+    aggs = [F.sum("completed").alias("processes"), F.sum("sum_us").alias("_sum")]
+    if with_items:
+        aggs.append(F.count_distinct("item").alias("distinct_items"))
+    grouped = cube.where(F.col("_cur")).groupBy(key).agg(*aggs).where(F.col("processes") > 0)
+    return _ranked(grouped, key, with_total, with_items, top_n, distributed)
+
+
+def summary_from_daily(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Both periods' measures and the changes from per-(group, period, day) rows."""
 
     def when_cur(c: str, current: bool = True) -> Column:
         return F.when(F.col("_cur") == F.lit(current), F.col(c))

@@ -9,6 +9,7 @@ aggregates.  The standard period is March 2025 for the report and the year
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from stockpulse.functions.times import as_date, month_bounds, previous_period
 from stockpulse.operators import activity
 from stockpulse.operators.prepare import prepare_counts, prepare_picks
 from stockpulse.plans import sqltext as q
+from stockpulse.session import fresh_dir
 from stockpulse.sources import tables
 
 YEAR_START = dt.date(2025, 1, 1)
@@ -224,7 +226,10 @@ def _period_args(start, end, previous):
 
 def pick_summary(rows: DataFrame, start, end, previous, by=()) -> DataFrame:
     """The picking report's columns over pick activity rows (per ``by`` group when given)."""
-    summary = activity.period_summary(rows, start, end, previous, by)
+    return _pick_columns(activity.period_summary(rows, start, end, previous, by), by)
+
+
+def _pick_columns(summary: DataFrame, by=()) -> DataFrame:
     return summary.select(
         *by,
         "mean_minutes", "max_minutes",
@@ -522,16 +527,23 @@ SELECT {q.hhmmss('mean_minutes')} AS mean_time, {q.hhmmss('max_minutes')} AS max
 FROM ({COUNTING_REPORT_SQL})"""
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def operations_report(
     spark: SparkSession, data_dir: str, start: Day = REPORT_START, end: Day = REPORT_END,
-    previous: Period | None = None, top_n: int | None = TOP_PRODUCTS,
+    previous: Period | None = None, top_n: int | None = TOP_PRODUCTS, work_dir: str | None = None,
 ) -> DataFrame:
     """The whole operations report in long form: one row per (section, position, subject, measure).
 
     Sections: 'picking' and 'counting' summaries (position 0, no subject), and
     the 'pick_workers', 'pick_products', 'count_workers' and 'count_groups'
-    rankings over the current period.  Each table is scanned once for its
-    summary and once for its rankings.
+    rankings over the current period.  Each table is scanned once: its rows
+    of both periods are pre-aggregated to (period, day, worker[, session],
+    item), written under ``work_dir`` (a new folder in the shared folder by
+    default), and every section is an aggregate of that one table.
     """
     start, end, previous = _period_args(start, end, previous)
 
@@ -544,19 +556,25 @@ def operations_report(
             F.explode(pairs).alias("mv"),
         ).select("section", "position", "subject", "mv.measure", "mv.value")
 
-    p = picks(spark, data_dir)
-    c = counts(spark, data_dir)
-    p_cur = activity.in_period(p, start, end)
-    c_cur = activity.in_period(c, start, end)
+    # Each section needs different cube columns, so Catalyst would prune each
+    # branch's copy differently and rescan; the cubes are written once instead.
+    folder = work_dir or fresh_dir(spark, "operations-report")
+    p = _written(activity.activity_cube(activity.tag_periods(picks(spark, data_dir), start, end, previous),
+                                        ["worker"]), os.path.join(folder, "pick_cube"))
+    c = _written(activity.activity_cube(activity.tag_periods(counts(spark, data_dir), start, end, previous),
+                                        ["worker", "count_group"]), os.path.join(folder, "count_cube"))
+    products = activity.ranking_from_cube(p.withColumnRenamed("item", "product"), "product", with_total=False,
+                                          with_items=False, top_n=top_n, distributed=True)
     parts = [
-        long_form(pick_summary(p, start, end, previous), "picking", None, PICK_REPORT_COLUMNS),
-        long_form(count_summary(c, start, end, previous), "counting", None, COUNT_REPORT_COLUMNS),
-        long_form(activity.ranking(p_cur, "worker"), "pick_workers", "worker",
+        long_form(_pick_columns(activity.summary_from_daily(activity.daily_from_cube(p))), "picking", None,
+                  PICK_REPORT_COLUMNS),
+        long_form(activity.summary_from_daily(activity.daily_from_cube(c)), "counting", None, COUNT_REPORT_COLUMNS),
+        long_form(activity.ranking_from_cube(p, "worker"), "pick_workers", "worker",
                   ["processes", "mean_minutes", "total_minutes", "distinct_items"]),
-        long_form(activity.product_ranking(p_cur, top_n), "pick_products", "product", ["processes", "mean_minutes"]),
-        long_form(activity.ranking(c_cur, "worker"), "count_workers", "worker",
+        long_form(products, "pick_products", "product", ["processes", "mean_minutes"]),
+        long_form(activity.ranking_from_cube(c, "worker"), "count_workers", "worker",
                   ["processes", "mean_minutes", "total_minutes", "distinct_items"]),
-        long_form(activity.ranking(c_cur, "count_group", with_total=False), "count_groups", "count_group",
+        long_form(activity.ranking_from_cube(c, "count_group", with_total=False), "count_groups", "count_group",
                   ["processes", "mean_minutes", "distinct_items"]),
     ]
     out = parts[0]

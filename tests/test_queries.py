@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,12 +103,43 @@ def test_approximate_distinct_counts_are_within_five_percent(spark, data_dir):
     assert all(abs(approx_workers[w] - n) <= 0.05 * n for w, n in exact_workers.items())
 
 
+def _section(df, subject, measures):
+    out = {}
+    for r in df.collect():
+        for m in measures:
+            v = r[m]
+            out[(r["position"] if "position" in r else 0, r[subject] if subject else None, m)] = (
+                None if v is None else float(v))
+    return out
+
+
 def test_operations_report_agrees_with_its_parts(spark, data_dir):
     report = rows_of(reports.operations_report(spark, data_dir))
-    picking = reports.picking_report(spark, data_dir).collect()[0].asDict()
-    got = {m: v for s, _, _, m, v in report if s == "picking"}
-    assert got == pytest.approx({k: (float(v) if v is not None else None) for k, v in picking.items()}, nan_ok=True)
-    workers = {(p, w): v for s, p, w, m, v in report if s == "count_workers" and m == "processes"}
-    ranking = {(r.position, r.worker): float(r.processes) for r in reports.count_worker_ranking(
-        spark, data_dir, reports.REPORT_START, reports.REPORT_END).collect()}
-    assert workers == ranking
+    got = {}
+    for section, position, subject, measure, value in report:
+        got.setdefault(section, {})[(position, subject, measure)] = value
+    start, end = reports.REPORT_START, reports.REPORT_END
+    expected = {
+        "picking": _section(reports.picking_report(spark, data_dir), None, reports.PICK_REPORT_COLUMNS),
+        "counting": _section(reports.counting_report(spark, data_dir), None, reports.COUNT_REPORT_COLUMNS),
+        "pick_workers": _section(reports.pick_worker_ranking(spark, data_dir, start, end), "worker",
+                                 ["processes", "mean_minutes", "total_minutes", "distinct_items"]),
+        "pick_products": _section(reports.pick_product_ranking(spark, data_dir, start, end), "product",
+                                  ["processes", "mean_minutes"]),
+        "count_workers": _section(reports.count_worker_ranking(spark, data_dir, start, end), "worker",
+                                  ["processes", "mean_minutes", "total_minutes", "distinct_items"]),
+        "count_groups": _section(reports.count_group_ranking(spark, data_dir, start, end), "count_group",
+                                 ["processes", "mean_minutes", "distinct_items"]),
+    }
+    assert got.keys() == expected.keys()
+    for section, values in expected.items():
+        assert got[section].keys() == values.keys(), section
+        for k, v in values.items():
+            assert got[section][k] == pytest.approx(v, rel=1e-12, nan_ok=True) or (v is None and got[section][k] is None)
+
+
+def test_operations_report_scans_each_table_once(spark, data_dir, tmp_path):
+    report = reports.operations_report(spark, data_dir, work_dir=str(tmp_path))
+    assert sorted(os.listdir(tmp_path)) == ["count_cube", "pick_cube"]
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "pick_tasks" not in plan and "count_tasks" not in plan
