@@ -7,6 +7,8 @@ import os
 import tempfile
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from stockpulse.operators.snapshot import merge_distinct, read_snapshot, refresh_snapshot, seed_snapshot
@@ -124,3 +126,25 @@ def test_legacy_snapshot_day_becomes_a_date(spark):
     legacy = frame(spark, [A]).withColumn("data", F.col("data").cast("timestamp_ntz"))
     legacy.write.parquet(folder)
     assert read_snapshot(spark, folder).collect()[0].data == dt.date(2024, 1, 10)
+
+
+def test_reading_an_unreadable_snapshot_fails(spark):
+    folder = tempfile.mkdtemp()
+    # Deliberately corrupted file, made up for the test.
+    with open(os.path.join(folder, "part-0.parquet"), "wb") as f:
+        f.write(b"PAR1 but not really")
+    with pytest.raises(Exception):
+        read_snapshot(spark, folder).collect()
+
+
+@settings(max_examples=3, deadline=None)
+@given(st.lists(st.lists(st.sampled_from([A, A2, B, C, NO_DAY]), max_size=6), min_size=1, max_size=3))
+def test_refreshes_equal_the_distinct_union(spark, batches):
+    path = snap_dir()
+    for rows in batches:
+        refresh_snapshot(spark, frame(spark, rows), path)
+    merged = {r for rows in batches for r in rows}
+    if not merged:
+        assert not os.path.exists(path)
+    else:
+        assert content(spark, path) == sorted(merged, key=str)
