@@ -137,7 +137,8 @@ def start(
     """Start the leaderboard stream; by default it refreshes every 60 seconds."""
     return (
         movement_sums(raw_stream, late_limit)
-        .writeStream.outputMode("update")
+        .writeStream.queryName(f"leaderboard {out_dir}")
+        .outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(publisher(out_dir, load_weights, scale))
         .trigger(**(trigger or {"processingTime": "60 seconds"}))

@@ -3,8 +3,9 @@
 Each micro-batch is prepared and merged with ``refresh_snapshot``, which
 rewrites only the days the batch touches and keeps one copy of each distinct
 row, so replaying a batch, or restarting from the checkpoint, changes
-nothing.  Empty batches write nothing.  One query per checkpoint is the
-single writer.
+nothing.  Empty batches write nothing.  Within a session the query is named
+after its snapshot, so a second writer cannot start; across processes one
+writer per snapshot is a deployment rule.
 """
 
 from __future__ import annotations
@@ -24,8 +25,11 @@ def start(
     def merge(batch: DataFrame, batch_id: int) -> None:
         refresh_snapshot(batch.sparkSession, prepare_movements(batch), snapshot_dir)
 
+    # Spark refuses a second active query of the same name in a session, so
+    # naming the query after its snapshot keeps a second writer out.
     return (
-        raw_stream.writeStream.option("checkpointLocation", checkpoint_dir)
+        raw_stream.writeStream.queryName(f"snapshot {snapshot_dir}")
+        .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(merge)
         .trigger(**(trigger or {"availableNow": True}))
         .start()

@@ -134,3 +134,19 @@ def test_stream_snapshot_equals_batch_merge(spark):
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
     _run(snapshot_stream.start(movement_stream(spark, landing, max_files=1), snap, ckpt))
     assert read_snapshot(spark, snap).count() == expected.count()
+
+
+def test_second_snapshot_writer_cannot_start(spark):
+    import pytest
+
+    root = tempfile.mkdtemp(prefix="stream-writer-test-")
+    landing, snap = os.path.join(root, "landing"), os.path.join(root, "snapshot")
+    os.makedirs(landing)
+    _write(landing, 0, FILES[0])
+    trigger = {"processingTime": "60 seconds"}
+    first = snapshot_stream.start(movement_stream(spark, landing), snap, os.path.join(root, "c1"), trigger)
+    try:
+        with pytest.raises(Exception):
+            snapshot_stream.start(movement_stream(spark, landing), snap, os.path.join(root, "c2"), trigger)
+    finally:
+        first.stop()
