@@ -11,10 +11,10 @@ JOBS = {
         scoring.podium, scoring.leaderboard_labels, scoring.monthly_leaderboard, scoring.branch_leaderboards,
         scoring.daily_leaderboards, scoring.branch_choices, scoring.unmatched_weight_keys, scoring.worker_scorecard,
         history.score_history, history.member_history, history.points_matrix, history.matrix_totals,
-        history.history_export, history.history_worker_choices, history.history_branch_choices,
+        history.history_export, history.history_default_window, history.history_worker_choices, history.history_branch_choices,
         reports.count_metrics, reports.pick_metrics, reports.pick_scan_metrics, reports.count_worker_ranking,
         reports.count_group_ranking, reports.pick_worker_ranking, reports.pick_scan_worker_ranking,
-        reports.pick_product_ranking, reports.pick_daily_extremes, reports.count_daily_extremes,
+        reports.pick_product_ranking, reports.pick_scan_product_ranking, reports.pick_daily_extremes, reports.count_daily_extremes,
         reports.pick_daily_items, reports.count_daily_items, reports.pick_daily_volume,
         reports.approx_pick_daily_items, reports.approx_worker_distinct_items, reports.picking_report,
         reports.pick_scan_report, reports.counting_report, reports.pick_report_by_branch,

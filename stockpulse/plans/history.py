@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
-from stockpulse.functions.times import as_date
+from stockpulse.functions.times import as_date, recent_window
 from stockpulse.operators import activity
 from stockpulse.operators import history as hist
 from stockpulse.plans import sqltext as q
 from stockpulse.plans.scoring import prepared_moves, scored
 from stockpulse.session import fresh_dir
+from stockpulse.sources import tables
 from stockpulse.sources.exports import export_name, read_headed_csv, write_headed_csv
 
 HISTORY_START = dt.date(2025, 3, 3)
@@ -134,6 +135,24 @@ HISTORY_EXPORT_SQL = (
 )
 
 
+HISTORY_AS_OF = dt.date(2025, 3, 20)
+
+
+def history_default_window(spark: SparkSession, data_dir: str, as_of: dt.date | str = HISTORY_AS_OF) -> DataFrame:
+    """The history page's default period for ``as_of`` (a week back through as_of, never
+    before the 1st of its month) and the movement rows that period reads."""
+    start, end = recent_window(as_date(as_of))
+    moves = tables.scan_period(tables.raw_moves(spark, data_dir), start, end)
+    return moves.agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit(start).alias("start"), F.lit(end).alias("end"), F.col("rows").cast("long")
+    )
+
+
+HISTORY_DEFAULT_WINDOW_SQL = """
+SELECT DATE '2025-03-13' AS start, DATE '2025-03-20' AS "end", count(*) AS rows
+FROM stock_moves WHERE CAST(DtNow AS DATE) BETWEEN DATE '2025-03-13' AND DATE '2025-03-20'"""
+
+
 def history_worker_choices(
     spark: SparkSession,
     data_dir: str,

@@ -109,6 +109,14 @@ def pick_product_ranking(
     return activity.product_ranking(activity.in_period(picks(spark, data_dir), start, end), top_n)
 
 
+def pick_scan_product_ranking(
+    spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END,
+    top_n: int | None = TOP_PRODUCTS,
+) -> DataFrame:
+    """The most often picked products and their mean scan time (scan start to scan end)."""
+    return activity.product_ranking(activity.in_period(picks(spark, data_dir, activity.SCAN), start, end), top_n)
+
+
 def _ranking_sql(cte: str, table: str, us: str, key: str, item: str, total: bool = True, items: bool = True) -> str:
     cols = [f"{q.rint(f'(sum({us}) / count({us})) / 60000000.0', 4)} AS mean_minutes"]
     if total:
@@ -126,6 +134,11 @@ COUNT_WORKER_RANKING_SQL = _ranking_sql(q.COUNTS, "counts", "us", "worker", "ite
 COUNT_GROUP_RANKING_SQL = _ranking_sql(q.COUNTS, "counts", "us", "count_group", "item_code", total=False)
 PICK_WORKER_RANKING_SQL = _ranking_sql(q.PICKS, "picks", "full_us", "worker", "product")
 PICK_SCAN_WORKER_RANKING_SQL = _ranking_sql(q.PICKS, "picks", "scan_us", "worker", "product")
+PICK_SCAN_PRODUCT_RANKING_SQL = (
+    "SELECT * FROM ("
+    + _ranking_sql(q.PICKS, "picks", "scan_us", "product", "product", total=False, items=False)
+    + ") WHERE position <= 20"
+)
 PICK_PRODUCT_RANKING_SQL = (
     "SELECT * FROM ("
     + _ranking_sql(q.PICKS, "picks", "full_us", "product", "product", total=False, items=False)

@@ -27,6 +27,7 @@ PAIRS = [
     (history.member_history, history.MEMBER_HISTORY_SQL),
     (history.matrix_totals, history.MATRIX_TOTALS_SQL),
     (history.history_export, history.HISTORY_EXPORT_SQL),
+    (history.history_default_window, history.HISTORY_DEFAULT_WINDOW_SQL),
     (history.history_worker_choices, history.HISTORY_WORKER_CHOICES_SQL),
     (history.history_branch_choices, history.HISTORY_BRANCH_CHOICES_SQL),
     (reports.count_metrics, reports.COUNT_METRICS_SQL),
@@ -37,6 +38,7 @@ PAIRS = [
     (reports.pick_worker_ranking, reports.PICK_WORKER_RANKING_SQL),
     (reports.pick_scan_worker_ranking, reports.PICK_SCAN_WORKER_RANKING_SQL),
     (reports.pick_product_ranking, reports.PICK_PRODUCT_RANKING_SQL),
+    (reports.pick_scan_product_ranking, reports.PICK_SCAN_PRODUCT_RANKING_SQL),
     (reports.pick_daily_extremes, reports.PICK_DAILY_EXTREMES_SQL),
     (reports.count_daily_extremes, reports.COUNT_DAILY_EXTREMES_SQL),
     (reports.pick_daily_items, reports.PICK_DAILY_ITEMS_SQL),
