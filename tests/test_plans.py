@@ -55,3 +55,11 @@ def test_no_python_evaluation(spark, small, job):
 def test_missing_weight_source_is_an_error(spark, tmp_path):
     with pytest.raises(Exception):
         scoring.load_weights(spark, str(tmp_path)).collect()
+
+
+def test_database_errors_are_raised_not_emptied(spark):
+    from stockpulse.sources.tables import scan_database
+
+    # A made-up address with no driver behind it: the read must fail loudly.
+    with pytest.raises(Exception):
+        scan_database(spark, "jdbc:nosuchdriver://example.invalid/warehouse", "movements").collect()
