@@ -32,9 +32,13 @@ def score_history(
     end: dt.date | str = HISTORY_END,
     branches: Sequence[str] | None = None,
     workers: Sequence[str] | None = None,
+    prepared_dir: str | None = None,
 ) -> DataFrame:
-    """Per day and worker: summed moves, points to two places and the label lists."""
-    rows = scored(spark, data_dir, start, end, branches)
+    """Per day and worker: summed moves, points to two places and the label lists.
+
+    ``prepared_dir`` reads an ingested movement table instead of the raw rows.
+    """
+    rows = scored(spark, data_dir, start, end, branches, prepared_dir=prepared_dir)
     if workers is not None:
         rows = rows.where(F.col("conferente").isin(*workers)) if workers else rows.where(F.lit(False))
     return hist.daily_history(rows)

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stockpulse.functions.numbers import round_half_even
-from stockpulse.functions.times import as_date, micros_to_minutes
+from stockpulse.functions.times import as_date, check_period, micros_to_minutes
 from stockpulse.operators import activity
 from stockpulse.operators.leaderboard import labels, leaderboard, podium as top_places, with_lanes
 from stockpulse.operators.prepare import prepare_counts, prepare_movements, prepare_picks
@@ -17,6 +18,10 @@ from stockpulse.operators.scoring import DEFAULT_SCALE, scaled, score_movements
 from stockpulse.operators.weights import DIMENSIONS, Weights, broadcast_if_small, resolve_weights
 from stockpulse.plans import sqltext as q
 from stockpulse.sources import tables
+from stockpulse.sources.schemas import PREPARED_MOVES
+
+# Columns of a prepared movement table's files; the day is its partition directory.
+PREPARED_FILE_SCHEMA = StructType([f for f in PREPARED_MOVES.fields if f.name != "data"])
 
 # Standard report settings: the scoring year, the live board's day and the history fortnight.
 YEAR_START = dt.date(2025, 1, 1)
@@ -42,14 +47,27 @@ def prepared_moves(
     start: dt.date | str | None = None,
     end: dt.date | str | None = None,
     branches: Sequence[str] | None = None,
+    prepared_dir: str | None = None,
 ) -> DataFrame:
-    """Prepared movements, optionally of a day range (pushed into the scan) and of listed branches."""
-    raw = tables.raw_moves(spark, data_dir)
+    """Prepared movements, optionally of a day range (pushed into the scan) and of listed branches.
+
+    With ``prepared_dir`` (a table written by ``ingest_movements``) the rows
+    are read already prepared and the day range prunes whole day partitions;
+    otherwise the raw movements are read and prepared on the fly.
+    """
     if (start is None) != (end is None):
         raise ValueError("give both ends of the period, or neither for all movements")
-    if start is not None:
-        raw = tables.scan_period(raw, start, end)
-    moves = prepare_movements(raw)
+    if prepared_dir is not None:
+        moves = spark.read.schema(PREPARED_FILE_SCHEMA).parquet(prepared_dir).select(*PREPARED_MOVES.fieldNames())
+        if start is not None:
+            s, e = as_date(start), as_date(end)
+            check_period(s, e)
+            moves = moves.where(F.col("data").between(F.lit(s), F.lit(e)))
+    else:
+        raw = tables.raw_moves(spark, data_dir)
+        if start is not None:
+            raw = tables.scan_period(raw, start, end)
+        moves = prepare_movements(raw)
     if branches is not None:
         moves = moves.where(F.col("local").isin(*branches)) if branches else moves.where(F.lit(False))
     return moves
@@ -62,8 +80,10 @@ def scored(
     end: dt.date | str | None = None,
     branches: Sequence[str] | None = None,
     scale: float = DEFAULT_SCALE,
+    prepared_dir: str | None = None,
 ) -> DataFrame:
-    return score_movements(prepared_moves(spark, data_dir, start, end, branches), weights(spark, data_dir), scale)
+    moves = prepared_moves(spark, data_dir, start, end, branches, prepared_dir)
+    return score_movements(moves, weights(spark, data_dir), scale)
 
 
 SCORED_COLUMNS = [
@@ -92,9 +112,10 @@ def period_leaderboard(
     end: dt.date | str = YEAR_END,
     branches: Sequence[str] | None = None,
     scale: float = DEFAULT_SCALE,
+    prepared_dir: str | None = None,
 ) -> DataFrame:
     """Workers ranked by weighted points over an inclusive day range."""
-    return leaderboard(scored(spark, data_dir, start, end, branches, scale), scale=scale)
+    return leaderboard(scored(spark, data_dir, start, end, branches, scale, prepared_dir), scale=scale)
 
 
 PERIOD_LEADERBOARD_SQL = q.with_ctes(q.MOVES, q.WEIGHTS, q.SCORED) + q.board(
@@ -108,9 +129,10 @@ def live_leaderboard(
     as_of: dt.date | str = LIVE_DAY,
     branches: Sequence[str] | None = None,
     scale: float = DEFAULT_SCALE,
+    prepared_dir: str | None = None,
 ) -> DataFrame:
     """Today's board: one day's movements only, with race-chart lanes."""
-    board = leaderboard(scored(spark, data_dir, as_of, as_of, branches, scale), scale=scale)
+    board = leaderboard(scored(spark, data_dir, as_of, as_of, branches, scale, prepared_dir), scale=scale)
     return with_lanes(board)
 
 

@@ -63,3 +63,19 @@ def test_database_errors_are_raised_not_emptied(spark):
     # A made-up address with no driver behind it: the read must fail loudly.
     with pytest.raises(Exception):
         scan_database(spark, "jdbc:nosuchdriver://example.invalid/warehouse", "movements").collect()
+
+
+def test_jobs_over_an_ingested_table_prune_days_and_agree(spark, small, tmp_path):
+    from stockpulse.plans import ingest
+
+    prepared = str(tmp_path / "prepared")
+    ingest.ingest_movements(spark, small, out_dir=prepared)
+    raw_board = sorted(map(tuple, scoring.period_leaderboard(spark, small, "2025-03-01", "2025-03-31").collect()))
+    board = scoring.period_leaderboard(spark, small, "2025-03-01", "2025-03-31", prepared_dir=prepared)
+    assert sorted(map(tuple, board.collect())) == raw_board
+    plan = plan_of(board)
+    assert "PartitionFilters: [isnotnull(data" in plan and "<= 2025-03-31)]" in plan
+    live = scoring.live_leaderboard(spark, small, prepared_dir=prepared)
+    assert sorted(map(tuple, live.collect())) == sorted(map(tuple, scoring.live_leaderboard(spark, small).collect()))
+    hist = history.score_history(spark, small, prepared_dir=prepared)
+    assert sorted(map(tuple, hist.collect())) == sorted(map(tuple, history.score_history(spark, small).collect()))
