@@ -25,6 +25,8 @@ GRAM = 50
 SORTED_BYTES = 1 << 20
 #: An anchor with more different pieces than this isn't sorted in one task; its windows are dealt out by hash.
 CROWDED = 2000
+#: Windows in a run of a crowded anchor.
+RUN = 8
 RESULT = "doc_id long, kept binary, n_bytes long, n_removed long, spans array<struct<start:int,end:int>>"
 PIECES = "doc_id long, anchor long, start int, piece binary"
 PLACES = "doc_id long, start int"
@@ -91,26 +93,36 @@ def by_sorting(found: DataFrame, width: int) -> DataFrame:
 
 
 def by_hash(found: DataFrame, width: int) -> DataFrame:
-    """Repeated strings among the pieces of crowded anchors: a row for each window, counted by content."""
+    """Repeated strings among the pieces of crowded anchors: short runs of windows, counted by content.
+
+    Runs are cut at fixed distances from the anchor, so equal surroundings give equal runs, and a run that occurs twice
+    is settled. Windows are counted one by one only for the different runs.
+    """
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = utf8(batch.column("piece"))
-            data, offsets = data[offsets[0]:offsets[-1]], offsets - offsets[0]
-            size = np.diff(offsets) - width + 1
-            owner = np.repeat(np.arange(len(size)), size)
-            place = np.arange(len(owner)) - (np.cumsum(size) - size)[owner]
-            content = windows(prefix(BYTE_VALUES[data]), width, 3)[place + offsets[owner]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(batch.column("doc_id").to_numpy(zero_copy_only=False)[owner]),
-                 pa.array(batch.column("anchor").to_numpy(zero_copy_only=False)[owner]),
-                 pa.array((batch.column("start").to_numpy(zero_copy_only=False)[owner] + place).astype(np.int32)),
-                 pa.array(content.view(np.int64))], ["doc_id", "anchor", "start", "content"])
-
-    single = stored(found.select("doc_id", "anchor", "start", "piece").mapInArrow(
-        hashed, "doc_id long, anchor long, start int, content long"), "windows")
-    often = single.groupBy("anchor", "content").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    return single.join(often, ["anchor", "content"]).select("doc_id", "start")
+            out = []
+            for doc_id, anchor, start, piece in zip(*(c.to_pylist() for c in batch.columns)):
+                sums = prefix(BYTE_VALUES[np.frombuffer(piece, np.uint8)])
+                content = windows(sums, width, 3).view(np.int64)
+                at = np.flatnonzero(windows(sums, min(GRAM, width), 1).view(np.int64)[len(content) - 1:] == anchor)[0]
+                cuts = [0, *range((int(at) + len(content) - 1) % RUN or RUN, len(content), RUN), len(content)]
+                out += [(doc_id, anchor, start + a, content[a:b]) for a, b in zip(cuts, cuts[1:]) if a < b]
+            columns = list(zip(*out)) or [[]] * 4
+            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
+                                              pa.array(columns[2], pa.int32()), pa.array(columns[3], pa.list_(pa.int64()))],
+                                             ["doc_id", "anchor", "start", "content"])
+
+    runs = stored(found.select("doc_id", "anchor", "start", "piece").mapInArrow(
+        hashed, "doc_id long, anchor long, start int, content array<long>"), "runs")
+    kinds = stored(runs.groupBy("anchor", "content").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first")), "runs")
+    settled = runs.join(kinds.where("n > 1").select("anchor", "content"), ["anchor", "content"]).select(
+        "doc_id", "start", F.size("content").alias("size"))
+    single = kinds.select("anchor", "n", "first", F.posexplode("content").alias("at", "window"))
+    often = single.groupBy("anchor", "window").agg(F.sum("n").alias("n")).where("n > 1").drop("n")
+    return settled.unionByName(single.where("n = 1").join(often, ["anchor", "window"]).select(
+        "first.doc_id", (F.col("first.start") + F.col("at")).alias("start"), F.lit(1).alias("size")))
 
 
 def repeated_strings(docs: DataFrame, width: int) -> DataFrame:
@@ -123,10 +135,10 @@ def repeated_strings(docs: DataFrame, width: int) -> DataFrame:
     edges = blocks.where("leads and kinds > 1")
     found = stored(open_windows(docs, edges, lambda *a: pieces(*a, width), PIECES), "pieces")
     crowded = edges.where(F.col("kinds") > CROWDED).select("anchor").distinct()
-    places = by_sorting(found.join(crowded, "anchor", "left_anti"), width).unionByName(
-        by_hash(found.join(crowded, "anchor", "left_semi"), width))
+    places = by_sorting(found.join(crowded, "anchor", "left_anti"), width)
     return (blocks.where("copies > 1").select("doc_id", "start", "size")
-            .unionByName(places.select("doc_id", "start", F.lit(1).alias("size"))))
+            .unionByName(places.select("doc_id", "start", F.lit(1).alias("size")))
+            .unionByName(by_hash(found.join(crowded, "anchor", "left_semi"), width)))
 
 
 def without_repeated_strings(docs: DataFrame, width: int = 200, id_col: str = "doc_id",
