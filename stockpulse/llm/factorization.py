@@ -10,7 +10,7 @@ FACTORS = 8
 EPOCHS = 40
 BATCH = 256
 RATE = 0.01
-DECAY = 1e-4
+DECAY = 1e-2
 
 
 @dataclass
