@@ -43,6 +43,7 @@ def fit(x: np.ndarray, y: np.ndarray, seed: int = 0) -> FactorizationMachine:
     model = FactorizationMachine(float(np.log((y.sum() + 0.9) / (len(y) - y.sum() + 0.1))), np.zeros(width),
                                  random.normal(0, 0.01, (width, FACTORS)), np.zeros(width), np.ones(width))
     if not len(y):
+        model.factors[:] = 0
         return model
     model.center, model.scale = x.mean(0), x.std(0) + 1e-3
     x = model.scaled(x)
