@@ -42,9 +42,11 @@ def micros_to_minutes(c: Column | str) -> Column:
 
 
 def local_minute(c: Column | str, zone: str = "America/Sao_Paulo") -> Column:
-    """An instant as wall-clock time in ``zone``, truncated to the minute; identifies a refresh."""
+    """An instant as wall-clock time in ``zone``, truncated to the minute; identifies a refresh.
+
+    A value without a zone is taken as the session's wall clock."""
     col = F.col(c) if isinstance(c, str) else c
-    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), col.cast("timestamp_ntz"))
+    local = F.convert_timezone(None, F.lit(zone), col.cast("timestamp_ntz"))
     return F.date_trunc("minute", local).cast("timestamp_ntz")
 
 

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, MapType, StructType, TimestampType
 
-from stockpulse.functions.formatting import format_day
 from stockpulse.functions.numbers import round_half_even
 from stockpulse.operators.scoring import DEFAULT_SCALE, scaled
 

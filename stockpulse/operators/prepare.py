@@ -176,6 +176,8 @@ def prepare_picks(df: DataFrame) -> DataFrame:
     cols: dict[str, Column] = {}
     for name in ("pick_id", "worker_id", "scan_started_at", "scan_ended_at", "pick_started_at", "item_code",
                  "worker", "product", "maker_code", "branch"):
+        if name == "branch" and name not in types:
+            continue  # a branch filter only restricts tables that have branches
         if name not in types:
             cols[name] = _null(name, target)
         elif name in ("scan_started_at", "scan_ended_at", "pick_started_at"):

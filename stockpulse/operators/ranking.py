@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockpulse.session import fresh_dir
+
 # monotonically_increasing_id puts the partition index above bit 33 and the
 # row's index within its partition below it.
 _ROW_BITS = 33
@@ -39,11 +41,15 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_id", F.monotonically_increasing_id()).select(
+    places = ranged.withColumn("_id", F.monotonically_increasing_id()).select(
         "*",
         F.shiftright(F.col("_id"), _ROW_BITS).alias("_part"),
         (F.col("_id").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)) + 1).alias("_local"),
     )
+    # Range bounds are sampled anew each time a plan runs, so rows and sizes must come from one run.
+    path = fresh_dir(df.sparkSession, "positions")
+    places.write.parquet(path)
+    tagged = df.sparkSession.read.schema(places.schema).parquet(path)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",

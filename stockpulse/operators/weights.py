@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.functions.text import clean_key
@@ -17,14 +15,6 @@ DIMENSIONS = {
     "group": ("grupo", "group_factor"),
 }
 
-# Weight tables larger than this are joined with a shuffle instead of being
-# broadcast.  A sheet has one row per business key (branches, operations,
-# product groups), so in practice this is never reached.
-MAX_BROADCAST_WEIGHT_ROWS = 200_000
-
-WEIGHTS_SCHEMA = "dimension string, key string, factor double"
-
-
 def normalised_rows(raw: DataFrame) -> DataFrame:
     """The sheet rows of the three dimensions with normalised keys, before de-duplication."""
     return raw.where(F.col("dimension").isin(*DIMENSIONS)).select(
@@ -37,7 +27,7 @@ def _first_per_key(rows: DataFrame) -> DataFrame:
     # The smallest (seq, factor) pair is the first sheet row; rows sharing a
     # seq are copies, so the factor is the first row's even when it is null.
     return rows.groupBy("dimension", "key").agg(
-        F.min(F.struct("seq", "factor")).alias("_first"), F.count(F.lit(1)).alias("_rows")
+        F.min(F.struct("seq", "factor")).alias("_first")
     )
 
 
@@ -49,69 +39,17 @@ def load_weights(raw: DataFrame) -> DataFrame:
     return first.select("dimension", "key", F.coalesce(F.col("_first.factor"), F.lit(1.0)).alias("factor"))
 
 
-def small_sheet_weights(raw: DataFrame, limit: int = MAX_BROADCAST_WEIGHT_ROWS) -> DataFrame | None:
-    """The de-duplicated weights, fetched once, when the sheets have at most ``limit``
-    rows; else None.
-
-    At most ``limit + 1`` sheet rows are read; after that global limit they
-    sit in one partition, so the de-duplicating aggregate needs no shuffle,
-    and the same job counts the rows read to check the size.
-    """
-    first = _first_per_key(normalised_rows(raw).limit(limit + 1))
-    fetched = first.select(
-        "dimension",
-        "key",
-        F.coalesce(F.col("_first.factor"), F.lit(1.0)).alias("factor"),
-        F.sum("_rows").over(Window.partitionBy()).alias("_read"),
-    ).collect()
-    if fetched and fetched[0]["_read"] > limit:
-        return None
-    return raw.sparkSession.createDataFrame(fetched, f"{WEIGHTS_SCHEMA}, _read long").drop("_read")
-
-
-@dataclass(frozen=True)
-class Weights:
-    """A normalised weight table and whether its size was checked to be broadcastable."""
-
-    table: DataFrame
-    small: bool
-
-
-def resolve_weights(raw: DataFrame, limit: int = MAX_BROADCAST_WEIGHT_ROWS) -> Weights:
-    """The weight table from raw sheets: the rows fetched once when the sheets are
-    small enough to broadcast, otherwise the distributed ``load_weights`` aggregate."""
-    local = small_sheet_weights(raw, limit)
-    return Weights(local, True) if local is not None else Weights(load_weights(raw), False)
-
-
-def as_weights(weights: Weights | DataFrame) -> Weights:
-    """Accept a bare table too; its size is then checked once here."""
-    if isinstance(weights, Weights):
-        return weights
-    rows = weights.limit(MAX_BROADCAST_WEIGHT_ROWS + 1).count()
-    return Weights(weights, rows <= MAX_BROADCAST_WEIGHT_ROWS)
-
-
-def broadcast_if_small(weights: Weights | DataFrame) -> DataFrame:
-    w = as_weights(weights)
-    return F.broadcast(w.table) if w.small else w.table
-
-
-def attach_factors(moves: DataFrame, weights: Weights | DataFrame) -> DataFrame:
+def attach_factors(moves: DataFrame, weights: DataFrame) -> DataFrame:
     """Look up the branch, operation and group factor of every prepared movement.
 
-    Left joins on a key that is unique per dimension, so the row count never
-    changes; no match gives 1.  The weights are broadcast when their size is
-    checked to be small, and shuffle-joined otherwise.
+    Left joins on a key that is unique per dimension, so the row count never changes; no match gives 1. Spark
+    broadcasts the weights when their size allows it.
     """
-    w = as_weights(weights)
     out = moves
     for dim, (column, factor) in DIMENSIONS.items():
-        side = w.table.where(F.col("dimension") == dim).select(
+        side = weights.where(F.col("dimension") == dim).select(
             F.col("key").alias(f"_{dim}_key"), F.col("factor").alias(factor)
         )
-        if w.small:
-            side = F.broadcast(side)
         out = out.join(side, out[column] == side[f"_{dim}_key"], "left").drop(f"_{dim}_key")
         out = out.withColumn(factor, F.coalesce(F.col(factor), F.lit(1.0)))
     return out

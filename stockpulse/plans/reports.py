@@ -305,7 +305,10 @@ def pick_report_by_branch(
 ) -> DataFrame:
     """The picking summary for every branch, as if each were chosen in turn."""
     start, end, previous = _period_args(start, end, previous)
-    rows = picks(spark, data_dir).where(F.col("branch").isNotNull())
+    rows = picks(spark, data_dir)
+    if "branch" not in rows.columns:
+        rows = rows.withColumn("branch", F.lit(None).cast("string"))
+    rows = rows.where(F.col("branch").isNotNull())
     return pick_summary(rows, start, end, previous, by=("branch",))
 
 
@@ -665,8 +668,8 @@ def report_branch_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Branch choices: distinct non-null branches of any table that has a branch column."""
     sources = [counts(spark, data_dir), picks(spark, data_dir)]
     with_branch = [df.select("branch") for df in sources if "branch" in df.columns]
-    both = with_branch[0]
-    for df in with_branch[1:]:
+    both = spark.createDataFrame([], "branch string")
+    for df in with_branch:
         both = both.union(df)
     return activity.choices(both, "branch")
 

@@ -15,7 +15,8 @@ from stockpulse.operators import activity
 from stockpulse.operators.leaderboard import labels, leaderboard, podium as top_places, with_lanes
 from stockpulse.operators.prepare import prepare_counts, prepare_movements, prepare_picks
 from stockpulse.operators.scoring import DEFAULT_SCALE, scaled, score_movements
-from stockpulse.operators.weights import DIMENSIONS, Weights, broadcast_if_small, resolve_weights
+from stockpulse.operators.weights import DIMENSIONS
+from stockpulse.operators.weights import load_weights as prepared_weights
 from stockpulse.plans import sqltext as q
 from stockpulse.sources import tables
 from stockpulse.sources.schemas import PREPARED_MOVES
@@ -31,14 +32,14 @@ MONTH_START = dt.date(2025, 3, 1)
 MONTH_END = dt.date(2025, 3, 31)
 
 
-def weights(spark: SparkSession, data_dir: str) -> Weights:
+def weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normalised weight table, read afresh on every run so edits apply at once."""
-    return resolve_weights(tables.raw_weights(spark, data_dir))
+    return prepared_weights(tables.raw_weights(spark, data_dir))
 
 
 def load_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """One factor per (dimension, normalised key); the first sheet row wins."""
-    return weights(spark, data_dir).table
+    return weights(spark, data_dir)
 
 
 def prepared_moves(
@@ -236,7 +237,7 @@ def unmatched_weight_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     per_value = keyed.groupBy("dimension", "value").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("qtd").alias("qty")
     )
-    known = broadcast_if_small(weights(spark, data_dir)).select("dimension", F.col("key").alias("value"))
+    known = weights(spark, data_dir).select("dimension", F.col("key").alias("value"))
     return per_value.join(known, ["dimension", "value"], "left_anti").select(
         "dimension", "value", F.col("rows").cast("long"), F.col("qty").cast("double")
     )

@@ -6,10 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stockpulse.operators.weights import resolve_weights
+from stockpulse.operators.weights import load_weights
 from stockpulse.session import fresh_dir
 from stockpulse.sources import tables
-from stockpulse.sources.streams import movement_stream
+from stockpulse.sources.streams import movement_table_stream
 from stockpulse.streaming import leaderboard as live
 
 
@@ -17,7 +17,7 @@ def weights_loader(data_dir: str):
     """Reads and normalises the weight sheets each time a board is published."""
 
     def load(spark: SparkSession) -> DataFrame:
-        return resolve_weights(tables.raw_weights(spark, data_dir))
+        return load_weights(tables.raw_weights(spark, data_dir))
 
     return load
 
@@ -30,7 +30,7 @@ def stream_leaderboard(spark: SparkSession, data_dir: str, out_dir: str | None =
     60-second trigger; this job processes what has arrived and stops.
     """
     out = out_dir or fresh_dir(spark, "live-leaderboard")
-    source = movement_stream(spark, data_dir, glob=f"{tables.MOVES_TABLE}.parquet", max_files=1)
+    source = movement_table_stream(spark, tables.table_path(data_dir, tables.MOVES_TABLE))
     query = live.start(
         source,
         out,

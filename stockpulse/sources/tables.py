@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,22 +30,26 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def read_table(
-    spark: SparkSession, path: str, schema: StructType | None = None, keep_unknown: bool = False
-) -> DataFrame:
-    """Read Parquet with a declared schema; declared columns absent from the files read as null.
+def present(spark: SparkSession, path: str, schema: StructType, keep: Collection[str] | None = ()) -> StructType:
+    """The declared columns that the files have, so that preparation supplies the defaults of the others.
+
+    Other columns named in ``keep`` (None: all) are appended with their file types.
+    """
+    found = spark.read.parquet(path).schema
+    declared = set(schema.fieldNames())
+    return StructType([f for f in schema.fields if f.name in found.names]
+                      + [f for f in found.fields if f.name not in declared and (keep is None or f.name in keep)])
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None, keep_unknown: bool = False,
+               optional: Collection[str] = ()) -> DataFrame:
+    """Read Parquet with the declared types of the columns that the files have.
 
-    With ``keep_unknown``, columns the files have beyond the declared ones are
-    appended with their file types, so they pass through preparation.
+    ``optional`` names further columns to read where they exist; with ``keep_unknown`` all of them are read.
     """
-    reader = spark.read
-    if schema is not None:
-        if keep_unknown:
-            found = spark.read.parquet(path).schema
-            declared = set(schema.fieldNames())
-            schema = StructType(schema.fields + [f for f in found.fields if f.name not in declared])
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    if schema is None:
+        return spark.read.parquet(path)
+    return spark.read.schema(present(spark, path, schema, None if keep_unknown else optional)).parquet(path)
 
 
 def raw_moves(spark: SparkSession, data_dir: str, keep_unknown: bool = False) -> DataFrame:
@@ -52,7 +57,7 @@ def raw_moves(spark: SparkSession, data_dir: str, keep_unknown: bool = False) ->
 
 
 def raw_counts(spark: SparkSession, data_dir: str, keep_unknown: bool = False) -> DataFrame:
-    return read_table(spark, table_path(data_dir, COUNTS_TABLE), schemas.RAW_COUNTS, keep_unknown)
+    return read_table(spark, table_path(data_dir, COUNTS_TABLE), schemas.RAW_COUNTS, keep_unknown, ("filial",))
 
 
 def raw_picks(spark: SparkSession, data_dir: str, keep_unknown: bool = False) -> DataFrame:

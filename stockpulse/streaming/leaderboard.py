@@ -12,9 +12,8 @@ of the state, and the boards of the days it touched are recomputed from the
 mirror and written with dynamic partition overwrite.  Every step replaces
 data by key, so replaying a batch after a failure gives the same tables.
 
-Late rows count toward their own movement day.  Without ``late_limit`` every
-day's state is kept, so arbitrarily late rows still count; with it, a
-watermark lets Spark drop the state of days older than the limit.
+Late rows count toward their own movement day, however late they are, so every
+day's state is kept.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stockpulse.operators.leaderboard import leaderboard, with_lanes
 from stockpulse.operators.prepare import prepare_movements
 from stockpulse.operators.scoring import DEFAULT_SCALE
-from stockpulse.operators.weights import Weights, attach_factors
+from stockpulse.operators.weights import attach_factors
 
 KEYS = ["day", "worker", "branch", "operation", "product_group"]
 BOARD_COLUMNS = ["day", "position", "worker", "points", "movement_rows", "qty", "lane"]
@@ -39,7 +38,7 @@ BOARDS_DIR = "boards"
 UPDATES_DIR = "updates"
 
 
-def movement_sums(raw_stream: DataFrame, late_limit: str | None = None) -> DataFrame:
+def movement_sums(raw_stream: DataFrame) -> DataFrame:
     """Running unweighted sums per (day, worker, branch, operation, group)."""
     moves = prepare_movements(raw_stream).where(F.col("data").isNotNull())
     sums = [
@@ -53,19 +52,10 @@ def movement_sums(raw_stream: DataFrame, late_limit: str | None = None) -> DataF
         F.col("operacao").alias("operation"),
         F.col("grupo").alias("product_group"),
     ]
-    if late_limit is None:
-        return moves.groupBy(F.col("data").alias("day"), *labels).agg(*sums)
-    # The wall-clock time read as a UTC instant, so one-day windows fall on
-    # wall-clock midnights whatever the session's time zone.
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    event = moves.withColumn(
-        "_event", F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("data_hora_mov")))
-    ).withWatermark("_event", late_limit)
-    grouped = event.groupBy(F.window("_event", "1 day").alias("_w"), F.col("data").alias("day"), *labels).agg(*sums)
-    return grouped.select(*KEYS, "base_points", "qty", "movement_rows")
-
-
-def boards_from_sums(sums: DataFrame, weights: Weights | DataFrame, scale: float = DEFAULT_SCALE) -> DataFrame:
+    return moves.groupBy(F.col("data").alias("day"), *labels).agg(*sums)
+
+
+def boards_from_sums(sums: DataFrame, weights: DataFrame, scale: float = DEFAULT_SCALE) -> DataFrame:
     """Day boards from unweighted sums, with the weights applied now."""
     keyed = sums.select(
         "day",
@@ -99,7 +89,7 @@ def _overwrite_days(df: DataFrame, path: str) -> None:
 
 
 def publisher(
-    out_dir: str, load_weights: Callable[[SparkSession], Weights | DataFrame], scale: float = DEFAULT_SCALE
+    out_dir: str, load_weights: Callable[[SparkSession], DataFrame], scale: float = DEFAULT_SCALE
 ) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function that merges state updates and republishes touched days."""
 
@@ -129,14 +119,13 @@ def start(
     raw_stream: DataFrame,
     out_dir: str,
     checkpoint_dir: str,
-    load_weights: Callable[[SparkSession], Weights | DataFrame],
+    load_weights: Callable[[SparkSession], DataFrame],
     trigger: dict | None = None,
-    late_limit: str | None = None,
     scale: float = DEFAULT_SCALE,
 ) -> StreamingQuery:
     """Start the leaderboard stream; by default it refreshes every 60 seconds."""
     return (
-        movement_sums(raw_stream, late_limit)
+        movement_sums(raw_stream)
         .writeStream.queryName(f"leaderboard {out_dir}")
         .outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
@@ -156,7 +145,7 @@ def read_boards(spark: SparkSession, out_dir: str) -> DataFrame:
     return boards.select(*BOARD_COLUMNS)
 
 
-def republish(spark: SparkSession, out_dir: str, load_weights: Callable[[SparkSession], Weights | DataFrame],
+def republish(spark: SparkSession, out_dir: str, load_weights: Callable[[SparkSession], DataFrame],
               scale: float = DEFAULT_SCALE) -> None:
     """Rescore every published day with the current weights (after a weight edit)."""
     state = _read_partitioned(spark, os.path.join(out_dir, STATE_DIR))

@@ -133,5 +133,5 @@ def test_branch_filter_ignores_tables_without_branch(counts):
 def test_all_products_numbered_without_one_window(picks):
     ranked = activity.product_ranking(full(picks), None)
     plan = ranked._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in plan.lower()
+    assert "row_number" not in plan.lower()  # places come from sorted parts and their sizes
     assert [tuple(r) for r in ranked.orderBy("position").collect()] == [(1, "P1", 2, 6.0), (2, "P2", 1, 30.0)]

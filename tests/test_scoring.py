@@ -143,20 +143,15 @@ def test_export_round_trip_keeps_text_exactly(spark, tmp_path):
     assert [tuple(r) for r in back] == rows
 
 
-def test_local_and_distributed_weights_agree(spark):
-    from stockpulse.operators.weights import load_weights as distributed, resolve_weights
-
-    # Made-up sheets: repeated keys after normalisation, null factors, a blank and a null key.
-    rows = GOLDEN_WEIGHTS + [("branch", 9, None, 4.0), ("branch", 10, " ", 6.0), ("group", 3, "TOOLS", 9.0),
-                             ("other", 1, "x", 2.0), ("group", 0, " tools", None)]
+def test_first_row_per_normalised_key_counts(spark):
+    # Made-up sheets: keys repeated after normalisation, null factors, a blank and a null key, an unknown sheet.
+    rows = [("branch", 1, " cd norte", 1.5), ("branch", 2, "CD NORTE", 9.0), ("branch", 3, None, 4.0), ("branch", 4, " ", 6.0),
+            ("group", 3, "TOOLS", 9.0), ("group", 0, " tools", None), ("other", 1, "x", 2.0), ("operation", 1, "PADRAO", 0.0)]
     raw = spark.createDataFrame(rows, "dimension string, seq long, key string, factor double")
-    resolved = resolve_weights(raw)
-    assert resolved.small
-    local = sorted(map(tuple, resolved.table.collect()))
-    assert local == sorted(map(tuple, distributed(raw).collect()))
-    big = resolve_weights(raw, limit=3)
-    assert not big.small and local == sorted(map(tuple, big.table.collect()))
-    assert ("group", "TOOLS", 1.0) in local
+    got = {(r["dimension"], r["key"]): r["factor"] for r in load_weights(raw).collect()}
+    assert {k: got[k] for k in (("branch", "CD NORTE"), ("group", "TOOLS"), ("operation", "PADRAO"))} == {
+        ("branch", "CD NORTE"): 1.5, ("group", "TOOLS"): 1.0, ("operation", "PADRAO"): 0.0}
+    assert len(got) == 5 and not any(dimension == "other" for dimension, _ in got)
 
 
 def test_ingest_passes_unknown_columns_through(spark, tmp_path):

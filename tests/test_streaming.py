@@ -101,7 +101,7 @@ def test_stream_leaderboard_equals_batch(spark):
     assert sorted(tuple(r) for r in live.read_boards(spark, out).collect()) == rescored
 
 
-def test_bounded_state_stream_equals_batch_in_any_session_zone(spark):
+def test_stream_equals_batch_in_any_session_zone(spark):
     root = tempfile.mkdtemp(prefix="stream-watermark-test-")
     landing, out, ckpt = (os.path.join(root, n) for n in ("landing", "out", "checkpoint"))
     os.makedirs(landing)
@@ -112,7 +112,7 @@ def test_bounded_state_stream_equals_batch_in_any_session_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
     try:
         query = live.start(movement_stream(spark, landing, max_files=1), out, ckpt, lambda s: weights,
-                           {"availableNow": True}, late_limit="30 days")
+                           {"availableNow": True})
         _run(query)
         got = sorted(tuple(r) for r in live.read_boards(spark, out).collect())
     finally:
