@@ -14,8 +14,8 @@ from stockpulse.functions.text import strip_edges
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def lenient_number(c: Column | str, default: float, source_type=None) -> Column:
-    """Parse a number, falling back to ``default`` for bad, null or NaN input.
+def parsed_number(c: Column | str, source_type=None) -> Column:
+    """A number as double; null for bad, null or NaN input.
 
     ``source_type`` is the column's Spark type when known; numeric input is
     only cleaned of NaN and null, text is trimmed and matched against
@@ -27,7 +27,12 @@ def lenient_number(c: Column | str, default: float, source_type=None) -> Column:
     else:
         text = strip_edges(col)
         value = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
-    return F.coalesce(F.nanvl(value, F.lit(None).cast("double")), F.lit(float(default)))
+    return F.nanvl(value, F.lit(None).cast("double"))
+
+
+def lenient_number(c: Column | str, default: float, source_type=None) -> Column:
+    """Parse a number, falling back to ``default`` for bad, null or NaN input."""
+    return F.coalesce(parsed_number(c, source_type), F.lit(float(default)))
 
 
 def round_half_even(c: Column | str, places: int = 0) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stockpulse.plans import history, ingest, reports, scoring, snapshots, streams
+from stockpulse.plans import audits, history, ingest, reports, scoring, snapshots, streams
 
 JOBS = {
     f.__name__: f
@@ -24,6 +24,9 @@ JOBS = {
         reports.count_report_display, reports.operations_report, reports.report_date_bounds,
         reports.default_report_window, reports.report_worker_choices, reports.report_branch_choices,
         reports.rows_read, ingest.ingest_movements, ingest.ingest_counts, ingest.ingest_picks,
-        snapshots.read_saved_snapshot, streams.stream_leaderboard,
+        snapshots.read_saved_snapshot, snapshots.snapshot_refresh, snapshots.stream_snapshot,
+        snapshots.daily_snapshot_job, snapshots.snapshot_audit, streams.stream_leaderboard,
+        history.filtered_points_matrix, reports.filtered_report_rankings, reports.report_for_worker_and_branch,
+        audits.ranking_name_conflicts, audits.unreadable_values, audits.worker_busy_time,
     )
 }

@@ -110,33 +110,22 @@ def ranking(
     with_total: bool = True,
     with_items: bool = True,
     top_n: int | None = None,
-    distributed: bool = False,
 ) -> DataFrame:
     """Per ``key``: completed rows (processes), mean and total minutes to 4 places,
     and distinct items over all of the group's rows, finished or not.
 
     Groups with nothing completed are left out.  Ranked by processes, most
-    first, ties by the key; ``top_n`` (when positive) keeps the first places
-    with a distributed top-k.  Otherwise every group is numbered: in one
-    window for workforce-sized populations, or, with ``distributed``, by
-    range partitions for catalogue-sized ones.
+    first, ties by the key; ``top_n`` (when positive) keeps the first places.
     """
     aggs = [F.count("duration_us").alias("processes"), F.sum("duration_us").alias("_sum")]
     if with_items:
         aggs.append(F.count_distinct("item").alias("distinct_items"))
     grouped = df.groupBy(key).agg(*aggs).where(F.col("processes") > 0)
-    return _ranked(grouped, key, with_total, with_items, top_n, distributed)
-
-
-def _ranked(grouped: DataFrame, key: str, with_total: bool, with_items: bool, top_n: int | None,
-            distributed: bool) -> DataFrame:
     order = [F.col("processes").desc(), F.col(key).asc()]
     if top_n is not None and top_n > 0:
         ranked = with_position(grouped.orderBy(*order).limit(top_n), order)
-    elif distributed:
-        ranked = global_position(grouped, order)
     else:
-        ranked = with_position(grouped, order)
+        ranked = global_position(grouped, order)
     cols = [
         F.col("position").cast("int"),
         key,
@@ -153,7 +142,7 @@ def _ranked(grouped: DataFrame, key: str, with_total: bool, with_items: bool, to
 def product_ranking(df: DataFrame, top_n: int | None = 20) -> DataFrame:
     """The most picked products over completed rows; zero, negative or no ``top_n`` means all."""
     done = df.where(F.col("duration_us").isNotNull()).withColumnRenamed("item", "product")
-    return ranking(done, "product", with_total=False, with_items=False, top_n=top_n, distributed=True)
+    return ranking(done, "product", with_total=False, with_items=False, top_n=top_n)
 
 
 def _daily(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -223,7 +212,7 @@ def approx_items_by(df: DataFrame, key: str) -> DataFrame:
 def choices(df: DataFrame, column: str) -> DataFrame:
     """Sorted distinct non-null values of one column, numbered from 1."""
     values = df.select(column).where(F.col(column).isNotNull()).distinct()
-    ranked = with_position(values, [F.col(column).asc()])
+    ranked = global_position(values, [F.col(column).asc()])
     return ranked.select(F.col("position").cast("int"), column)
 
 
@@ -258,49 +247,6 @@ def period_summary(
     return summary_from_daily(daily, by)
 
 
-def activity_cube(tagged: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Period-tagged activity pre-aggregated to (period, day, *keys, item).
-
-    Every report section is an aggregate of this one table, so a composite
-    report scans and shuffles its source once.
-    """
-    return tagged.groupBy("_cur", "day", *keys, "item").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count("duration_us").alias("completed"),
-        F.sum("duration_us").alias("sum_us"),
-        F.max("duration_us").alias("max_us"),
-        F.min("duration_us").alias("min_us"),
-    )
-
-
-def daily_from_cube(cube: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The per-(group, period, day) rows that ``summary_from_daily`` needs."""
-    return cube.groupBy(*by, "_cur", "day").agg(
-        F.sum("rows").alias("rows"),
-        F.sum("completed").alias("completed"),
-        F.sum("sum_us").alias("sum_us"),
-        F.max("max_us").alias("max_us"),
-        F.min("min_us").alias("min_us"),
-        F.count_distinct("item").alias("items"),
-    )
-
-
-def ranking_from_cube(
-    cube: DataFrame,
-    key: str,
-    with_total: bool = True,
-    with_items: bool = True,
-    top_n: int | None = None,
-    distributed: bool = False,
-) -> DataFrame:
-    """The current period's ranking by ``key`` from the cube, as ``ranking`` computes it from rows."""
-    aggs = [F.sum("completed").alias("processes"), F.sum("sum_us").alias("_sum")]
-    if with_items:
-        aggs.append(F.count_distinct("item").alias("distinct_items"))
-    grouped = cube.where(F.col("_cur")).groupBy(key).agg(*aggs).where(F.col("processes") > 0)
-    return _ranked(grouped, key, with_total, with_items, top_n, distributed)
-
-
 def summary_from_daily(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Both periods' measures and the changes from per-(group, period, day) rows."""
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, MapType, StructType, TimestampType
@@ -49,48 +47,27 @@ def daily_history(scored: DataFrame, scale: float = DEFAULT_SCALE) -> DataFrame:
     )
 
 
-def worker_names(history: DataFrame) -> list[str]:
-    """The pivot's column names: one per worker (collected; bounded by the workforce)."""
-    return [r[0] for r in history.select("worker").distinct().orderBy("worker").collect()]
-
-
-def _slots(n: int) -> list[str]:
-    return [f"_w{i}" for i in range(n)]
-
-
-def points_matrix(history: DataFrame, workers: Sequence[str] | None = None) -> DataFrame:
-    """One row per active day, one column of points per worker; gaps are 0.
-
-    Worker names become column names, so they are attached by position: a
-    name such as 'J. SILVA' or 'DAY' is never resolved as a column reference.
-    The wide projections are SQL expression lists, one call each however many
-    workers there are.
-    """
-    names = list(workers) if workers is not None else worker_names(history)
-    slots = _slots(len(names))
-    pivoted = history.groupBy("day").pivot("worker", names).agg(F.sum("points")).toDF("day", *slots)
-    filled = pivoted.selectExpr("day", *[f"coalesce({s}, 0.0) AS {s}" for s in slots])
-    return filled.toDF("day", *names)
-
-
-def matrix_with_total(matrix: DataFrame) -> DataFrame:
-    """Day labels as dd/MM/yyyy and a TOTAL row of column sums (rounded to 2 places again).
+def points_matrix(history: DataFrame) -> DataFrame:
+    """The day-by-worker matrix in long form: (day as dd/MM/yyyy or 'TOTAL', worker, points).
 
-    The total adds the rounded daily values, as the matrix shows them.  The
-    matrix has one row per active day, so the total is one small global
-    aggregate appended after the days; empty input stays empty.
+    Every worker of the history has a row for every day on which anyone has
+    points, 0 where the worker has none, and a 'TOTAL' row: the sum of the
+    rounded daily points, rounded to 2 places again.  Each worker's points
+    are gathered by day, so a group holds at most one entry per calendar day
+    and the number of workers is not limited by the width of a table.
     """
-    names = matrix.columns[1:]
-    slots = _slots(len(names))
-    safe = matrix.toDF("day", *slots)
-    days = safe.selectExpr("0 AS _total", "day", "date_format(day, 'dd/MM/yyyy') AS _label", *slots)
-    sums = safe.groupBy().agg({"day": "count", **{s: "sum" for s in slots}})
-    total = sums.where(F.col("`count(day)`") > 0).selectExpr(
-        "1 AS _total", "CAST(NULL AS DATE) AS day", f"'{TOTAL_LABEL}' AS _label",
-        *[f"rint(`sum({s})` * 100.0) / 100.0 AS {s}" for s in slots],
+    days = history.select(F.array_sort(F.collect_set("day")).alias("days"))
+    workers = history.groupBy("worker").agg(
+        F.map_from_entries(F.collect_list(F.struct("day", "points"))).alias("_points"),
+        round_half_even(F.sum("points"), 2).alias("_total"),
     )
-    labelled = days.union(total).orderBy("_total", "day").selectExpr("_label", *slots)
-    return labelled.toDF("day", *names)
+    cells = F.transform(F.col("_days"), lambda d: F.struct(
+        F.date_format(d, "dd/MM/yyyy").alias("day"),
+        F.coalesce(F.try_element_at("_points", d), F.lit(0.0)).alias("points")))
+    total = F.array(F.struct(F.lit(TOTAL_LABEL).alias("day"), F.col("_total").alias("points")))
+    return (workers.withColumn("_days", days.scalar())
+            .select("worker", F.explode(F.concat(cells, total)).alias("_cell"))
+            .select("_cell.day", "worker", "_cell.points"))
 
 
 def _quoted(name: str) -> F.Column:

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockpulse.functions.formatting import leaderboard_label
 from stockpulse.functions.numbers import round_half_even
-from stockpulse.operators.ranking import with_position
+from stockpulse.operators.ranking import global_position
 from stockpulse.operators.scoring import DEFAULT_SCALE, scaled
 
 LEADERBOARD_COLUMNS = ["position", "worker", "points", "movement_rows", "qty"]
 
 
-def leaderboard(
+def worker_totals(
     scored: DataFrame,
     by: Sequence[str] = (),
     scale: float = DEFAULT_SCALE,
@@ -23,14 +23,13 @@ def leaderboard(
     rows_col: str | None = None,
     qty_col: str = "qtd",
 ) -> DataFrame:
-    """Per worker (and per ``by`` group): total points, movement rows and quantity.
-
-    ``total`` = sum of raw points / scale, summed unscaled and divided once so
-    the order of summation cannot move a rounding tie.  Workers are ranked by
-    the unrounded total, highest first, ties by name; ``points`` is the total
-    rounded half to even.  Movements are aggregated map-side before the one
-    shuffle on the grouping keys.  Pre-aggregated input passes ``rows_col``
-    (a per-row movement count) and its quantity column.
+    """Per worker (and per ``by`` group): unrounded total points, movement rows and quantity.
+
+    The total is the sum of raw points / scale, summed unscaled and divided
+    once so the order of summation cannot move a rounding tie.  Movements are
+    aggregated map-side before the one shuffle on the grouping keys.
+    Pre-aggregated input passes ``rows_col`` (a per-row movement count) and
+    its quantity column.
     """
     aggs = [
         F.sum("raw_points").alias("_raw"),
@@ -39,13 +38,28 @@ def leaderboard(
     ]
     for name, expr in (extra or {}).items():
         aggs.append(expr.alias(name))
-    totals = (
+    return (
         scored.withColumnRenamed("conferente", "worker")
         .groupBy(*by, "worker")
         .agg(*aggs)
         .withColumn("_total", scaled(F.col("_raw"), scale))
     )
-    ranked = with_position(totals, [F.col("_total").desc(), F.col("worker").asc()], partition=by)
+
+
+def leaderboard(
+    scored: DataFrame,
+    by: Sequence[str] = (),
+    scale: float = DEFAULT_SCALE,
+    extra: dict | None = None,
+    rows_col: str | None = None,
+    qty_col: str = "qtd",
+) -> DataFrame:
+    """``worker_totals`` ranked by the unrounded total, highest first, ties by name.
+
+    ``points`` is the total rounded half to even.
+    """
+    totals = worker_totals(scored, by, scale, extra, rows_col, qty_col)
+    ranked = global_position(totals, [F.col("_total").desc(), F.col("worker").asc()], by=by)
     return ranked.select(
         *by,
         F.col("position").cast("int").alias("position"),
@@ -59,8 +73,14 @@ def leaderboard(
 
 def with_lanes(board: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Race-chart lanes: workers + 1 - position, so the lowest score has lane 1."""
-    window = Window.partitionBy(*by) if by else Window.partitionBy()
-    return board.withColumn("lane", (F.count(F.lit(1)).over(window) + 1 - F.col("position")).cast("int"))
+    sizes = board.groupBy(*by).agg(F.count(F.lit(1)).alias("_workers"))
+    if not by:
+        return board.withColumn("lane", (sizes.scalar() + 1 - F.col("position")).cast("int"))
+    keys = [f"_by{i}" for i in range(len(by))]
+    same = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(by, keys)]
+    return board.join(sizes.toDF(*keys, "_workers"), same).select(
+        *board.columns, (F.col("_workers") + 1 - F.col("position")).cast("int").alias("lane")
+    )
 
 
 def podium(board: DataFrame, places: int = 3) -> DataFrame:

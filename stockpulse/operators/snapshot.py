@@ -1,10 +1,11 @@
 """The de-duplicated movement snapshot: a Parquet dataset partitioned by movement day.
 
-A refresh merges incoming prepared movements into the days they touch and
-rewrites only those day partitions (dynamic partition overwrite).  Rows equal
-in every column share a day, so de-duplicating per touched day is exact; the
-null-day partition is handled like any other.  Plain Parquet overwrite is
-not transactional, so one writer at a time is assumed.
+A refresh appends the incoming prepared movements that the snapshot lacks and
+never rewrites or removes a file, so a job that dies half-way loses no saved
+row, and running it again adds just what is still missing.  Rows equal in
+every column share a day, so only the incoming rows' days are compared; the
+null-day partition is handled like any other.  Two writers at once could both
+add the same row, so one writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -75,34 +76,35 @@ def touched_days(incoming: DataFrame) -> list[dt.date | None]:
 
 
 def refresh_snapshot(spark: SparkSession, incoming: DataFrame, path: str) -> list[dt.date | None]:
-    """Merge prepared movements into the snapshot at ``path``; return the days rewritten.
+    """Add the prepared movements that the snapshot at ``path`` lacks; return the days looked at.
 
-    Only the incoming rows' days are read back and rewritten; every other
-    day, including the null-day partition, is left as it is.  With no
-    incoming rows nothing is written.  An unreadable snapshot fails the job
-    before any file changes.
+    Creates the snapshot if there is none.  With no incoming rows nothing is
+    written.  An unreadable snapshot fails the job before any file is added.
     """
     incoming = incoming.select(*COLUMNS)
     days = touched_days(incoming)
     if not days:
         return []
     if _exists(spark, path):
-        existing = spark.read.schema(FILE_SCHEMA).parquet(path).where(_day_filter(days)).select(*COLUMNS)
-        merged = merge_distinct(existing, incoming)
+        saved = spark.read.schema(FILE_SCHEMA).parquet(path).where(_day_filter(days))
+        new = incoming.subtract(saved.withColumn(DAY, F.to_date("data_hora_mov")).select(*COLUMNS))
     else:
-        merged = incoming.dropDuplicates()
-    # The de-duplication's shuffle spreads rows by a hash of all columns, so a
-    # hot day is written by many tasks instead of one.
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DAY)
-        .parquet(path)
-    )
+        new = incoming.dropDuplicates()
+    _by_day(new).write.mode("append").partitionBy(DAY).parquet(path)
     return days
 
 
+def _by_day(df: DataFrame) -> DataFrame:
+    """Rows of a day together, so that it gets few files; Spark splits days too large for one task."""
+    return df.hint("rebalance", DAY)
+
+
+def rows_per_day(snapshot: DataFrame) -> dict[dt.date | None, int]:
+    """Saved rows by movement day (collected: one number per calendar day)."""
+    return {r[0]: r[1] for r in snapshot.groupBy(DAY).agg(F.count(F.lit(1))).collect()}
+
+
 def seed_snapshot(spark: SparkSession, movements: DataFrame, path: str) -> None:
     """Write prepared movements as a new day-partitioned snapshot (e.g. migrating a
     single-file snapshot); copies are removed on the way."""
-    movements.select(*COLUMNS).dropDuplicates().write.mode("errorifexists").partitionBy(DAY).parquet(path)
+    _by_day(movements.select(*COLUMNS).dropDuplicates()).write.mode("errorifexists").partitionBy(DAY).parquet(path)

@@ -21,11 +21,15 @@ from stockpulse.sources.exports import export_name, read_headed_csv, write_heade
 HISTORY_START = dt.date(2025, 3, 3)
 HISTORY_END = dt.date(2025, 3, 16)
 CHOSEN_BRANCHES = ("CD NORTE", "CD SUL")
+YEAR_START = dt.date(2025, 1, 1)
+YEAR_END = dt.date(2025, 12, 31)
+MATRIX_BRANCHES = ("LOJA CENTRO", "LOJA PRAIA")
+MATRIX_WORKERS = ("SÉFORA URQUIZA", "ÍTALO PESTANHA")
 MEMBER_BRANCHES = ("CD LESTE", "CD NORTE")
 MEMBER_WORKERS = ("MISLENO BETTONI", "ODALVO WANZELER")
 
 
-def score_history(
+def daily_scores(
     spark: SparkSession,
     data_dir: str,
     start: dt.date | str = HISTORY_START,
@@ -36,6 +40,7 @@ def score_history(
 ) -> DataFrame:
     """Per day and worker: summed moves, points to two places and the label lists.
 
+    Branches and workers are chosen before anything is summed; None means all.
     ``prepared_dir`` reads an ingested movement table instead of the raw rows.
     """
     rows = scored(spark, data_dir, start, end, branches, prepared_dir=prepared_dir)
@@ -44,6 +49,47 @@ def score_history(
     return hist.daily_history(rows)
 
 
+EXPORT_SCHEMA = StructType(
+    [StructField("day", TimestampNTZType(), True), StructField("worker", StringType(), True)]
+    + [StructField(n, DoubleType(), True) for n in ("moves", "points")]
+    + [StructField(n, StringType(), True) for n in ("branch", "product_group", "brand", "curve")]
+)
+
+
+def history_export(
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.date | str = HISTORY_START,
+    end: dt.date | str = HISTORY_END,
+    out_dir: str | None = None,
+    branches: Sequence[str] | None = None,
+    workers: Sequence[str] | None = None,
+    prepared_dir: str | None = None,
+) -> DataFrame:
+    """Write the period's history, ordered by worker then day, as a headed export
+    named after the period, and return what was written, read back."""
+    start, end = as_date(start), as_date(end)
+    folder = out_dir or fresh_dir(spark, "history-export")
+    rows = hist.export_types(daily_scores(spark, data_dir, start, end, branches, workers, prepared_dir))
+    path = write_headed_csv(rows, folder, export_name("history", start, end), ["worker", "day"])
+    return read_headed_csv(spark, path, EXPORT_SCHEMA)
+
+
+def score_history(
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.date | str = HISTORY_START,
+    end: dt.date | str = HISTORY_END,
+    out_dir: str | None = None,
+    branches: Sequence[str] | None = None,
+    workers: Sequence[str] | None = None,
+    prepared_dir: str | None = None,
+) -> DataFrame:
+    """The period's history with days as dates, exported as ``history_export`` does."""
+    exported = history_export(spark, data_dir, start, end, out_dir, branches, workers, prepared_dir)
+    return exported.withColumn("day", F.to_date("day"))
+
+
 def _history_sql(where: str) -> str:
     def labels(c: str) -> str:
         return f"coalesce(array_to_string(list_sort(list_distinct(list({c}) FILTER ({c} <> ''))), ', '), '')"
@@ -68,7 +114,7 @@ def member_history(
     workers: Sequence[str] = MEMBER_WORKERS,
 ) -> DataFrame:
     """The history as the page shows it after its branch and worker filters."""
-    return score_history(spark, data_dir, start, end, branches, workers)
+    return daily_scores(spark, data_dir, start, end, branches, workers)
 
 
 MEMBER_HISTORY_SQL = _history_sql(
@@ -82,55 +128,61 @@ def points_matrix(
     data_dir: str,
     start: dt.date | str = HISTORY_START,
     end: dt.date | str = HISTORY_END,
+    branches: Sequence[str] | None = None,
     workers: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Day-by-worker points with gaps as 0, days as dd/MM/yyyy and a TOTAL row.
+    """Day-by-worker points in long form: gaps as 0, days as dd/MM/yyyy and a TOTAL row per worker.
 
-    ``workers`` fixes the matrix's columns (and skips discovering them); by
-    default they are the period's workers, found by a scan of just the name
-    and time columns, so the scored history is computed once, by the pivot.
+    Only days and workers with movements that pass the filters appear.
     """
-    names = list(workers) if workers is not None else hist.worker_names(
-        prepared_moves(spark, data_dir, start, end).select(F.col("conferente").alias("worker"))
-    )
-    history = score_history(spark, data_dir, start, end)
-    return hist.matrix_with_total(hist.points_matrix(history, names))
+    return hist.points_matrix(daily_scores(spark, data_dir, start, end, branches, workers))
 
 
-def matrix_totals(
-    spark: SparkSession, data_dir: str, start: dt.date | str = HISTORY_START, end: dt.date | str = HISTORY_END
+def filtered_points_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.date | str = YEAR_START,
+    end: dt.date | str = YEAR_END,
+    branches: Sequence[str] | None = MATRIX_BRANCHES,
+    workers: Sequence[str] | None = MATRIX_WORKERS,
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """The matrix's TOTAL row in long form, with each worker's active days."""
-    return hist.matrix_totals(score_history(spark, data_dir, start, end))
+    """The matrix of chosen branches and workers, computed from the export of the same history."""
+    return hist.points_matrix(score_history(spark, data_dir, start, end, out_dir, branches, workers))
 
 
-MATRIX_TOTALS_SQL = (
-    "SELECT worker, " + q.rint("sum(points)", 2) + " AS total, count(*) AS active_days FROM ("
-    + SCORE_HISTORY_SQL + ") GROUP BY worker"
-)
+def _matrix_sql(history_sql: str) -> str:
+    return f"""
+WITH h AS ({history_sql})
+SELECT strftime(d.day, '%d/%m/%Y') AS day, w.worker, coalesce(h.points, 0) AS points
+FROM (SELECT DISTINCT day FROM h) d CROSS JOIN (SELECT DISTINCT worker FROM h) w
+LEFT JOIN h ON h.day = d.day AND h.worker = w.worker
+UNION ALL SELECT 'TOTAL', worker, {q.rint('sum(points)', 2)} FROM h GROUP BY worker"""
 
 
-EXPORT_SCHEMA = StructType(
-    [StructField("day", TimestampNTZType(), True), StructField("worker", StringType(), True)]
-    + [StructField(n, DoubleType(), True) for n in ("moves", "points")]
-    + [StructField(n, StringType(), True) for n in ("branch", "product_group", "brand", "curve")]
-)
+POINTS_MATRIX_SQL = _matrix_sql(SCORE_HISTORY_SQL)
+FILTERED_POINTS_MATRIX_SQL = _matrix_sql(_history_sql(
+    "data BETWEEN DATE '2025-01-01' AND DATE '2025-12-31' AND local IN ('LOJA CENTRO', 'LOJA PRAIA') "
+    "AND conferente IN ('SÉFORA URQUIZA', 'ÍTALO PESTANHA')"
+))
 
 
-def history_export(
+def matrix_totals(
     spark: SparkSession,
     data_dir: str,
     start: dt.date | str = HISTORY_START,
     end: dt.date | str = HISTORY_END,
-    out_dir: str | None = None,
+    branches: Sequence[str] | None = None,
+    workers: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Write the period's history, ordered by worker then day, as a headed export
-    named after the period, and return what was written, read back."""
-    start, end = as_date(start), as_date(end)
-    folder = out_dir or fresh_dir(spark, "history-export")
-    rows = hist.export_types(score_history(spark, data_dir, start, end))
-    path = write_headed_csv(rows, folder, export_name("history", start, end), ["worker", "day"])
-    return read_headed_csv(spark, path, EXPORT_SCHEMA)
+    """The matrix's TOTAL rows, with each worker's active days."""
+    return hist.matrix_totals(daily_scores(spark, data_dir, start, end, branches, workers))
+
+
+MATRIX_TOTALS_SQL = (
+    "SELECT worker, " + q.rint("sum(points)", 2) + " AS total, count(*) AS active_days FROM ("
+    + SCORE_HISTORY_SQL + ") GROUP BY worker"
+)
 
 
 HISTORY_EXPORT_SQL = (

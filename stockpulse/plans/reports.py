@@ -9,7 +9,7 @@ aggregates.  The standard period is March 2025 for the report and the year
 from __future__ import annotations
 
 import datetime as dt
-import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +20,6 @@ from stockpulse.functions.times import as_date, month_bounds, previous_period
 from stockpulse.operators import activity
 from stockpulse.operators.prepare import prepare_counts, prepare_picks
 from stockpulse.plans import sqltext as q
-from stockpulse.session import fresh_dir
 from stockpulse.sources import tables
 
 YEAR_START = dt.date(2025, 1, 1)
@@ -33,6 +32,9 @@ LIVE_DAY = dt.date(2025, 3, 14)
 HISTORY_START = dt.date(2025, 3, 3)
 HISTORY_END = dt.date(2025, 3, 16)
 TOP_PRODUCTS = 20
+RANKING_BRANCH = "CROSSDOCK 1"
+CHOSEN_WORKER = "Misleno Bettoni"
+CHOSEN_BRANCH = "CD LESTE"
 
 Day = dt.date | str
 Period = tuple[dt.date, dt.date]
@@ -49,19 +51,28 @@ def picks(spark: SparkSession, data_dir: str, mode: str = activity.FULL) -> Data
 # ---------------------------------------------------------------- time per task
 
 
-def count_metrics(spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END) -> DataFrame:
+def count_metrics(
+    spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END,
+    worker: str | None = None, branch: str | None = None,
+) -> DataFrame:
     """Mean, maximum and minimum minutes per completed stock count, and their number."""
-    return activity.metrics(activity.in_period(counts(spark, data_dir), start, end))
+    return activity.metrics(activity.in_period(counts(spark, data_dir), start, end, worker, branch))
 
 
-def pick_metrics(spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END) -> DataFrame:
+def pick_metrics(
+    spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END,
+    worker: str | None = None, branch: str | None = None, mode: str = activity.FULL,
+) -> DataFrame:
     """As count_metrics for picks timed from the order's start to the scan's end."""
-    return activity.metrics(activity.in_period(picks(spark, data_dir), start, end))
+    return activity.metrics(activity.in_period(picks(spark, data_dir, mode), start, end, worker, branch))
 
 
-def pick_scan_metrics(spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END) -> DataFrame:
+def pick_scan_metrics(
+    spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END,
+    worker: str | None = None, branch: str | None = None,
+) -> DataFrame:
     """As pick_metrics with the scan's own duration."""
-    return activity.metrics(activity.in_period(picks(spark, data_dir, activity.SCAN), start, end))
+    return activity.metrics(activity.in_period(picks(spark, data_dir, activity.SCAN), start, end, worker, branch))
 
 
 def _metrics_sql(cte: str, table: str, us: str) -> str:
@@ -80,41 +91,53 @@ PICK_SCAN_METRICS_SQL = _metrics_sql(q.PICKS, "picks", "scan_us")
 # ---------------------------------------------------------------- rankings
 
 
-def count_worker_ranking(spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END) -> DataFrame:
+def count_worker_ranking(
+    spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END,
+    worker: str | None = None, branch: str | None = None,
+) -> DataFrame:
     """Stock-count workers by completed counts: mean and total minutes, distinct item codes."""
-    return activity.ranking(activity.in_period(counts(spark, data_dir), start, end), "worker")
+    return activity.ranking(activity.in_period(counts(spark, data_dir), start, end, worker, branch), "worker")
 
 
-def count_group_ranking(spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END) -> DataFrame:
+def count_group_ranking(
+    spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END,
+    worker: str | None = None, branch: str | None = None,
+) -> DataFrame:
     """Count sessions (by description) by completed counts: mean minutes, distinct item codes."""
-    rows = activity.in_period(counts(spark, data_dir), start, end)
+    rows = activity.in_period(counts(spark, data_dir), start, end, worker, branch)
     return activity.ranking(rows, "count_group", with_total=False)
 
 
-def pick_worker_ranking(spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END) -> DataFrame:
+def pick_worker_ranking(
+    spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END,
+    worker: str | None = None, branch: str | None = None, mode: str = activity.FULL,
+) -> DataFrame:
     """Picking workers by completed picks (full time): mean and total minutes, distinct products."""
-    return activity.ranking(activity.in_period(picks(spark, data_dir), start, end), "worker")
+    return activity.ranking(activity.in_period(picks(spark, data_dir, mode), start, end, worker, branch), "worker")
 
 
-def pick_scan_worker_ranking(spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END) -> DataFrame:
+def pick_scan_worker_ranking(
+    spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END,
+    worker: str | None = None, branch: str | None = None,
+) -> DataFrame:
     """As pick_worker_ranking with scan durations."""
-    return activity.ranking(activity.in_period(picks(spark, data_dir, activity.SCAN), start, end), "worker")
+    return activity.ranking(activity.in_period(picks(spark, data_dir, activity.SCAN), start, end, worker, branch), "worker")
 
 
 def pick_product_ranking(
     spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END,
-    top_n: int | None = TOP_PRODUCTS,
+    top_n: int | None = TOP_PRODUCTS, worker: str | None = None, branch: str | None = None, mode: str = activity.FULL,
 ) -> DataFrame:
     """The most often picked products and their mean full picking time."""
-    return activity.product_ranking(activity.in_period(picks(spark, data_dir), start, end), top_n)
+    return activity.product_ranking(activity.in_period(picks(spark, data_dir, mode), start, end, worker, branch), top_n)
 
 
 def pick_scan_product_ranking(
     spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END,
-    top_n: int | None = TOP_PRODUCTS,
+    top_n: int | None = TOP_PRODUCTS, worker: str | None = None, branch: str | None = None,
 ) -> DataFrame:
     """The most often picked products and their mean scan time (scan start to scan end)."""
-    return activity.product_ranking(activity.in_period(picks(spark, data_dir, activity.SCAN), start, end), top_n)
+    return activity.product_ranking(activity.in_period(picks(spark, data_dir, activity.SCAN), start, end, worker, branch), top_n)
 
 
 def _ranking_sql(cte: str, table: str, us: str, key: str, item: str, total: bool = True, items: bool = True) -> str:
@@ -149,14 +172,20 @@ PICK_PRODUCT_RANKING_SQL = (
 # ---------------------------------------------------------------- daily measures
 
 
-def pick_daily_extremes(spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END) -> DataFrame:
+def pick_daily_extremes(
+    spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END,
+    worker: str | None = None, branch: str | None = None, mode: str = activity.FULL,
+) -> DataFrame:
     """Overall and mean daily extremes of full picking time."""
-    return activity.daily_extremes(activity.in_period(picks(spark, data_dir), start, end))
+    return activity.daily_extremes(activity.in_period(picks(spark, data_dir, mode), start, end, worker, branch))
 
 
-def count_daily_extremes(spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END) -> DataFrame:
+def count_daily_extremes(
+    spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END,
+    worker: str | None = None, branch: str | None = None,
+) -> DataFrame:
     """Overall and mean daily extremes of stock-count time."""
-    return activity.daily_extremes(activity.in_period(counts(spark, data_dir), start, end))
+    return activity.daily_extremes(activity.in_period(counts(spark, data_dir), start, end, worker, branch))
 
 
 def _extremes_sql(cte: str, table: str, us: str) -> str:
@@ -172,14 +201,20 @@ PICK_DAILY_EXTREMES_SQL = _extremes_sql(q.PICKS, "picks", "full_us")
 COUNT_DAILY_EXTREMES_SQL = _extremes_sql(q.COUNTS, "counts", "us")
 
 
-def pick_daily_items(spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END) -> DataFrame:
+def pick_daily_items(
+    spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END,
+    worker: str | None = None, branch: str | None = None, mode: str = activity.FULL,
+) -> DataFrame:
     """Distinct products per active day: mean, maximum and the number of active days."""
-    return activity.daily_items(activity.in_period(picks(spark, data_dir), start, end))
+    return activity.daily_items(activity.in_period(picks(spark, data_dir, mode), start, end, worker, branch))
 
 
-def count_daily_items(spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END) -> DataFrame:
+def count_daily_items(
+    spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END,
+    worker: str | None = None, branch: str | None = None,
+) -> DataFrame:
     """Distinct item codes per active day: mean, maximum and the number of active days."""
-    return activity.daily_items(activity.in_period(counts(spark, data_dir), start, end))
+    return activity.daily_items(activity.in_period(counts(spark, data_dir), start, end, worker, branch))
 
 
 def _items_sql(cte: str, table: str, item: str) -> str:
@@ -194,9 +229,12 @@ PICK_DAILY_ITEMS_SQL = _items_sql(q.PICKS, "picks", "product")
 COUNT_DAILY_ITEMS_SQL = _items_sql(q.COUNTS, "counts", "item_code")
 
 
-def pick_daily_volume(spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END) -> DataFrame:
+def pick_daily_volume(
+    spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END,
+    worker: str | None = None, branch: str | None = None, mode: str = activity.FULL,
+) -> DataFrame:
     """Total picks, the busiest day's picks, active days and picks per active day."""
-    return activity.daily_volume(activity.in_period(picks(spark, data_dir), start, end))
+    return activity.daily_volume(activity.in_period(picks(spark, data_dir, mode), start, end, worker, branch))
 
 
 PICK_DAILY_VOLUME_SQL = q.with_ctes(q.PICKS) + """, d AS (
@@ -263,11 +301,11 @@ def count_summary(rows: DataFrame, start, end, previous, by=()) -> DataFrame:
 def picking_report(
     spark: SparkSession, data_dir: str, start: Day = REPORT_START, end: Day = REPORT_END,
     previous: Period | None = None, worker: str | None = None, branch: str | None = None,
+    mode: str = activity.FULL,
 ) -> DataFrame:
     """The picking summary against the equally long previous period, from one pass over the picks."""
     start, end, previous = _period_args(start, end, previous)
-    rows = picks(spark, data_dir)
-    rows = _filtered(rows, worker, branch)
+    rows = _filtered(picks(spark, data_dir, mode), worker, branch)
     return pick_summary(rows, start, end, previous)
 
 
@@ -445,28 +483,37 @@ def _display_ranking(ranking: DataFrame, name: str, total: bool = True, items: b
     return ranking.select(*cols)
 
 
-def pick_worker_ranking_display(spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END) -> DataFrame:
+def pick_worker_ranking_display(
+    spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END,
+    worker: str | None = None, branch: str | None = None, mode: str = activity.FULL,
+) -> DataFrame:
     """The picking worker ranking as display text."""
-    return _display_ranking(pick_worker_ranking(spark, data_dir, start, end), "worker")
+    return _display_ranking(pick_worker_ranking(spark, data_dir, start, end, worker, branch, mode), "worker")
 
 
-def count_worker_ranking_display(spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END) -> DataFrame:
+def count_worker_ranking_display(
+    spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END,
+    worker: str | None = None, branch: str | None = None,
+) -> DataFrame:
     """The stock-count worker ranking as display text."""
-    return _display_ranking(count_worker_ranking(spark, data_dir, start, end), "worker")
+    return _display_ranking(count_worker_ranking(spark, data_dir, start, end, worker, branch), "worker")
 
 
 def pick_product_ranking_display(
     spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END,
-    top_n: int | None = TOP_PRODUCTS,
+    top_n: int | None = TOP_PRODUCTS, worker: str | None = None, branch: str | None = None, mode: str = activity.FULL,
 ) -> DataFrame:
     """The top picked products as display text."""
-    ranked = pick_product_ranking(spark, data_dir, start, end, top_n)
+    ranked = pick_product_ranking(spark, data_dir, start, end, top_n, worker, branch, mode)
     return _display_ranking(ranked, "product", total=False, items=False)
 
 
-def count_group_ranking_display(spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END) -> DataFrame:
+def count_group_ranking_display(
+    spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END,
+    worker: str | None = None, branch: str | None = None,
+) -> DataFrame:
     """The count-session ranking as display text."""
-    return _display_ranking(count_group_ranking(spark, data_dir, start, end), "count_group", total=False)
+    return _display_ranking(count_group_ranking(spark, data_dir, start, end, worker, branch), "count_group", total=False)
 
 
 def _display_sql(ranking_sql: str, name: str, total: bool = True, items: bool = True) -> str:
@@ -487,10 +534,10 @@ COUNT_GROUP_RANKING_DISPLAY_SQL = _display_sql(COUNT_GROUP_RANKING_SQL, "count_g
 
 def pick_report_display(
     spark: SparkSession, data_dir: str, start: Day = REPORT_START, end: Day = REPORT_END,
-    previous: Period | None = None,
+    previous: Period | None = None, worker: str | None = None, branch: str | None = None, mode: str = activity.FULL,
 ) -> DataFrame:
     """The picking summary cards as one row of text."""
-    r = picking_report(spark, data_dir, start, end, previous)
+    r = picking_report(spark, data_dir, start, end, previous, worker, branch, mode)
     return r.select(
         format_duration("mean_minutes").alias("mean_time"),
         format_duration("max_minutes").alias("max_time"),
@@ -508,10 +555,10 @@ def pick_report_display(
 
 def count_report_display(
     spark: SparkSession, data_dir: str, start: Day = REPORT_START, end: Day = REPORT_END,
-    previous: Period | None = None,
+    previous: Period | None = None, worker: str | None = None, branch: str | None = None,
 ) -> DataFrame:
     """The stock-count summary cards as one row of text."""
-    r = counting_report(spark, data_dir, start, end, previous)
+    r = counting_report(spark, data_dir, start, end, previous, worker, branch)
     return r.select(
         format_duration("mean_minutes").alias("mean_time"),
         format_duration("max_minutes").alias("max_time"),
@@ -543,60 +590,130 @@ SELECT {q.hhmmss('mean_minutes')} AS mean_time, {q.hhmmss('max_minutes')} AS max
 FROM ({COUNTING_REPORT_SQL})"""
 
 
-def _written(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+# ---------------------------------------------------------------- the whole report
+
+
+def _rankings(picked: DataFrame, counted: DataFrame, top_n: int | None) -> DataFrame:
+    """The report's four rankings of one period's activity, one row per ranking and position."""
+    parts = [
+        ("pick_workers", "worker", activity.ranking(picked, "worker")),
+        ("pick_products", "product", activity.product_ranking(picked, top_n)),
+        ("count_workers", "worker", activity.ranking(counted, "worker")),
+        ("count_groups", "count_group", activity.ranking(counted, "count_group", with_total=False)),
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [
+        df.withColumnRenamed(name, "name").withColumn("ranking", F.lit(ranking)) for ranking, name, df in parts
+    ]).select("ranking", "position", "name", "processes", "mean_minutes", "total_minutes", "distinct_items")
+
+
+def filtered_report_rankings(
+    spark: SparkSession, data_dir: str, start: Day = REPORT_START, end: Day = REPORT_END,
+    worker: str | None = None, branch: str | None = RANKING_BRANCH, mode: str = activity.SCAN,
+    top_n: int | None = TOP_PRODUCTS,
+) -> DataFrame:
+    """All four rankings after the report's filters: workers, products and sessions of the rows that remain.
+
+    ``top_n`` limits the products only.  Totals are null for products and sessions, distinct items for products.
+    """
+    return _rankings(activity.in_period(picks(spark, data_dir, mode), start, end, worker, branch),
+                     activity.in_period(counts(spark, data_dir), start, end, worker, branch), top_n)
+
+
+def _filtered_rankings_sql() -> str:
+    def part(ranking: str, cte: str, us: str, key: str, item: str | None, total: bool) -> str:
+        return f"""
+SELECT '{ranking}' AS ranking, CAST(row_number() OVER (ORDER BY count({us}) DESC, {key}) AS INTEGER) AS position,
+       {key} AS name, count({us}) AS processes, {q.rint(f'(sum({us}) / count({us})) / 60000000.0', 4)} AS mean_minutes,
+       {q.rint(f'sum({us}) / 60000000.0', 4) if total else 'NULL'} AS total_minutes,
+       {f'count(DISTINCT {item})' if item else 'NULL'} AS distinct_items
+FROM {cte} WHERE day BETWEEN DATE '2025-03-01' AND DATE '2025-03-31' {"AND branch = 'CROSSDOCK 1'" if cte == 'picks' else ''}
+GROUP BY {key} HAVING count({us}) > 0"""
+
+    return q.with_ctes(q.PICKS, q.COUNTS) + " UNION ALL ".join([
+        part("pick_workers", "picks", "scan_us", "worker", "product", True),
+        "SELECT * FROM (" + part("pick_products", "picks", "scan_us", "product", None, False) + ") WHERE position <= 20",
+        part("count_workers", "counts", "us", "worker", "item_code", True),
+        part("count_groups", "counts", "us", "count_group", "item_code", False),
+    ])
+
+
+FILTERED_REPORT_RANKINGS_SQL = _filtered_rankings_sql()
+
+SUMMARY_COLUMNS = [
+    "mean_minutes", "max_minutes", "mean_daily_max_minutes", "total_rows", "completed", "busiest_day_rows",
+    "active_days", "rows_per_active_day", "mean_daily_items", "max_daily_items", "rows_change_pct",
+    "duration_change_pct", "items_change_pct",
+]
+
+
+def report_for_worker_and_branch(
+    spark: SparkSession, data_dir: str, start: Day = REPORT_START, end: Day = REPORT_END,
+    previous: Period | None = None, worker: str | None = CHOSEN_WORKER, branch: str | None = CHOSEN_BRANCH,
+    mode: str = activity.FULL,
+) -> DataFrame:
+    """One summary row each for picks and counts of a chosen worker and branch.
+
+    The branch restricts only a table that has branches, so counts usually stay whole.
+    """
+    start, end, previous = _period_args(start, end, previous)
+
+    def summary(source: str, rows: DataFrame) -> DataFrame:
+        kept = activity.period_summary(_filtered(rows, worker, branch), start, end, previous)
+        return kept.select(F.lit(source).alias("source"), *SUMMARY_COLUMNS)
+
+    return summary("picks", picks(spark, data_dir, mode)).unionByName(summary("counts", counts(spark, data_dir)))
+
+
+def _chosen_report_sql(source: str, cte: str, us: str, item: str, where: str) -> str:
+    cols = ("mean_minutes, max_minutes, mean_daily_max_minutes, total_picks AS total_rows, completed, "
+            "busiest_day_picks AS busiest_day_rows, active_days, picks_per_active_day AS rows_per_active_day, "
+            "mean_daily_items, max_daily_items")
+    kept = f"kept AS (SELECT * FROM {source} WHERE {where})"
+    return _report_ctes(f"{cte}, {kept}", "kept", us, item) + (
+        f"SELECT '{source}' AS source, {cols}, {_change('total_picks', 'p_rows')} AS rows_change_pct, "
+        f"{_change('mean_minutes', 'p_mean')} AS duration_change_pct, "
+        f"{_change('mean_daily_items', 'p_items')} AS items_change_pct FROM a")
+
+
+REPORT_FOR_WORKER_AND_BRANCH_SQL = (
+    "SELECT * FROM (" + _chosen_report_sql("picks", q.PICKS, "full_us", "product",
+                                           "worker = 'Misleno Bettoni' AND branch = 'CD LESTE'")
+    + ") UNION ALL SELECT * FROM ("
+    + _chosen_report_sql("counts", q.COUNTS, "us", "item_code", "worker = 'Misleno Bettoni'") + ")"
+)
 
 
 def operations_report(
     spark: SparkSession, data_dir: str, start: Day = REPORT_START, end: Day = REPORT_END,
-    previous: Period | None = None, top_n: int | None = TOP_PRODUCTS, work_dir: str | None = None,
+    previous: Period | None = None, top_n: int | None = TOP_PRODUCTS,
+    worker: str | None = None, branch: str | None = None, mode: str = activity.FULL,
 ) -> DataFrame:
     """The whole operations report in long form: one row per (section, position, subject, measure).
 
     Sections: 'picking' and 'counting' summaries (position 0, no subject), and
     the 'pick_workers', 'pick_products', 'count_workers' and 'count_groups'
-    rankings over the current period.  Each table is scanned once: its rows
-    of both periods are pre-aggregated to (period, day, worker[, session],
-    item), written under ``work_dir`` (a new folder in the shared folder by
-    default), and every section is an aggregate of that one table.
+    rankings over the current period.  Worker, branch and duration mode apply
+    to every section.
     """
     start, end, previous = _period_args(start, end, previous)
 
-    def long_form(df: DataFrame, section: str, subject: str | None, measures: list[str]) -> DataFrame:
-        pos = F.col("position") if "position" in df.columns else F.lit(0)
-        subj = F.col(subject) if subject else F.lit(None).cast("string")
-        pairs = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
-        return df.select(
-            F.lit(section).alias("section"), pos.cast("int").alias("position"), subj.alias("subject"),
-            F.explode(pairs).alias("mv"),
-        ).select("section", "position", "subject", "mv.measure", "mv.value")
-
-    # Each section needs different cube columns, so Catalyst would prune each
-    # branch's copy differently and rescan; the cubes are written once instead.
-    folder = work_dir or fresh_dir(spark, "operations-report")
-    p = _written(activity.activity_cube(activity.tag_periods(picks(spark, data_dir), start, end, previous),
-                                        ["worker"]), os.path.join(folder, "pick_cube"))
-    c = _written(activity.activity_cube(activity.tag_periods(counts(spark, data_dir), start, end, previous),
-                                        ["worker", "count_group"]), os.path.join(folder, "count_cube"))
-    products = activity.ranking_from_cube(p.withColumnRenamed("item", "product"), "product", with_total=False,
-                                          with_items=False, top_n=top_n, distributed=True)
-    parts = [
-        long_form(_pick_columns(activity.summary_from_daily(activity.daily_from_cube(p))), "picking", None,
-                  PICK_REPORT_COLUMNS),
-        long_form(activity.summary_from_daily(activity.daily_from_cube(c)), "counting", None, COUNT_REPORT_COLUMNS),
-        long_form(activity.ranking_from_cube(p, "worker"), "pick_workers", "worker",
-                  ["processes", "mean_minutes", "total_minutes", "distinct_items"]),
-        long_form(products, "pick_products", "product", ["processes", "mean_minutes"]),
-        long_form(activity.ranking_from_cube(c, "worker"), "count_workers", "worker",
-                  ["processes", "mean_minutes", "total_minutes", "distinct_items"]),
-        long_form(activity.ranking_from_cube(c, "count_group", with_total=False), "count_groups", "count_group",
-                  ["processes", "mean_minutes", "distinct_items"]),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    def measures(names: list[str]) -> F.Column:
+        return F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in names])
+
+    def summary(section: str, df: DataFrame, names: list[str]) -> DataFrame:
+        return df.select(F.lit(section).alias("section"), F.lit(0).alias("position"),
+                         F.lit(None).cast("string").alias("subject"), F.inline(measures(names)))
+
+    ranked = filtered_report_rankings(spark, data_dir, start, end, worker, branch, mode, top_n)
+    given = F.filter(measures(["processes", "mean_minutes", "total_minutes", "distinct_items"]),
+                     lambda m: m["value"].isNotNull())
+    return (
+        summary("picking", picking_report(spark, data_dir, start, end, previous, worker, branch, mode), PICK_REPORT_COLUMNS)
+        .unionByName(summary("counting", counting_report(spark, data_dir, start, end, previous, worker, branch),
+                             COUNT_REPORT_COLUMNS))
+        .unionByName(ranked.select(F.col("ranking").alias("section"), "position", F.col("name").alias("subject"),
+                                   F.inline(given)))
+    )
 
 
 # ---------------------------------------------------------------- filter choices and bounds

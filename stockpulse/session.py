@@ -41,16 +41,15 @@ def build_session(app_name: str = "stockpulse", master: str | None = None, shuff
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs (``spark.checkpoint.dir``).
 
-    In local mode, when the setting is absent, a private folder is created and
-    registered; on a cluster the setting is required, because a machine-local
-    folder would not be visible to the other executors.
+    When the setting is absent, a cluster uses a folder in its warehouse, which
+    all executors share, and local mode a private temporary folder.
     """
     root = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder shared by all executors")
+        return os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_stockpulse_work")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stockpulse-"))
     return spark.sparkContext.getCheckpointDir()
 

@@ -6,13 +6,17 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 # CSV settings for an exact round trip: '' and null stay apart, edge spaces
-# are kept and quoted values may span lines.
+# are kept, quotes are doubled and quoted values may span lines.
 CSV_OPTIONS = {"header": "true", "nullValue": "\\N", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
                "encoding": "UTF-8", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-               "multiLine": "true"}
+               "multiLine": "true", "escape": '"'}
+
+# Null is written as \N, so text that starts with a backslash gets a second one.
+BACKSLASH = "\\"
 
 
 def export_name(prefix: str, start: dt.date, end: dt.date) -> str:
@@ -27,12 +31,17 @@ def write_headed_csv(df: DataFrame, folder: str, name: str, order: list[str]) ->
     order and can be concatenated for a single download.
     """
     path = os.path.join(folder, name)
-    df.orderBy(*order).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    marked = {f.name: F.when(F.col(f.name).startswith(BACKSLASH), F.concat(F.lit(BACKSLASH), f.name))
+              .otherwise(F.col(f.name)) for f in df.schema.fields if isinstance(f.dataType, StringType)}
+    df.orderBy(*order).withColumns(marked).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
     return path
 
 
 def read_headed_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    """Read an export back exactly as it was before ``write_headed_csv``."""
+    df = spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return df.withColumns({f.name: F.when(F.col(f.name).startswith(BACKSLASH), F.expr(f"substring(`{f.name}`, 2)"))
+                          .otherwise(F.col(f.name)) for f in schema.fields if isinstance(f.dataType, StringType)})
 
 
 def write_by_day(df: DataFrame, path: str, day: str = "day") -> str:

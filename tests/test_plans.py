@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from stockpulse.operators.leaderboard import worker_totals
 from stockpulse.plans import history, reports, scoring
 
 
@@ -19,13 +20,13 @@ def small(data_root):
 
 
 def test_period_filter_is_pushed_into_the_movement_scan(spark, small):
-    plan = plan_of(scoring.period_leaderboard(spark, small, "2025-03-01", "2025-03-31"))
+    plan = plan_of(worker_totals(scoring.scored(spark, small, "2025-03-01", "2025-03-31")))
     assert "PushedFilters: [IsNotNull(DtNow), GreaterThanOrEqual(DtNow,2025-03-01T00:00)" in plan
     assert "LessThan(DtNow,2025-04-01T00:00)" in plan
 
 
 def test_only_needed_columns_are_read(spark, small):
-    plan = plan_of(scoring.period_leaderboard(spark, small))
+    plan = plan_of(worker_totals(scoring.scored(spark, small, scoring.YEAR_START, scoring.YEAR_END)))
     assert "ReadSchema: struct<Grupo:string,DtNow:timestamp_ntz,Qtd:string,Empresa:string,Nome:string," in plan
     assert "Produto" not in plan and "Marca" not in plan
 
@@ -44,7 +45,7 @@ def test_report_reads_both_periods_in_one_scan(spark, small):
 
 @pytest.mark.parametrize(
     "job",
-    [scoring.period_leaderboard, scoring.daily_leaderboards, history.score_history, reports.picking_report,
+    [scoring.scored_movements, scoring.daily_leaderboards, history.daily_scores, reports.picking_report,
      reports.pick_worker_ranking_display, reports.count_report_display, scoring.leaderboard_labels],
 )
 def test_no_python_evaluation(spark, small, job):
@@ -73,7 +74,7 @@ def test_jobs_over_an_ingested_table_prune_days_and_agree(spark, small, tmp_path
     raw_board = sorted(map(tuple, scoring.period_leaderboard(spark, small, "2025-03-01", "2025-03-31").collect()))
     board = scoring.period_leaderboard(spark, small, "2025-03-01", "2025-03-31", prepared_dir=prepared)
     assert sorted(map(tuple, board.collect())) == raw_board
-    plan = plan_of(board)
+    plan = plan_of(worker_totals(scoring.scored(spark, small, "2025-03-01", "2025-03-31", prepared_dir=prepared)))
     assert "PartitionFilters: [isnotnull(data" in plan and "<= 2025-03-31)]" in plan
     live = scoring.live_leaderboard(spark, small, prepared_dir=prepared)
     assert sorted(map(tuple, live.collect())) == sorted(map(tuple, scoring.live_leaderboard(spark, small).collect()))

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from stockpulse.plans import history, ingest, reports, scoring, snapshots, streams
+from stockpulse.plans import audits, history, ingest, reports, scoring, snapshots, streams
 from tests.helpers import assert_matches_sql, duck, rows_of
 
 PAIRS = [
@@ -68,6 +68,17 @@ PAIRS = [
     (ingest.ingest_picks, ingest.INGEST_PICKS_SQL),
     (snapshots.read_saved_snapshot, snapshots.READ_SNAPSHOT_SQL),
     (streams.stream_leaderboard, scoring.DAILY_LEADERBOARDS_SQL),
+    (snapshots.snapshot_refresh, snapshots.MERGED_SNAPSHOT_SQL),
+    (snapshots.stream_snapshot, snapshots.MERGED_SNAPSHOT_SQL),
+    (snapshots.daily_snapshot_job, snapshots.DAILY_SNAPSHOT_JOB_SQL),
+    (snapshots.snapshot_audit, snapshots.SNAPSHOT_AUDIT_SQL),
+    (history.points_matrix, history.POINTS_MATRIX_SQL),
+    (history.filtered_points_matrix, history.FILTERED_POINTS_MATRIX_SQL),
+    (reports.filtered_report_rankings, reports.FILTERED_REPORT_RANKINGS_SQL),
+    (reports.report_for_worker_and_branch, reports.REPORT_FOR_WORKER_AND_BRANCH_SQL),
+    (audits.ranking_name_conflicts, audits.RANKING_NAME_CONFLICTS_SQL),
+    (audits.unreadable_values, audits.UNREADABLE_VALUES_SQL),
+    (audits.worker_busy_time, audits.WORKER_BUSY_TIME_SQL),
 ]
 
 
@@ -83,10 +94,11 @@ def test_reversed_period_is_an_error(spark, data_dir):
 
 def test_matrix_totals_equal_history_totals(spark, data_dir):
     matrix = history.points_matrix(spark, data_dir).collect()
-    total = [r for r in matrix if r["day"] == "TOTAL"][0].asDict()
+    total = {r.worker: r.points for r in matrix if r.day == "TOTAL"}
     totals = {r.worker: r.total for r in history.matrix_totals(spark, data_dir).collect()}
-    assert {k: v for k, v in total.items() if k != "day"} == pytest.approx(totals)
-    assert len(matrix) - 1 == history.score_history(spark, data_dir).select("day").distinct().count()
+    assert total == pytest.approx(totals)
+    days = history.score_history(spark, data_dir).select("day").distinct().count()
+    assert len({r.day for r in matrix}) - 1 == days and len(matrix) == (days + 1) * len(totals)
 
 
 def test_approximate_distinct_counts_are_within_five_percent(spark, data_dir):
@@ -140,8 +152,6 @@ def test_operations_report_agrees_with_its_parts(spark, data_dir):
             assert got[section][k] == pytest.approx(v, rel=1e-12, nan_ok=True) or (v is None and got[section][k] is None)
 
 
-def test_operations_report_scans_each_table_once(spark, data_dir, tmp_path):
-    report = reports.operations_report(spark, data_dir, work_dir=str(tmp_path))
-    assert sorted(os.listdir(tmp_path)) == ["count_cube", "pick_cube"]
-    plan = report._jdf.queryExecution().executedPlan().toString()
-    assert "pick_tasks" not in plan and "count_tasks" not in plan
+def test_operations_report_writes_no_facts(spark, data_dir):
+    plan = reports.operations_report(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "_cur" in plan and "cube" not in plan

@@ -91,24 +91,24 @@ def test_daily_history(scored):
 
 def test_matrix_with_total(scored):
     history = hist.daily_history(scored)
-    matrix = hist.matrix_with_total(hist.points_matrix(history))
-    assert matrix.columns == ["day", "ANA", "J. SILVA", "NONE"]
-    assert [tuple(r) for r in matrix.collect()] == [
-        ("10/01/2024", 3.5, 0.0, 0.0), ("11/01/2024", 0.0, 4.5, 0.7), ("TOTAL", 3.5, 4.5, 0.7)]
+    assert sorted(tuple(r) for r in hist.points_matrix(history).collect()) == [
+        ("10/01/2024", "ANA", 3.5), ("10/01/2024", "J. SILVA", 0.0), ("10/01/2024", "NONE", 0.0),
+        ("11/01/2024", "ANA", 0.0), ("11/01/2024", "J. SILVA", 4.5), ("11/01/2024", "NONE", 0.7),
+        ("TOTAL", "ANA", 3.5), ("TOTAL", "J. SILVA", 4.5), ("TOTAL", "NONE", 0.7)]
     totals = {r.worker: (r.total, r.active_days) for r in hist.matrix_totals(history).collect()}
     assert totals == {"ANA": (3.5, 2), "J. SILVA": (4.5, 1), "NONE": (0.7, 1)}
 
 
 def test_empty_matrix_stays_empty(scored):
     history = hist.daily_history(scored.where(F.lit(False)))
-    assert hist.matrix_with_total(hist.points_matrix(history, [])).count() == 0
+    assert hist.points_matrix(history).count() == 0
 
 
 def test_worker_named_like_the_day_column(spark):
     history = spark.createDataFrame(
         [(dt.date(2024, 1, 1), "DAY", 1.0), (dt.date(2024, 1, 1), "J. SILVA", 2.0)], "day date, worker string, points double")
-    matrix = hist.matrix_with_total(hist.points_matrix(history, ["DAY", "J. SILVA"]))
-    assert [tuple(r) for r in matrix.collect()][-1] == ("TOTAL", 1.0, 2.0)
+    got = {(r.day, r.worker): r.points for r in hist.points_matrix(history).collect()}
+    assert got[("TOTAL", "DAY")] == 1.0 and got[("TOTAL", "J. SILVA")] == 2.0
 
 
 @pytest.mark.parametrize("scale,expected", [(0, 0.0), (1, 30.0), (-10, -3.0)])
@@ -134,8 +134,8 @@ def test_operation_column_present_but_null_is_none(spark):
 def test_export_round_trip_keeps_text_exactly(spark, tmp_path):
     from stockpulse.sources.exports import read_headed_csv, write_headed_csv
 
-    # Made-up labels with edge spaces, an empty string, a null, a comma, a quote and a line break.
-    rows = [(1, " a "), (2, ""), (3, None), (4, 'x, "y"'), (5, "two\nlines")]
+    # Made-up labels with edge spaces, an empty string, nulls, a comma, quotes, a line break and backslashes.
+    rows = [(1, " a "), (2, ""), (3, None), (4, 'x, "y"'), (5, "two\nlines"), (6, "\\N"), (7, "\\\\N"), (8, 'a\\"b, c\\')]
     df = spark.createDataFrame(rows, "n int, s string")
     path = write_headed_csv(df, str(tmp_path), "export_2024-01-01_2024-01-31", ["n"])
     assert path.endswith("export_2024-01-01_2024-01-31")
