@@ -89,9 +89,9 @@ def prepare_movements(df: DataFrame, absent: str = "default", keep_nulls: bool =
     as the prepared form of a null (text 'NONE', quantities 0, multiplier 1)
     except the operation, which defaults to 'PADRAO', so preparing twice
     changes nothing; ``"null"`` leaves every missing column null.
-    ``keep_nulls`` leaves null values null instead of 'NONE', 0 or 1 (used when
+    ``keep_nulls`` leaves null values null instead of 'NONE' or 0 (used when
     re-reading stored prepared rows, whose nulls can only come from a column
-    that an older file did not have).
+    that an older file did not have); a null multiplier still reads 1.
     """
     df = rename_known(df, MOVE_RENAMES)
     types = _types(df)
@@ -123,7 +123,7 @@ def prepare_movements(df: DataFrame, absent: str = "default", keep_nulls: bool =
             out[name] = cleaned.alias(name)
         elif name in ("qtd", "movimentacoes", "fator_multiplicador"):
             number = lenient_number(name, 1.0 if name == "fator_multiplicador" else 0.0, types[name])
-            if keep_nulls:
+            if keep_nulls and name != "fator_multiplicador":
                 number = F.when(F.col(name).isNotNull(), number)
             out[name] = number.alias(name)
         else:

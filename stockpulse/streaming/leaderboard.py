@@ -84,14 +84,26 @@ def _read_partitioned(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def _overwrite_days(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+def _overwrite(df: DataFrame, path: str, *parts: str) -> None:
+    """Replace the partitions that ``df`` has rows for, with few files in each."""
+    (df.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts).parquet(path))
+
+
+def _latest(state: DataFrame) -> DataFrame:
+    """Each day's sums as its latest batch wrote them."""
+    return state.join(state.groupBy("day").agg(F.max("batch").alias("batch")), ["day", "batch"])
 
 
 def publisher(
     out_dir: str, load_weights: Callable[[SparkSession], DataFrame], scale: float = DEFAULT_SCALE
 ) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function that merges state updates and republishes touched days."""
+    """The ``foreachBatch`` function that merges state updates and republishes touched days.
+
+    A day's sums alternate between two slots: a batch writes the day's new
+    sums over the older slot and leaves the one it read from, so a run that
+    dies while writing loses nothing, and its batch can be replayed.
+    """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -104,13 +116,15 @@ def publisher(
         state_path = os.path.join(out_dir, STATE_DIR)
         old = _read_partitioned(spark, state_path)
         if old is not None:
-            old = old.where(F.col("day").isin(*days)).select(*updates.columns)
-            merged = old.join(updates.select(*KEYS), KEYS, "left_anti").unionByName(updates)
+            old = _latest(old.where(F.col("day").isin(*days) & (F.col("batch") < batch_id)))
+            free = old.groupBy("day").agg((1 - F.max("slot")).alias("slot"))
+            kept = old.select(*updates.columns).join(updates.select(*KEYS), KEYS, "left_anti")
+            merged = kept.unionByName(updates).join(free, "day", "left").fillna(0, ["slot"])
         else:
-            merged = updates
-        _overwrite_days(merged, state_path)
-        state = spark.read.parquet(state_path).where(F.col("day").isin(*days))
-        _overwrite_days(boards_from_sums(state, load_weights(spark), scale), os.path.join(out_dir, BOARDS_DIR))
+            merged = updates.withColumn("slot", F.lit(0))
+        _overwrite(merged.withColumn("batch", F.lit(batch_id).cast("long")), state_path, "day", "slot")
+        state = spark.read.parquet(state_path).where(F.col("day").isin(*days) & (F.col("batch") == batch_id))
+        _overwrite(boards_from_sums(state, load_weights(spark), scale), os.path.join(out_dir, BOARDS_DIR), "day")
 
     return publish
 
@@ -150,4 +164,5 @@ def republish(spark: SparkSession, out_dir: str, load_weights: Callable[[SparkSe
     """Rescore every published day with the current weights (after a weight edit)."""
     state = _read_partitioned(spark, os.path.join(out_dir, STATE_DIR))
     if state is not None:
-        _overwrite_days(boards_from_sums(state, load_weights(spark), scale), os.path.join(out_dir, BOARDS_DIR))
+        boards = boards_from_sums(_latest(state), load_weights(spark), scale)
+        _overwrite(boards, os.path.join(out_dir, BOARDS_DIR), "day")
