@@ -95,15 +95,34 @@ def near_links(nodes: DataFrame, most: int) -> DataFrame:
         trees.append(F.struct(F.lit(tree).alias("tree"), value.alias("range"), F.concat_ws(
             ",", *(F.bit_count(value.bitwiseXOR(F.lit(v & mask))) for v in VANTAGE)).alias("shard")))
 
-    def searched(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("range")
-        pairs = linked(group["range"].to_numpy(), group["fingerprint"].to_numpy().view(np.uint64), most)
-        ids = group["node"].to_numpy()
+    def links(parts: list[pd.DataFrame]) -> pd.DataFrame:
+        rows = pd.concat(parts)
+        pairs = linked(rows["range"].to_numpy(), rows["fingerprint"].to_numpy().view(np.uint64), most)
+        ids = rows["node"].to_numpy()
         return pd.DataFrame({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
 
+    def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, current = [], None  # rows of the range that the next batch may continue
+        for batch in batches:
+            ranges = batch["range"].to_numpy()
+            if not len(ranges):
+                continue
+            if held and ranges[0] != current:
+                yield links(held)
+                held = []
+            current = ranges[-1]
+            ends = np.flatnonzero(ranges[1:] != ranges[:-1]) + 1
+            if len(ends):
+                yield links([*held, batch.iloc[:ends[-1]]])
+                held, batch = [], batch.iloc[ends[-1]:]
+            held.append(batch)
+        if held:
+            yield links(held)
+
     dealt = nodes.select("node", "fingerprint", F.explode(F.array(*trees)).alias("at")).select(
         "node", "fingerprint", "at.*")
-    return dealt.groupBy("tree", "shard").applyInPandas(searched, "a long, b long")
+    return (dealt.repartition("tree", "shard").sortWithinPartitions("tree", "range")
+            .select("node", "fingerprint", "range").mapInPandas(searched, "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, most: int = 3, id_col: str = "doc_id",
