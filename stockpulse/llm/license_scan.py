@@ -1,10 +1,12 @@
 """Licence notices in documents: exact phrases, and an exact set-similarity join against notice templates.
 
-A template matches a block of text (a line) if the block has at least ``threshold`` of the template's different
-words. All words are ordered by their frequency in the corpus, rarest first. A matching block must then share one
-of the first few words of the template, its prefix. Lengths and the places of the shared word in both orders rule
-out most of what is left before overlaps are counted. Everything is DataFrame expressions; the templates are a
-fixed list, so no table is shuffled but the word counts.
+A template matches a text if some run of words in it, twice as long as the longest template, has at least
+``threshold`` of the template's different words. Line breaks don't count, as notices are often wrapped. Texts are
+cut into blocks that overlap, so that each run lies whole in one. All words are ordered by their frequency in the
+corpus, rarest first. A matching block must then share one of the first few words of the template, its prefix.
+Lengths and the places of the shared word in both orders rule out most of what is left before overlaps are counted,
+first for the block and then for its runs. Everything is DataFrame expressions; the templates are a fixed list, so
+no table is shuffled but the word counts.
 """
 
 from __future__ import annotations
@@ -53,12 +55,13 @@ def phrase_places(line: Column, phrase: str) -> Column:
 
 
 def template_matches(docs: DataFrame, templates: Mapping[str, str], threshold: float) -> DataFrame:
-    """doc_id, label and containment of every template that a line of a document (doc_id, text) holds."""
-    sets = {label: sorted(set(re.sub(SEPARATORS, " ", text.lower()).split())) for label, text in templates.items()}
+    """doc_id, label and containment of every template that a document (doc_id, text) holds."""
+    split = {label: re.sub(SEPARATORS, " ", text.lower()).split() for label, text in templates.items()}
+    run = 2 * max(map(len, split.values()))
+    sets = {label: sorted(set(words)) for label, words in split.items()}
     vocabulary = sorted(set().union(*sets.values()))
-    blocks = docs.select("doc_id", F.explode(F.split(lowered(F.col("text")), "\n")).alias("line")).select(
-        "doc_id", F.split(spaced(F.col("line")), " ").alias("words"))
-    counted = blocks.select(F.explode("words").alias("word")).where(F.col("word").isin(vocabulary)).groupBy("word").count()
+    texts = docs.select("doc_id", F.split(spaced(lowered(F.col("text"))), " ").alias("words"))
+    counted = texts.select(F.explode("words").alias("word")).where(F.col("word").isin(vocabulary)).groupBy("word").count()
     often = {row["word"]: row["count"] for row in counted.collect()}  # at most one row per word of the templates
     order = sorted(vocabulary, key=lambda w: (often.get(w, 0), w))
     prefixes = []
@@ -69,14 +72,20 @@ def template_matches(docs: DataFrame, templates: Mapping[str, str], threshold: f
     wanted = docs.sparkSession.createDataFrame(
         prefixes, "word string, label string, template array<string>, place int, least int")
     heads = sorted({p[0] for p in prefixes})
-    near = blocks.where(F.arrays_overlap("words", F.array(*map(F.lit, heads)))).select(
-        "doc_id", F.size(F.array_distinct("words")).alias("size"),
+    has_head = F.arrays_overlap("words", F.array(*map(F.lit, heads)))
+    blocks = texts.where(has_head).select("doc_id", F.explode(F.transform(
+        F.sequence(F.lit(1), F.size("words"), F.lit(run)), lambda at: F.slice("words", at, 2 * run - 1))).alias("words"))
+    near = blocks.where(has_head).select(
+        "doc_id", "words", F.size(F.array_distinct("words")).alias("size"),
         F.array_intersect(F.array(*map(F.lit, order)), "words").alias("known"))
-    pairs = near.select("doc_id", "size", "known", F.posexplode("known").alias("at", "word")).join(F.broadcast(wanted), "word")
+    pairs = near.select("doc_id", "words", "size", "known", F.posexplode("known").alias("at", "word")).join(F.broadcast(wanted), "word")
     possible = pairs.where((F.col("size") >= F.col("least")) & (
         1 + F.least(F.size("template") - F.col("place"), F.size("known") - F.col("at")) - 1 >= F.col("least") - F.col("place")))
-    shared = F.size(F.array_intersect("template", "known"))
-    return possible.where(shared >= F.col("least")).select("doc_id", "label", (shared / F.size("template")).alias("containment"))
+    likely = possible.where(F.size(F.array_intersect("template", "known")) >= F.col("least"))
+    shared = F.array_max(F.transform(F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - run + 1)), lambda at: F.size(
+        F.array_intersect("template", F.slice("words", at, run)))))
+    return likely.select("doc_id", "label", "least", "template", shared.alias("shared")).where("shared >= least").select(
+        "doc_id", "label", (F.col("shared") / F.size("template")).alias("containment"))
 
 
 def licences(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templates: Mapping[str, str] = TEMPLATES,

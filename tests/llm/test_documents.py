@@ -149,6 +149,18 @@ def test_licence_phrases_and_templates(spark):
     assert found[3]["n_words"] == 0 and found[3]["first_word"] is None
 
 
+def test_wrapped_licence_notices(spark):
+    notices = {
+        "bsd": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted",
+        "mpl": " * This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0.",
+        "mit": "Released\r\nunder\r\nthe\r\nMIT\r\nLicense"}
+    cases = [(label, "some " * lead + notice + "\nmore" * 50) for lead in range(0, 80, 3) for label, notice in notices.items()]
+    cases += [("", "Released under the MIT" + " word" * gap + " License") for gap in (30, 60, 90)]
+    cases += [("mit", "some " * lead + "Released under the MIT" + " word" * 29 + " License") for lead in range(70)]
+    found = {r["doc_id"]: r["labels"] for r in licences(frame(spark, [text for _, text in cases])).collect()}
+    assert [found[i] for i in range(len(cases))] == [label for label, _ in cases]
+
+
 def test_quality_of_held_out_texts(spark):
     good = sentences(6, 200)
     bad = [" ".join(w.upper() + "!!" for w in t.split()) for t in sentences(7, 200)]
