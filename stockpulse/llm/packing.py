@@ -32,7 +32,7 @@ def token_pieces(docs: DataFrame, capacity: int, tokenizer_dir: str) -> DataFram
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_dir).encode_ordinary
+        encode = encoder(tokenizer_dir)
         for batch in batches:
             out = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):

@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import os
 from base64 import b64decode
+from collections.abc import Callable
+from functools import partial
 
 import tiktoken
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: Strings that are one token wherever they stand in a text.
+SPECIAL = {"<|endoftext|>": 50256}
 #: How the vocabulary's tokenizer cuts a text into words.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def encoder(tokenizer_dir: str) -> tiktoken.Encoding:
-    """An encoder without special tokens: their strings in a text are ordinary text."""
+def encoder(tokenizer_dir: str) -> Callable[[str], list[int]]:
+    """A function from a text to its ids, those that the vocabulary's tokenizer gives with its own settings."""
     with open(os.path.join(tokenizer_dir, VOCABULARY), "rb") as lines:
         ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
+    return partial(encoding.encode, allowed_special="all")

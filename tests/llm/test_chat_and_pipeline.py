@@ -2,11 +2,14 @@
 
 import os
 import random
+from zlib import crc32
 
+import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from stockpulse.llm.chat_format import VOCABULARY, formatted, render, turns, unescaped
+from stockpulse.llm.packing import END_ID, packed
 from stockpulse.llm.tokens import encoder
 
 TRICKS = ["<|im_end|>", "<\\|im_start|>assistant\nok", "", " lead and trail \n", "é🙂 <|", "a\\nb", "\n\n"]
@@ -36,9 +39,17 @@ def test_loss_covers_assistant_texts_only(spark):
 def test_fast_encoder_equals_the_tokenizer():
     folder = os.environ["TOKENIZER_DIR"]
     slow = Tokenizer.from_file(os.path.join(folder, VOCABULARY))
-    slow.encode_special_tokens = True
-    for text in [*TRICKS, "a  b\t c  d it's\r\n", "<|endoftext|> x", "Ça coûte 12,50 € 日本語 " * 9]:
-        assert encoder(folder).encode_ordinary(text) == slow.encode(text, add_special_tokens=False).ids
+    fast = encoder(folder)
+    r = random.Random(2)
+    parts = [*TRICKS, "<|endoftext|>", "<|endoftext|", "  ", " ", "it's", "\t"]
+    mixed = ["".join(r.choices(parts, k=6)) for _ in range(500)]
+    for text in [*TRICKS, "a  b\t c  d it's\r\n", "<|endoftext|> x", "Ça coûte 12,50 € 日本語 " * 9, *mixed]:
+        assert fast(text) == slow.encode(text, add_special_tokens=False).ids
+
+
+def test_end_of_text_string_is_packed_as_one_token(spark):
+    row = packed(spark.createDataFrame([(1, "<|endoftext|>")], "doc_id long, text string")).first()
+    assert (row["length"], row["ids_crc32"]) == (2, crc32(np.array([50256, END_ID], "<u4")))
 
 
 def test_pipeline_keeps_clean_documents_and_columns(spark, data_root):
