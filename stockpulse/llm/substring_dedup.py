@@ -1,10 +1,9 @@
-"""Removal of passages that an earlier text already has, by relative Lempel-Ziv parsing.
+"""Removal of passages that an earlier text already has, by hashes of blocks and of word windows.
 
 The texts themselves are the reference. It is indexed by blocks: runs of word windows with one
-content-defined anchor, each with its earliest place. A text is factored greedily against this index:
-neighbouring blocks that occur earlier join into one long factor. Where a factor ends, the next block
-differs from every indexed one although its anchor is known. There each window is looked up by itself, so
-a repeat is found to the word, whatever blocks it begins and ends in.
+content-defined anchor, each with its earliest place. A block that occurs earlier is repeated as a whole.
+Where a block differs from every earlier one although its anchor is known, each window is looked up by
+itself, so a repeat is found to the word, whatever blocks it begins and ends in.
 """
 
 from __future__ import annotations
