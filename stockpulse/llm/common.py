@@ -65,3 +65,23 @@ def numbered(df: DataFrame, keys: list[str], order: list[str], name: str, spread
     return (dealt.withColumn("_row", F.row_number().over(within))
             .join(sizes, [*keys, "_part"])
             .withColumn(name, F.col("_before") + F.col("_row") - 1).drop("_part", "_row", "_before"))
+
+
+def ranked(df: DataFrame, by: list[str], order: list[str], name: str) -> DataFrame:
+    """Add ``rank``, the row's place from 0 in ``order`` within its ``by`` group, and ``size``, the group's rows.
+
+    Rows are range-partitioned and sorted once, then moved by the group's rows in earlier partitions, so a hot group
+    spreads over many tasks. The ``by`` columns hold no nulls. The result is stored under ``name``.
+    """
+    keys = [F.col(c) for c in (*by, *order)]
+    # Range bounds are sampled anew in each run of a plan, so rows and counts must come from one run.
+    placed = stored(df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+                    .withColumn("_id", F.monotonically_increasing_id())
+                    .withColumn("_part", F.shiftright("_id", 33)), f"{name}-sorted")
+    whole = Window.partitionBy(*by)
+    before = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = placed.groupBy(*by, "_part").agg(F.count("*").alias("_n"), F.min("_id").alias("_first")).select(
+        *by, "_part", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"),
+        F.sum("_n").over(whole).alias("size"))
+    return stored(placed.join(parts, [*by, "_part"]).select(
+        *df.columns, (F.col("_id") + F.col("_shift")).alias("rank"), "size"), name)
