@@ -87,7 +87,7 @@ def with_paths(tree: list[DataFrame], above: DataFrame, fanout: int) -> DataFram
 def manifest(leaves: DataFrame, group_col: str, order_col: str, fanout: int = FANOUT) -> DataFrame:
     """Every leaf with its proof: the given columns, ``path`` and ``roots``.
 
-    ``leaves`` has a text column ``digest`` and any others. Leaves of a group go by ``order_col`` (nulls first), then by
+    ``leaves`` has a text column ``digest`` and any others; it is read twice, so pass a stored table. Leaves of a group go by ``order_col`` (nulls first), then by
     digest, so equal rows get equal proofs; groups go by name, null first. On each level every ``fanout`` consecutive
     nodes become one, the last run may be shorter, until one is left. ``path`` lists for each level the digests
     before and after the node within its run; ``roots`` holds the group's root and the root of all groups. An empty
@@ -123,8 +123,8 @@ def merkle_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     others = [F.col(c) for c in COLUMNS[:-1]]
     changed = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    leaves = docs.select("doc_id", "source", row_digest(*others, F.col("text")).alias("digest"), F.when(
-        changed, row_digest(*others, F.translate("text", UPPER, LOWER))).alias("changed"))
+    leaves = stored(docs.select("doc_id", "source", row_digest(*others, F.col("text")).alias("digest"), F.when(
+        changed, row_digest(*others, F.translate("text", UPPER, LOWER))).alias("changed")), "digests")
     proof = F.sha2(F.array_join(F.transform("path", lambda s: F.concat(s["before"], s["after"])), ""), 256)
     found = manifest(leaves, "source", "doc_id").select(
         "doc_id", F.col("digest").alias("leaf"), F.col("roots")[0].alias("subroot"), F.col("roots")[1].alias("root"),

@@ -138,8 +138,8 @@ def top_products(vectors: DataFrame, asks: Column, k: int = 20, scale: float = 1
     most = given.agg(F.count("*"), F.max(F.size("vector")), F.max(F.array_max(F.transform("vector", F.abs)))).first()
     rows, width, kind = most[0], max(most[1] or 0, 1), "<i2" if (most[2] or 0) * scale < 32_000 else "<f8"
     sample = given.orderBy(F.xxhash64("id", "vector")).limit(SAMPLE).select("vector").toArrow()
-    pivots = centres(components(sample["vector"].combine_chunks(), scale, width)[1])
-    pivots = pivots if len(pivots) else np.zeros((1, width))
+    points = components(sample["vector"].combine_chunks(), scale, width)[1]
+    pivots = centres(points) if len(points) else np.zeros((1, width))
     some = max(min(int(SPREAD * math.sqrt(rows)), MOST), 1)
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
