@@ -21,7 +21,7 @@ from stockpulse.llm.common import stored, text_rows
 from stockpulse.llm.perfect_hash import build, slots
 
 BUCKET_ROWS = 50_000
-ENTRIES = "bucket int, part int, winners binary, sizes binary, digests binary, levels array<binary>"
+ENTRIES = "bucket int, parts int, winners binary, sizes binary, digests binary, levels array<binary>"
 
 
 def digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -48,20 +48,20 @@ def bucket(digest: str, buckets: int) -> F.Column:
 def indexed(entries: DataFrame, buckets: int) -> DataFrame:
     """A row per bucket: its hash function, and its slots' digests, winners and sizes in slot order.
 
-    ``part`` repeats a bucket once for every ``BUCKET_ROWS`` rows that its entries stand for, so that lookups of a
-    text with very many copies are spread.
+    ``parts`` is the number of tasks that look up in the bucket: one for every ``BUCKET_ROWS`` rows that its entries
+    stand for, so that lookups of a text with very many copies are spread.
     """
 
     def built(group: pd.DataFrame) -> pd.DataFrame:
         keys = np.frombuffer(b"".join(group["digest"]), np.uint64).reshape(-1, 4)
-        levels = build(keys[:, 0].copy())
-        order = np.argsort(slots(levels, keys[:, 0].copy()))
+        levels = build(keys)
+        order = np.argsort(slots(levels, keys))
         packed = [len(x).to_bytes(8, "little") + np.packbits(x).tobytes() for x in levels]
         parts = 1 + int(group["size"].sum()) // BUCKET_ROWS
         row = (group["winner"].fillna(0).to_numpy(np.int64)[order].tobytes(), group["size"].to_numpy(np.int64)[order].tobytes(),
                keys[order].tobytes(), packed)
-        return pd.DataFrame([(int(group["bucket"].iloc[0]), part, *row) for part in range(parts)],
-                            columns=["bucket", "part", "winners", "sizes", "digests", "levels"])
+        return pd.DataFrame([(int(group["bucket"].iloc[0]), parts, *row)],
+                            columns=["bucket", "parts", "winners", "sizes", "digests", "levels"])
 
     return entries.withColumn("bucket", bucket("digest", buckets)).groupBy("bucket").applyInPandas(built, ENTRIES)
 
@@ -77,7 +77,7 @@ def looked_up(rows: DataFrame, index: DataFrame, buckets: int) -> DataFrame:
             levels = [np.unpackbits(np.frombuffer(x, np.uint8, offset=8), count=int.from_bytes(x[:8], "little")).astype(bool)
                       for x in entry["levels"]]
             keys = np.frombuffer(b"".join(left["digest"]), np.uint64).reshape(-1, 4)
-            slot = slots(levels, keys[:, 0].copy())
+            slot = slots(levels, keys)
             held = np.frombuffer(entry["digests"], np.uint64).reshape(-1, 4)
             same = (slot >= 0) & (held[slot] == keys).all(axis=1)
             for name, values in (("winner", entry["winners"]), ("size", entry["sizes"])):
@@ -85,10 +85,11 @@ def looked_up(rows: DataFrame, index: DataFrame, buckets: int) -> DataFrame:
                 out.loc[~same, name] = pd.NA
         return out
 
-    parts = index.groupBy("bucket").agg(F.count("*").alias("parts"))
-    dealt = (rows.withColumn("bucket", bucket("digest", buckets)).join(parts, "bucket", "left")
-             .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1))).cast("int")))
-    return dealt.groupBy("bucket", "part").cogroup(index.groupBy("bucket", "part")).applyInPandas(
+    copies = index.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    shares = index.select("bucket", F.col("parts").alias("shares"))
+    dealt = (rows.withColumn("bucket", bucket("digest", buckets)).join(shares, "bucket", "left")
+             .withColumn("part", F.pmod(F.xxhash64("doc_id"), F.coalesce("shares", F.lit(1))).cast("int")))
+    return dealt.groupBy("bucket", "part").cogroup(copies.groupBy("bucket", "part")).applyInPandas(
         found, "doc_id long, digest binary, winner long, size long")
 
 

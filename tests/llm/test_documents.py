@@ -1,6 +1,7 @@
 """Operators on whole documents, against plain restatements of their rules. All texts are made up for these tests."""
 
 import hashlib
+import os
 import random
 import re
 import zlib
@@ -8,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from tokenizers import Tokenizer
 
 from stockpulse.llm.bin_packing import pack
 from stockpulse.llm.components import components
@@ -15,9 +17,11 @@ from stockpulse.llm.decontamination import leaks
 from stockpulse.llm.exact_dedup import duplicates, history, digests
 from stockpulse.llm.license_scan import licences
 from stockpulse.llm.packing import packed
+from stockpulse.llm.perfect_hash import build, slots
 from stockpulse.llm.quality import scored
 from stockpulse.llm.sharding import sharded
 from stockpulse.llm.simhash import near_duplicates
+from stockpulse.llm.tokens import encoder
 
 SCHEMA = "doc_id long, text string, bucket string, rank string, size string"
 
@@ -181,3 +185,18 @@ def test_empty_tables_null_ids_and_repeated_rows(spark, operator):
     assert operator(frame(spark, [])).count() == 0
     rows = [(None, "a b c", None, None, None), (None, None, None, None, None), (4, "d e", None, None, None), (4, "d e", None, None, None)]
     assert operator(spark.createDataFrame(rows, SCHEMA)).count() in (2, 4)
+
+
+def test_perfect_hash_parts_digests_that_share_words():
+    keys = np.array([[1, 2, 3, 4], [1, 2, 3, 5], [1, 9, 3, 4], [7, 2, 3, 4]], np.uint64)
+    levels = build(keys)
+    assert sorted(slots(levels, keys)) == [0, 1, 2, 3]
+    with pytest.raises(ValueError):
+        build(keys[[0, 1, 0]])
+
+
+@pytest.mark.parametrize("text", [" " * 1_500_000, "a" + "\n" * 1_000_000 + "b"])
+def test_very_long_blanks_get_the_ids_of_the_tokenizer(text):
+    folder = os.environ["TOKENIZER_DIR"]
+    named = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    assert encoder(folder)(text) == named.encode(text, add_special_tokens=False).ids
