@@ -4,21 +4,25 @@ Texts up to ``PIECE`` characters are tokenized whole. Longer ones are cut into b
 each tokenizer's range ends where none of its tokens can reach across, so the ranges of both differ and groups may
 cross them. The open runs at their edges are then joined as a tree (see ``fragments``).
 
-Texts are handled in blocks. A block keeps its links as places in its own list of distinct token pairs, so only that
-list, and not every link, is shuffled to count pairs over the corpus and to bring the counts back.
+Tokens don't go on from a word into the white space after it, so a text's words are aligned one by one, and each distinct word only once in a block of texts. A block keeps its words' links as places
+in its own list of distinct token pairs, so only that list, and not every link, is shuffled to count pairs over the
+corpus and to bring the counts back.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import cache, reduce
-from itertools import groupby
+from itertools import chain, count, groupby
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,14 +34,19 @@ from stockpulse.llm.tokens import byte_ranks, encoder, piece_encoder
 PIECE = 1 << 16
 BLOCK_BYTES = 1 << 23
 FAN_IN = 16
+#: Characters after the white space before them. Only a carriage return can share a token with what precedes it.
+WORD = re.compile(r"\s+\S*(?:\r\s*\S*)*")
+#: Words that are tokenized at a time.
+WORDS = 4096
 COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 LISTS = {"left": "i4", "left_ends": "i8", "right": "i4", "right_ends": "i8"}
 CUT = "doc_id long, row long, at long, left_from long, left string, right_from long, right string"
 CUT_SCHEMA = pa.schema([(c, pa.string() if c in ("left", "right") else pa.int64())
                         for c in ("doc_id", "row", "at", "left_from", "left", "right_from", "right")])
 RUNS = "row long, at long, whole boolean, begins boolean, left binary, left_ends binary, right binary, right_ends binary"
+#: A text, as places in its block's list of words; or, with a null ``parts``, the lists of a block.
 BLOCKS = ("block long, row long, place long, n_a long, n_b long, n_groups long, n_links long, groups string, "
-          "links array<int>, pairs array<long>, times array<long>")
+          "parts array<int>, links array<array<int>>, pairs array<long>, times array<long>")
 SCORED = "row long, place long, n_a long, n_b long, n_groups long, n_links long, groups string, n_best long, count_sum long"
 
 
@@ -61,16 +70,25 @@ class Tokenizers:
         self.names = np.array(names[0] + names[1], object)
         self.lead = len(self.pieces.encode("\n"))
 
-    def right_ids(self, texts: list[str], inside: bool = False) -> list[list[int]]:
-        """The word-piece ids of texts, or of stretches ``inside`` a text, which get no blank put before them."""
-        if inside:  # a line break never joins its neighbours
-            return [ids[self.lead:] for ids in self.pieces.encode(["\n" + t for t in texts], num_threads=1)]
-        return self.pieces.encode(texts, num_threads=1)
+    def right_ids(self, text: str) -> list[int]:
+        """The word-piece ids of a stretch of text, without the blank that the model puts before a text."""
+        return self.pieces.encode("\n" + text)[self.lead:]  # a line break never joins its neighbours
 
     def whole(self, ids: list[int], text: str) -> bool:
         """Whether word pieces give back exactly ``text``."""
         return b"".join(map(self.tokens[1].__getitem__, ids)) == text.encode()
 
+    def words(self, words: list[str]) -> tuple[list[int], list[int], list[int]]:
+        """Both sides' ids of consecutive words, and each word's bytes: 0 for one that word pieces don't give back."""
+        text = "".join(words)
+        right = self.right_ids(text)
+        if self.whole(right, text):
+            return self.left_ids(text), right, [len(word.encode()) for word in words]
+        if len(words) == 1:
+            return [], [], [0]
+        half = len(words) // 2
+        return tuple(x + y for x, y in zip(self.words(words[:half]), self.words(words[half:])))
+
     def cut(self, text: str, at: int, side: int) -> int:
         """The first place from ``at`` on where no token of a side can reach across, whatever surrounds it."""
         while at < len(text) and (text[at - 1].isspace() or text[at] == "'" or self.inner[side][
@@ -85,12 +103,11 @@ def tokenizers(folder: str) -> Tokenizers:
     return Tokenizers(folder)
 
 
-def described(tools: Tokenizers, left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> tuple[list, ...]:
-    """For texts (or whole groups of them) given as ids of both sides: n_a, n_b, n_groups, n_links, the groups as text
-    and the links, as places in the list of distinct pairs that follows with the number of links of each."""
-    sizes = [np.array([len(x) for x in side], "i8") for side in (left, right)]
-    a, b = (np.concatenate([np.zeros(0, "i8"), *side]).astype("i8") for side in (left, right))
-    a_ends, b_ends = (np.cumsum(lengths[ids]) for lengths, ids in zip(tools.lengths, (a, b)))
+def described(tools: Tokenizers, a: np.ndarray, b: np.ndarray, lengths: Sequence[int]) -> tuple[list, ...]:
+    """For consecutive words (or other whole groups) of the given bytes, with the ids of both sides: n_a, n_b, n_groups,
+    n_links, the groups as text, and the links as places in the list of distinct pairs that follows."""
+    a_ends, b_ends = (np.cumsum(of[ids]) for of, ids in zip(tools.lengths, (a, b)))
+    ends = [np.append(0, np.searchsorted(side, np.cumsum(lengths), "right")) for side in (a_ends, b_ends)]
     first = np.searchsorted(b_ends, a_ends - tools.lengths[0][a], "right")
     last = np.searchsorted(b_ends, a_ends)
     a_shared = b_ends[last] == a_ends
@@ -98,7 +115,7 @@ def described(tools: Tokenizers, left: Sequence[np.ndarray], right: Sequence[np.
     b_shared[last[a_shared]] = True
     many = last - first + 1
     met = np.arange(many.sum()) + np.repeat(first - np.cumsum(many) + many, many)
-    pairs, links, times = np.unique(np.repeat(a, many) * len(tools.tokens[1]) + b[met], return_inverse=True, return_counts=True)
+    pairs, links = np.unique(np.repeat(a, many) * len(tools.tokens[1]) + b[met], return_inverse=True)
 
     a_last, b_last = np.flatnonzero(a_shared), np.flatnonzero(b_shared)
     names = np.empty(len(a) + len(b), "i8")
@@ -107,23 +124,37 @@ def described(tools: Tokenizers, left: Sequence[np.ndarray], right: Sequence[np.
     names[np.arange(len(b)) + a_last[b_group] + 1] = (len(tools.tokens[0]) + b) * 2 + b_shared
     texts = tools.names[names].tolist()
 
-    ends = [np.append(0, np.cumsum(n)) for n in sizes]
     link_ends, group_ends = (np.append(0, np.cumsum(x))[ends[0]] for x in (many, a_shared))
-    name_ends = ends[0] + ends[1]
+    name_ends = (ends[0] + ends[1]).tolist()
     groups = ["".join(texts[x:y])[:-1] for x, y in zip(name_ends, name_ends[1:])]
-    return (*sizes, np.diff(group_ends), np.diff(link_ends), groups,
-            pa.ListArray.from_arrays(pa.array(link_ends, pa.int32()), pa.array(links.astype("i4"))), pairs, times)
-
-
-def block_rows(block: int, rows: pa.Array, places: pa.Array, found: tuple[list, ...]) -> Iterator[pa.RecordBatch]:
-    """One block's texts, and after them its list of pairs in a row of its own."""
-    *numbers, groups, links, pairs, times = found
-    schema = pa.schema([(c, pa.int64()) for c in ("block", "row", "place", *COUNTS)] + [("groups", pa.string()), (
-        "links", pa.list_(pa.int32())), ("pairs", pa.list_(pa.int64())), ("times", pa.list_(pa.int64()))])
-    none = pa.nulls(len(rows), pa.list_(pa.int64()))
-    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(rows), block)), rows, places, *map(pa.array, numbers),
-                                      pa.array(groups, pa.string()), links, none, none], schema=schema)
-    yield pa.RecordBatch.from_pylist([{"block": block, "pairs": pairs, "times": times}], schema=schema)
+    return (*map(np.diff, ends), np.diff(group_ends), np.diff(link_ends), groups, links, pairs)
+
+
+def sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The sum of each stretch of ``values`` between consecutive ends."""
+    return np.diff(np.append(0, np.cumsum(values))[ends])
+
+
+def block_rows(block: int, rows: pa.Array, places: pa.Array, texts: Sequence[Sequence[int]],
+               found: tuple[list, ...], digest: bool) -> Iterator[pa.RecordBatch]:
+    """One block's texts, each made of described words, and after them the block's lists in a row of their own."""
+    *numbers, groups, links, pairs = found
+    ends = np.append(0, np.cumsum([len(x) for x in texts]))
+    parts = np.fromiter(chain.from_iterable(texts), "i4", ends[-1])
+    used = np.bincount(parts, minlength=len(groups))
+    times = np.bincount(links, np.repeat(used, numbers[3]), len(pairs)).astype("i8")
+    whole = [";".join(map(groups.__getitem__, x)) for x in texts]
+    whole = [hashlib.sha256(x.encode()).hexdigest() if x else "" for x in whole] if digest else whole
+    schema = pa.schema([(c, pa.int64()) for c in ("block", "row", "place", *COUNTS)] + [
+        ("groups", pa.string()), ("parts", pa.list_(pa.int32())), ("links", pa.list_(pa.list_(pa.int32()))),
+        ("pairs", pa.list_(pa.int64())), ("times", pa.list_(pa.int64()))])
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(np.full(len(rows), block)), rows, places, *(pa.array(sums(n[parts], ends)) for n in numbers),
+         pa.array(whole, pa.string()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(parts)),
+         *(pa.nulls(len(rows), t) for t in schema.types[-3:])], schema=schema)
+    words = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(numbers[3])), pa.int32()), pa.array(links.astype("i4")))
+    lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (words, pa.array(pairs), pa.array(times))]
+    yield pa.RecordBatch.from_arrays([pa.array([block]), *(pa.nulls(1, t) for t in schema.types[1:-3]), *lists], schema=schema)
 
 
 def short_texts(texts: DataFrame, folder: str) -> DataFrame:
@@ -133,13 +164,18 @@ def short_texts(texts: DataFrame, folder: str) -> DataFrame:
         tools, block = tokenizers(folder), TaskContext.get().partitionId() << 32
         for batch in batches:
             for start, end, _, _ in chunks(batch.column("text"), BLOCK_BYTES):
-                given = batch.column("text")[start:end].to_pylist()
-                right = [ids if tools.whole(ids, " " + text) else [] for ids, text in zip(tools.right_ids(given), given)]
-                left = [tools.left_ids(" " + text) if ids else [] for ids, text in zip(right, given)]
-                *numbers, groups, links, pairs, times = described(tools, left, right)
-                digests = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in groups]
+                place: defaultdict[str, int] = defaultdict(count().__next__)
+                texts = [[place[word] for word in WORD.findall(" " + text)] if text else []
+                         for text in batch.column("text")[start:end].to_pylist()]
+                words = list(place)
+                cuts = sorted({*range(0, len(words), WORDS), len(words), *(i + 1 for i, word in enumerate(words) if word[-1].isspace())})
+                left, right, lengths = (np.fromiter(chain.from_iterable(x), "i8") for x in zip(
+                    ((), (), ()), *(tools.words(words[a:b]) for a, b in zip(cuts, cuts[1:]))))
+                lost = set(np.flatnonzero(lengths == 0).tolist())
+                texts = [[] if lost and not lost.isdisjoint(text) else text for text in texts]
+                found = described(tools, left, right, lengths)
                 rows = batch.column("doc_id")[start:end]
-                yield from block_rows(block, rows, pa.nulls(len(rows), pa.int64()), (*numbers, digests, links, pairs, times))
+                yield from block_rows(block, rows, pa.nulls(len(rows), pa.int64()), texts, found, digest=True)
                 block += 2
 
     return texts.mapInArrow(aligned, BLOCKS)
@@ -183,7 +219,7 @@ def long_texts(texts: DataFrame, folder: str, size: int) -> tuple[DataFrame, Dat
         for batch in batches:
             for x in batch.to_dict("records"):
                 lead = " " * (x["at"] == 0)
-                right, left = tools.right_ids([x["right"]], inside=x["at"] > 0)[0], tools.left_ids(lead + x["left"])
+                right, left = tools.right_ids(lead + x["right"]), tools.left_ids(lead + x["left"])
                 if not tools.whole(right, lead + x["right"]):
                     yield pd.DataFrame([(x["row"], x["at"], None, None, None, None, None, None)], columns=RUN_COLUMNS)
                     continue
@@ -213,8 +249,9 @@ def long_texts(texts: DataFrame, folder: str, size: int) -> tuple[DataFrame, Dat
             for start, end, _, _ in chunks(batch.column("left"), BLOCK_BYTES):
                 part = [run_of(x) for x in batch.slice(start, end - start).to_pylist()]
                 places = pa.array([int(run.left_ends[0]) for run in part], pa.int64())
-                yield from block_rows(block, batch.column("row")[start:end], places,
-                                      described(tools, [r.left for r in part], [r.right for r in part]))
+                left, right = (np.concatenate(x).astype("i8") for x in zip(*((run.left, run.right) for run in part)))
+                found = described(tools, left, right, [tools.lengths[0][run.left].sum() for run in part])
+                yield from block_rows(block, batch.column("row")[start:end], places, [[i] for i in range(len(part))], found, digest=False)
                 block += 2
 
     return reduce(DataFrame.unionByName, whole).mapInArrow(aligned, BLOCKS), pieces.where("at = 0").select("row", "doc_id")
@@ -234,17 +271,21 @@ def with_counts(blocks: DataFrame, counts: DataFrame) -> DataFrame:
     placed = blocks.where("pairs is not null").select("block", F.posexplode("pairs").alias("place", "pair"))
     known = placed.join(counts, "pair").select(F.col("block").alias("listed_in"), "place", "count", "best")
 
-    def summed(texts: pa.Table, pairs: pa.Table) -> pa.Table:
+    def flat(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return lists.flatten().to_numpy(), np.append(0, np.cumsum(lists.value_lengths().to_numpy()))
+
+    def summed(block: pa.Table, pairs: pa.Table) -> pa.Table:
+        listed = block["parts"].is_null()
+        texts, links = block.filter(pc.invert(listed)), flat(block.filter(listed)["links"].combine_chunks().flatten())
+        parts = flat(texts["parts"].combine_chunks())
         columns = [texts[c] for c in ("row", "place", *COUNTS, "groups")]
-        links = texts["links"].combine_chunks()
-        at, ends = links.flatten().to_numpy(), np.append(0, np.cumsum(links.value_lengths().to_numpy()))
         for name in ("best", "count"):
             values = np.zeros(len(pairs), "i8")
             values[pairs["place"].to_numpy()] = pairs[name].to_numpy()
-            columns.append(pa.array(np.diff(np.append(0, np.cumsum(values[at]))[ends])))
+            columns.append(pa.array(sums(sums(values[links[0]], links[1])[parts[0]], parts[1])))
         return pa.table(columns, ["row", "place", *COUNTS, "groups", "n_best", "count_sum"])
 
-    return blocks.where("pairs is null").drop("pairs", "times").groupBy("block").cogroup(
+    return blocks.drop("pairs", "times").groupBy("block").cogroup(
         known.groupBy("listed_in")).applyInArrow(summed, SCORED)
 
 
@@ -275,16 +316,16 @@ def aligned(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tok
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     texts = text_rows(docs, id_col, text_col)
-    size, sums = F.length("text"), [*COUNTS, "n_best", "count_sum"]
+    size, numbers = F.length("text"), [*COUNTS, "n_best", "count_sum"]
     short = stored(short_texts(texts.where(size <= piece), folder), "short-texts")
     long, cut = long_texts(texts.where(size > piece), folder, piece)
     blocks = short.unionByName(stored(long, "long-texts"))
     counts = stored(pair_counts(blocks, len(piece_encoder(folder)[1])), "pair-counts")
     scored = stored(with_counts(blocks, counts), "aligned-texts")
     parts = scored.where("place is not null")
-    whole = parts.groupBy("row").agg(*[F.sum(c).alias(c) for c in sums]).join(group_digests(parts), "row")
-    rows = scored.where("place is null").select(F.col("row").alias("doc_id"), *sums, F.col("groups").alias("groups_sha256"))
-    longer = cut.join(whole, "row", "left").fillna(0, sums).fillna("", ["groups_sha256"])
+    whole = parts.groupBy("row").agg(*[F.sum(c).alias(c) for c in numbers]).join(group_digests(parts), "row")
+    rows = scored.where("place is null").select(F.col("row").alias("doc_id"), *numbers, F.col("groups").alias("groups_sha256"))
+    longer = cut.join(whole, "row", "left").fillna(0, numbers).fillna("", ["groups_sha256"])
     return rows.unionByName(longer.select(rows.columns)), counts.drop("pair")
 
 

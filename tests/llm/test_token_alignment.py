@@ -16,7 +16,8 @@ from stockpulse.llm.token_alignment import aligned
 
 SCHEMA = "doc_id long, text string, row string, place string"
 ODD = [None, "", " ", "a▁b", "<|endoftext|> and <s>", "l'été d''un 's ''s", "tabs\t\t and   blanks \n\n\n x", "中文字符没有空格" * 9,
-       "naïve café №5 🙂🙂", "same same same", "same same same", "x" * 90, " " * 70, "　a b\r\n", "5 000 000,00€ (100%)'s"]
+       "naïve café №5 🙂🙂", "same same same", "same same same", "x" * 90, " " * 70, "　a b\r\n", "5 000 000,00€ (100%)'s",
+       "if (x);\r\n  y;\r\r \r}\r", "ends in blanks  ", "ends in blanks \n", "the a▁b the"]
 
 
 def spans(tokens):
