@@ -36,9 +36,6 @@ MOVE_RENAMES = {
 # Movement text columns: stripped, upper-cased, null as 'NONE'.
 MOVE_TEXT = ("tipo", "grupo", "curva", "marca", "produto", "local", "conferente", "operacao")
 
-# Operation assumed when the source has no operation column.
-DEFAULT_OPERATION = "PADRAO"
-
 # Raw stock-count column -> prepared name.
 COUNT_RENAMES = {
     "IdGrupoInventario": "count_group_id",
@@ -109,7 +106,7 @@ def prepare_movements(df: DataFrame, absent: str = "default", keep_nulls: bool =
             out[name] = ts
         elif name not in types:
             if absent == "default" and name == "operacao":
-                out[name] = F.lit(DEFAULT_OPERATION).alias(name)
+                out[name] = F.lit(schemas.DEFAULT_OPERATION).alias(name)
             elif absent == "default" and name == "fator_multiplicador":
                 out[name] = F.lit(1.0).alias(name)
             elif absent == "default" and name in ("qtd", "movimentacoes"):

@@ -1,7 +1,7 @@
 """The de-duplicated movement snapshot: a Parquet dataset partitioned by movement day.
 
 A refresh appends the incoming prepared movements that the snapshot lacks and
-never rewrites or removes a file, so a job that dies half-way loses no saved
+never rewrites or removes a file (``compact_snapshot`` merges small ones), so a job that dies half-way loses no saved
 row, and running it again adds just what is still missing.  Rows equal in
 every column share a day, so only the incoming rows' days are compared; the
 null-day partition is handled like any other.  Two writers at once could both
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stockpulse.operators.compaction import TARGET_BYTES, in_days, merge_files, read_days, settle
 from stockpulse.operators.prepare import prepare_movements
 from stockpulse.sources import schemas
 
@@ -58,18 +59,10 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """
     if not _exists(spark, path):
         return spark.createDataFrame([], schemas.PREPARED_MOVES)
-    raw = spark.read.schema(FILE_SCHEMA).parquet(path).select(*FILE_SCHEMA.fieldNames())
+    raw = read_days(spark, path, FILE_SCHEMA, DAY).select(*FILE_SCHEMA.fieldNames())
     return prepare_movements(raw, absent="null", keep_nulls=True).select(*COLUMNS)
 
 
-def _day_filter(days: list[dt.date | None]):
-    known = [d for d in days if d is not None]
-    cond = F.col(DAY).isin(*known) if known else F.lit(False)
-    if any(d is None for d in days):
-        cond = cond | F.col(DAY).isNull()
-    return cond
-
-
 def touched_days(incoming: DataFrame) -> list[dt.date | None]:
     """The distinct days of the incoming rows (collected: one value per day)."""
     return [r[0] for r in incoming.select(DAY).distinct().collect()]
@@ -86,7 +79,8 @@ def refresh_snapshot(spark: SparkSession, incoming: DataFrame, path: str) -> lis
     if not days:
         return []
     if _exists(spark, path):
-        saved = spark.read.schema(FILE_SCHEMA).parquet(path).where(_day_filter(days))
+        settle(spark, path, FILE_SCHEMA, DAY)
+        saved = spark.read.schema(FILE_SCHEMA).parquet(path).where(in_days(DAY, days))
         new = incoming.subtract(saved.withColumn(DAY, F.to_date("data_hora_mov")).select(*COLUMNS))
     else:
         new = incoming.dropDuplicates()
@@ -99,6 +93,11 @@ def _by_day(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", DAY)
 
 
+def compact_snapshot(spark: SparkSession, path: str, target_bytes: int = TARGET_BYTES) -> None:
+    """Merge the small files of each day; see ``compaction.merge_files``.  Like a refresh, it is a writer."""
+    merge_files(spark, path, FILE_SCHEMA, DAY, target_bytes)
+
+
 def rows_per_day(snapshot: DataFrame) -> dict[dt.date | None, int]:
     """Saved rows by movement day (collected: one number per calendar day)."""
     return {r[0]: r[1] for r in snapshot.groupBy(DAY).agg(F.count(F.lit(1))).collect()}

@@ -98,6 +98,24 @@ def scored_movements(spark: SparkSession, data_dir: str, scale: float = DEFAULT_
     return scored(spark, data_dir, scale=scale).select(*SCORED_COLUMNS)
 
 
+def operation_scores(spark: SparkSession, data_dir: str, prepared_dir: str | None = None,
+                     scale: float = DEFAULT_SCALE) -> DataFrame:
+    """Movement rows, quantity and points per month and operation, over all movements.
+
+    Rows without a movement time form months of their own, with null year and month.
+    """
+    sums = scored(spark, data_dir, scale=scale, prepared_dir=prepared_dir).groupBy(
+        "ano", "mes", F.col("operacao").alias("operation")).agg(
+        F.count(F.lit(1)).alias("movement_rows"), F.sum("qtd").alias("qty"), F.sum("raw_points").alias("_raw"))
+    return sums.select("ano", "mes", "operation", "movement_rows", "qty",
+                       round_half_even(scaled(F.col("_raw"), scale), 2).alias("points"))
+
+
+OPERATION_SCORES_SQL = q.with_ctes(q.MOVES, q.WEIGHTS, q.SCORED) + f"""
+SELECT ano, mes, operacao AS operation, count(*) AS movement_rows, sum(qtd) AS qty,
+       {q.rint('sum(raw_points) / 10', 2)} AS points
+FROM scored GROUP BY ano, mes, operacao"""
+
 SCORED_MOVEMENTS_SQL = q.with_ctes(q.MOVES, q.WEIGHTS, q.SCORED) + """
 SELECT data_hora_mov, data, conferente, local, operacao, grupo, qtd, movimentacoes, fator_multiplicador,
        branch_factor, operation_factor, group_factor, raw_points, raw_points / 10 AS points

@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.operators.audit import compare_rows
+from stockpulse.operators.compaction import TARGET_BYTES, files_by_day
 from stockpulse.operators.prepare import prepare_movements
-from stockpulse.operators.snapshot import COLUMNS, read_snapshot, refresh_snapshot, rows_per_day, seed_snapshot
+from stockpulse.operators.snapshot import (COLUMNS, DAY, FILE_SCHEMA, compact_snapshot, read_snapshot, refresh_snapshot,
+                                           rows_per_day, seed_snapshot)
 from stockpulse.plans import sqltext as q
 from stockpulse.session import fresh_dir
 from stockpulse.sources import tables
@@ -96,6 +98,18 @@ FROM (SELECT data, 1 AS o FROM saved UNION ALL SELECT data, 0 FROM added) GROUP
 )
 
 
+def merged_days(spark: SparkSession, snapshot_dir: str, target_bytes: int = TARGET_BYTES) -> DataFrame:
+    """Merge a maintained snapshot's small files; per day its rows, quantity and data files before and after."""
+    before = [(r[DAY], r["files"]) for r in files_by_day(spark, snapshot_dir, FILE_SCHEMA, DAY).collect()]
+    compact_snapshot(spark, snapshot_dir, target_bytes)
+    counted = spark.createDataFrame(before, "_before date, files_before long").join(
+        files_by_day(spark, snapshot_dir, FILE_SCHEMA, DAY), F.col("_before").eqNullSafe(F.col(DAY)))
+    sums = read_snapshot(spark, snapshot_dir).groupBy(F.col(DAY).alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("qtd").alias("qty"))
+    return sums.join(counted, F.col("day").eqNullSafe(F.col("_before"))).select(
+        "day", "rows", "qty", "files_before", F.col("files").alias("files_after"))
+
+
 def snapshot_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per movement day: how the saved snapshot differs from the ledger of movements.  Repairs nothing."""
     ledger = prepare_movements(tables.raw_moves(spark, data_dir)).select(*COLUMNS)

@@ -2,7 +2,8 @@
 
 Sources are read with these schemas instead of inferring them, so a file
 with extra columns still reads (unknown columns pass through when read
-without a schema) and a file missing an optional column reads it as null.
+without a schema) and a file missing a column reads it as null, or as the
+column's default, whatever the table's other files have.
 """
 
 from __future__ import annotations
@@ -19,6 +20,14 @@ from pyspark.sql.types import (
 )
 
 
+# Operation of movements whose file has no operation column.
+DEFAULT_OPERATION = "PADRAO"
+
+# Field metadata that gives a column's value in the files that lack it.  Nulls
+# in the files that have the column stay null.
+ABSENT = "EXISTS_DEFAULT"
+
+
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
 
@@ -41,6 +50,8 @@ RAW_MOVES = _schema(
     ("fator_multiplicador", DoubleType()),
 )
 
+RAW_MOVES["operacao"].metadata[ABSENT] = f"'{DEFAULT_OPERATION}'"
+
 # Stock-count tasks, one row per item counted in a session; the end time is text.
 RAW_COUNTS = _schema(
     ("IdGrupoInventario", LongType()),

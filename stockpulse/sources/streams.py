@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stockpulse.sources import schemas
-from stockpulse.sources.tables import present
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None) -> DataFrame:
@@ -25,9 +24,9 @@ def movement_stream(spark: SparkSession, folder: str, max_files: int | None = No
 
 
 def movement_table_stream(spark: SparkSession, path: str) -> DataFrame:
-    """The movements of a table that is one Parquet file or a folder of them, with the columns it has.
+    """The movements of a table that is one Parquet file or a folder of them.
 
     A stream reads folders; as a pattern, the path also matches a single file.
     """
     folder, name = os.path.split(path)
-    return file_stream(spark, os.path.join(folder, f"[{name[0]}]{name[1:]}"), present(spark, path, schemas.RAW_MOVES))
+    return file_stream(spark, os.path.join(folder, f"[{name[0]}]{name[1:]}"), schemas.RAW_MOVES)

@@ -30,26 +30,22 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def present(spark: SparkSession, path: str, schema: StructType, keep: Collection[str] | None = ()) -> StructType:
-    """The declared columns that the files have, so that preparation supplies the defaults of the others.
-
-    Other columns named in ``keep`` (None: all) are appended with their file types.
-    """
-    found = spark.read.parquet(path).schema
-    declared = set(schema.fieldNames())
-    return StructType([f for f in schema.fields if f.name in found.names]
-                      + [f for f in found.fields if f.name not in declared and (keep is None or f.name in keep)])
-
-
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None, keep_unknown: bool = False,
+def read_table(spark: SparkSession, path: str, schema: StructType, keep_unknown: bool = False,
                optional: Collection[str] = ()) -> DataFrame:
-    """Read Parquet with the declared types of the columns that the files have.
+    """Read Parquet with the declared types.
 
-    ``optional`` names further columns to read where they exist; with ``keep_unknown`` all of them are read.
+    Columns are resolved file by file: where a file lacks one, its rows get
+    the column's default, or null.  Columns named in ``optional`` are only
+    there if some file has them.  ``keep_unknown`` appends the columns that no
+    schema declares.  Only these two need the files' own schemas, which are
+    then merged in a Spark job.
     """
-    if schema is None:
-        return spark.read.parquet(path)
-    return spark.read.schema(present(spark, path, schema, None if keep_unknown else optional)).parquet(path)
+    if not keep_unknown and not optional:
+        return spark.read.schema(schema).parquet(path)
+    found = spark.read.option("mergeSchema", "true").parquet(path).schema
+    declared = [f for f in schema.fields if f.name not in optional or f.name in found.names]
+    extra = [f for f in found.fields if f.name not in schema.names and (keep_unknown or f.name in optional)]
+    return spark.read.schema(StructType(declared + extra)).parquet(path)
 
 
 def raw_moves(spark: SparkSession, data_dir: str, keep_unknown: bool = False) -> DataFrame:
@@ -61,7 +57,7 @@ def raw_counts(spark: SparkSession, data_dir: str, keep_unknown: bool = False) -
 
 
 def raw_picks(spark: SparkSession, data_dir: str, keep_unknown: bool = False) -> DataFrame:
-    return read_table(spark, table_path(data_dir, PICKS_TABLE), schemas.RAW_PICKS, keep_unknown)
+    return read_table(spark, table_path(data_dir, PICKS_TABLE), schemas.RAW_PICKS, keep_unknown, ("filial",))
 
 
 def raw_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,22 @@ def test_moves_without_operation_have_the_default_one(spark, data_root, tmp_path
     assert {r["operacao"] for r in scoring.scored_movements(spark, data_dir).select("operacao").distinct().collect()} == {"PADRAO"}
 
 
+def test_each_file_without_operations_has_the_default_one(spark, data_root, tmp_path):
+    """Two files of one table, in either order: the newer one has operations, some of them null."""
+    rows = spark.read.parquet(tables.table_path(os.path.join(data_root, "sf0.001"), tables.MOVES_TABLE)).limit(400)
+    rows = rows.withColumn("operacao", F.when(F.col("IdProduto") % 2 == 0, "entrada")).persist()
+    old, new = rows.where("IdUsuario % 3 = 0"), rows.where("IdUsuario % 3 <> 0")
+    expected = {("PADRAO", old.count()), ("ENTRADA", new.where("operacao is not null").count()),
+                ("NONE", new.where("operacao is null").count())}
+    for order in ("ab", "ba"):
+        table = tables.table_path(str(tmp_path / order), tables.MOVES_TABLE)
+        old.drop("operacao", "fator_multiplicador").coalesce(1).write.parquet(os.path.join(table, f"part={order[0]}"))
+        new.coalesce(1).write.parquet(os.path.join(table, f"part={order[1]}"))
+        moves = scoring.prepared_moves(spark, str(tmp_path / order))
+        assert {tuple(r) for r in moves.groupBy("operacao").count().collect()} == expected
+        assert moves.where("operacao = 'PADRAO' and fator_multiplicador = 1").count() == old.count()
+
+
 def test_branch_filter_spares_tables_without_branches(spark, data_root, tmp_path):
     data_dir = copied(spark, data_root, tmp_path / "data", pick_tasks=lambda df: df.drop("filial"),
                       count_tasks=lambda df: df.withColumn("filial", F.lit("Made-up branch")))
