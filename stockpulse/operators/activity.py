@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from stockpulse.functions.numbers import percent_change, round_half_even
 from stockpulse.functions.times import MICROS_PER_MINUTE, as_date, check_period, duration_micros
 from stockpulse.operators.ranking import global_position, with_position
+from stockpulse.session import fresh_dir
 
 FULL = "full"
 SCAN = "scan"
@@ -120,12 +122,18 @@ def ranking(
     aggs = [F.count("duration_us").alias("processes"), F.sum("duration_us").alias("_sum")]
     if with_items:
         aggs.append(F.count_distinct("item").alias("distinct_items"))
-    grouped = df.groupBy(key).agg(*aggs).where(F.col("processes") > 0)
+    return ranked(df.groupBy(key).agg(*aggs), key, with_total, with_items, top_n)
+
+
+def ranked(grouped: DataFrame, key: str, with_total: bool = True, with_items: bool = True,
+           top_n: int | None = None) -> DataFrame:
+    """A ranking from one row per ``key``: processes, their microseconds ``_sum`` and, if wanted, distinct_items."""
+    grouped = grouped.where(F.col("processes") > 0)
     order = [F.col("processes").desc(), F.col(key).asc()]
     if top_n is not None and top_n > 0:
-        ranked = with_position(grouped.orderBy(*order).limit(top_n), order)
+        placed = with_position(grouped.orderBy(*order).limit(top_n), order)
     else:
-        ranked = global_position(grouped, order)
+        placed = global_position(grouped, order)
     cols = [
         F.col("position").cast("int"),
         key,
@@ -136,7 +144,7 @@ def ranking(
         cols.append(round_half_even(_minutes(F.col("_sum")), 4).alias("total_minutes"))
     if with_items:
         cols.append(F.col("distinct_items").cast("long"))
-    return ranked.select(*cols)
+    return placed.select(*cols)
 
 
 def product_ranking(df: DataFrame, top_n: int | None = 20) -> DataFrame:
@@ -230,6 +238,43 @@ def tag_periods(
     return df.where(F.col("day").between(F.lit(lo), F.lit(hi)) & (cur | prev)).withColumn("_cur", cur)
 
 
+def subject_sums(tagged: DataFrame, subjects: Sequence[str]) -> DataFrame:
+    """All that a report needs of its rows, from one pass: per day, and per value of each subject.
+
+    ``tagged`` has ``_cur`` (see ``tag_periods``), by which every set is split.  Rows are first reduced to one per
+    period, day, item and combination of subjects, so the grouping sets multiply those and not the facts.
+    """
+    keys = ["_cur", "day", *subjects]
+    facts = tagged.groupBy(*keys, "item").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("duration_us").alias("completed"), F.sum("duration_us").alias("sum_us"),
+        F.max("duration_us").alias("max_us"), F.min("duration_us").alias("min_us"))
+    which = reduce(lambda made, key: made.when(F.grouping(key) == 0, key), keys[2:], F.when(F.grouping("day") == 0, "day"))
+    return facts.groupingSets([["_cur", key] for key in keys[1:]], *keys).agg(
+        which.alias("subject"), *[F.sum(c).alias(c) for c in ("rows", "completed", "sum_us")],
+        F.max("max_us").alias("max_us"), F.min("min_us").alias("min_us"), F.count_distinct("item").alias("items"))
+
+
+def report_cube(tagged: DataFrame, subjects: Sequence[str]) -> DataFrame:
+    """``subject_sums`` written once, for ``cube_days`` and ``cube_ranking`` to read."""
+    cube = subject_sums(tagged, subjects)
+    path = fresh_dir(tagged.sparkSession, "report-cube")
+    cube.write.parquet(path)
+    return tagged.sparkSession.read.schema(cube.schema).parquet(path)
+
+
+def cube_days(cube: DataFrame) -> DataFrame:
+    """The cube's rows per period and day, as ``summary_from_daily`` takes them."""
+    return cube.where("subject = 'day'")
+
+
+def cube_ranking(cube: DataFrame, key: str, with_total: bool = True, with_items: bool = True,
+                 top_n: int | None = None) -> DataFrame:
+    """The current period's ranking by one of the cube's subjects, as ``ranking`` gives it."""
+    grouped = cube.where((F.col("subject") == key) & F.col("_cur")).select(
+        key, F.col("completed").alias("processes"), F.col("sum_us").alias("_sum"), F.col("items").alias("distinct_items"))
+    return ranked(grouped, key, with_total, with_items, top_n)
+
+
 def period_summary(
     df: DataFrame,
     start: dt.date | str,

@@ -593,13 +593,19 @@ FROM ({COUNTING_REPORT_SQL})"""
 # ---------------------------------------------------------------- the whole report
 
 
+def _cubes(picked: DataFrame, counted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One aggregate each of tagged picks and counts, for all summaries and rankings of a report."""
+    return (activity.report_cube(picked.withColumn("product", F.col("item")), ["worker", "product"]),
+            activity.report_cube(counted, ["worker", "count_group"]))
+
+
 def _rankings(picked: DataFrame, counted: DataFrame, top_n: int | None) -> DataFrame:
-    """The report's four rankings of one period's activity, one row per ranking and position."""
+    """The report's four rankings from its cubes, one row per ranking and position."""
     parts = [
-        ("pick_workers", "worker", activity.ranking(picked, "worker")),
-        ("pick_products", "product", activity.product_ranking(picked, top_n)),
-        ("count_workers", "worker", activity.ranking(counted, "worker")),
-        ("count_groups", "count_group", activity.ranking(counted, "count_group", with_total=False)),
+        ("pick_workers", "worker", activity.cube_ranking(picked, "worker")),
+        ("pick_products", "product", activity.cube_ranking(picked, "product", False, False, top_n)),
+        ("count_workers", "worker", activity.cube_ranking(counted, "worker")),
+        ("count_groups", "count_group", activity.cube_ranking(counted, "count_group", with_total=False)),
     ]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [
         df.withColumnRenamed(name, "name").withColumn("ranking", F.lit(ranking)) for ranking, name, df in parts
@@ -615,8 +621,9 @@ def filtered_report_rankings(
 
     ``top_n`` limits the products only.  Totals are null for products and sessions, distinct items for products.
     """
-    return _rankings(activity.in_period(picks(spark, data_dir, mode), start, end, worker, branch),
-                     activity.in_period(counts(spark, data_dir), start, end, worker, branch), top_n)
+    rows = [activity.in_period(df, start, end, worker, branch).withColumn("_cur", F.lit(True))
+            for df in (picks(spark, data_dir, mode), counts(spark, data_dir))]
+    return _rankings(*_cubes(*rows), top_n)
 
 
 def _filtered_rankings_sql() -> str:
@@ -693,7 +700,7 @@ def operations_report(
     Sections: 'picking' and 'counting' summaries (position 0, no subject), and
     the 'pick_workers', 'pick_products', 'count_workers' and 'count_groups'
     rankings over the current period.  Worker, branch and duration mode apply
-    to every section.
+    to every section.  Picks and counts are each read and aggregated once.
     """
     start, end, previous = _period_args(start, end, previous)
 
@@ -704,13 +711,15 @@ def operations_report(
         return df.select(F.lit(section).alias("section"), F.lit(0).alias("position"),
                          F.lit(None).cast("string").alias("subject"), F.inline(measures(names)))
 
-    ranked = filtered_report_rankings(spark, data_dir, start, end, worker, branch, mode, top_n)
+    picked, counted = _cubes(*[activity.tag_periods(_filtered(df, worker, branch), start, end, previous)
+                               for df in (picks(spark, data_dir, mode), counts(spark, data_dir))])
+    ranked = _rankings(picked, counted, top_n)
+    picking, counting = (activity.summary_from_daily(activity.cube_days(cube)) for cube in (picked, counted))
     given = F.filter(measures(["processes", "mean_minutes", "total_minutes", "distinct_items"]),
                      lambda m: m["value"].isNotNull())
     return (
-        summary("picking", picking_report(spark, data_dir, start, end, previous, worker, branch, mode), PICK_REPORT_COLUMNS)
-        .unionByName(summary("counting", counting_report(spark, data_dir, start, end, previous, worker, branch),
-                             COUNT_REPORT_COLUMNS))
+        summary("picking", _pick_columns(picking), PICK_REPORT_COLUMNS)
+        .unionByName(summary("counting", counting, COUNT_REPORT_COLUMNS))
         .unionByName(ranked.select(F.col("ranking").alias("section"), "position", F.col("name").alias("subject"),
                                    F.inline(given)))
     )

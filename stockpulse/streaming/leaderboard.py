@@ -13,13 +13,15 @@ mirror and written with dynamic partition overwrite.  Every step replaces
 data by key, so replaying a batch after a failure gives the same tables.
 
 Late rows count toward their own movement day, however late they are, so every
-day's state is kept.
+day's state is kept.  It lies in RocksDB on the executors' disks and not in
+their memory, and each batch saves only what it changed.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +39,13 @@ STATE_DIR = "state"
 BOARDS_DIR = "boards"
 UPDATES_DIR = "updates"
 
+# Spark's disk-backed state store, checkpointed by its log of changes.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def movement_sums(raw_stream: DataFrame) -> DataFrame:
     """Running unweighted sums per (day, worker, branch, operation, group)."""
@@ -129,6 +138,19 @@ def publisher(
     return publish
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in RocksDB; a restarted one keeps what its checkpoint was begun with."""
+    before = {key: spark.conf.get(key, None) for key in DISK_STATE}
+    for key, value in DISK_STATE.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def start(
     raw_stream: DataFrame,
     out_dir: str,
@@ -138,15 +160,16 @@ def start(
     scale: float = DEFAULT_SCALE,
 ) -> StreamingQuery:
     """Start the leaderboard stream; by default it refreshes every 60 seconds."""
-    return (
+    writer = (
         movement_sums(raw_stream)
         .writeStream.queryName(f"leaderboard {out_dir}")
         .outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(publisher(out_dir, load_weights, scale))
         .trigger(**(trigger or {"processingTime": "60 seconds"}))
-        .start()
     )
+    with state_on_disk(raw_stream.sparkSession):
+        return writer.start()
 
 
 def read_boards(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from stockpulse.operators import activity
 from stockpulse.operators.leaderboard import worker_totals
 from stockpulse.plans import history, reports, scoring
 
@@ -43,6 +44,16 @@ def test_report_reads_both_periods_in_one_scan(spark, small):
     assert "GreaterThanOrEqual(DtInicioColetor,2025-01-29T00:00)" in plan
 
 
+def test_operations_report_reads_each_table_once(spark, small, monkeypatch):
+    plans, cube = [], activity.report_cube
+    monkeypatch.setattr(activity, "report_cube", lambda rows, subjects: (
+        plans.append(plan_of(activity.subject_sums(rows, subjects))), cube(rows, subjects))[1])
+    report = plan_of(reports.operations_report(spark, small))
+    assert [p.count("FileScan parquet") for p in plans] == [1, 1]
+    assert "DtInicioColetor" in plans[0] and "DtInicio" in plans[1]
+    assert "pick_tasks" not in report and "count_tasks" not in report
+
+
 @pytest.mark.parametrize(
     "job",
     [scoring.scored_movements, scoring.daily_leaderboards, history.daily_scores, reports.picking_report,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -86,6 +87,8 @@ def test_stream_leaderboard_equals_batch(spark):
     _run(live.start(movement_stream(spark, landing, max_files=1), out, ckpt, load, trigger))
     assert sorted(tuple(r) for r in live.read_boards(spark, out).collect()) == _batch_boards(spark, landing, load(spark))
 
+    assert glob.glob(os.path.join(ckpt, "state", "**", "*.changelog"), recursive=True)  # state lies in RocksDB
+
     _write(landing, 2, FILES[2])
     _run(live.start(movement_stream(spark, landing, max_files=1), out, ckpt, load, trigger))
     expected = _batch_boards(spark, landing, load(spark))
