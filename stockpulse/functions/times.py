@@ -41,13 +41,15 @@ def micros_to_minutes(c: Column | str) -> Column:
     return col / F.lit(MICROS_PER_MINUTE)
 
 
-def local_minute(c: Column | str, zone: str = "America/Sao_Paulo") -> Column:
-    """An instant as wall-clock time in ``zone``, truncated to the minute; identifies a refresh.
-
-    A value without a zone is taken as the session's wall clock."""
+def local_time(c: Column | str, zone: str = "America/Sao_Paulo") -> Column:
+    """An instant as wall-clock time in ``zone``.  A value without a zone is taken as the session's wall clock."""
     col = F.col(c) if isinstance(c, str) else c
-    local = F.convert_timezone(None, F.lit(zone), col.cast("timestamp_ntz"))
-    return F.date_trunc("minute", local).cast("timestamp_ntz")
+    return F.convert_timezone(None, F.lit(zone), col.cast("timestamp_ntz"))
+
+
+def local_minute(c: Column | str, zone: str = "America/Sao_Paulo") -> Column:
+    """``local_time`` truncated to the minute; identifies a refresh."""
+    return F.date_trunc("minute", local_time(c, zone)).cast("timestamp_ntz")
 
 
 def previous_period(start: dt.date, end: dt.date) -> tuple[dt.date, dt.date]:

@@ -27,6 +27,7 @@ JOBS = {
         snapshots.read_saved_snapshot, snapshots.snapshot_refresh, snapshots.stream_snapshot,
         snapshots.daily_snapshot_job, snapshots.snapshot_audit, streams.stream_leaderboard,
         history.filtered_points_matrix, reports.filtered_report_rankings, reports.report_for_worker_and_branch,
+        history.wide_points_matrix, history.page_status, reports.stored_pick_daily_items, scoring.operation_scores,
         audits.ranking_name_conflicts, audits.unreadable_values, audits.worker_busy_time,
     )
 }

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from stockpulse.functions.numbers import percent_change, round_half_even
 from stockpulse.functions.times import MICROS_PER_MINUTE, as_date, check_period, duration_micros
 from stockpulse.operators.ranking import global_position, with_position
-from stockpulse.session import fresh_dir
+from stockpulse.session import written
 
 FULL = "full"
 SCAN = "scan"
@@ -179,7 +179,11 @@ def daily_extremes(df: DataFrame) -> DataFrame:
 
 def daily_items(df: DataFrame) -> DataFrame:
     """Mean and maximum over active days of the day's distinct items, and the active days."""
-    daily = df.groupBy("day").agg(F.count_distinct("item").alias("items"))
+    return items_summary(df.groupBy("day").agg(F.count_distinct("item").alias("items")))
+
+
+def items_summary(daily: DataFrame) -> DataFrame:
+    """As ``daily_items``, from one row per active day with its distinct ``items``."""
     return daily.agg(
         F.coalesce(F.avg("items"), F.lit(0.0)).alias("mean_daily_items"),
         F.coalesce(F.max("items"), F.lit(0)).cast("long").alias("max_daily_items"),
@@ -256,10 +260,7 @@ def subject_sums(tagged: DataFrame, subjects: Sequence[str]) -> DataFrame:
 
 def report_cube(tagged: DataFrame, subjects: Sequence[str]) -> DataFrame:
     """``subject_sums`` written once, for ``cube_days`` and ``cube_ranking`` to read."""
-    cube = subject_sums(tagged, subjects)
-    path = fresh_dir(tagged.sparkSession, "report-cube")
-    cube.write.parquet(path)
-    return tagged.sparkSession.read.schema(cube.schema).parquet(path)
+    return written(subject_sums(tagged, subjects), "report-cube")
 
 
 def cube_days(cube: DataFrame) -> DataFrame:

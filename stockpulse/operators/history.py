@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, MapType, StructType, TimestampType
@@ -55,6 +57,7 @@ def points_matrix(history: DataFrame) -> DataFrame:
     rounded daily points, rounded to 2 places again.  Each worker's points
     are gathered by day, so a group holds at most one entry per calendar day
     and the number of workers is not limited by the width of a table.
+    ``history`` is read twice; pass a written one.
     """
     days = history.select(F.array_sort(F.collect_set("day")).alias("days"))
     workers = history.groupBy("worker").agg(
@@ -70,6 +73,16 @@ def points_matrix(history: DataFrame) -> DataFrame:
             .select("_cell.day", "worker", "_cell.points"))
 
 
+def wide_matrix(long: DataFrame, workers: Sequence[str]) -> DataFrame:
+    """The matrix with a column for each of the given workers, in their order; one without points has zeros.
+
+    Names may hold dots or back-quotes; quote them to select a column.
+    """
+    wide = long.where(F.col("worker").isin(*workers)).groupBy("day").pivot("worker", list(workers)).agg(F.first("points"))
+    every = long.select("day").distinct().join(wide, "day", "left")
+    return every.select("day", *[F.coalesce(_quoted(w), F.lit(0.0)).alias(w) for w in workers])
+
+
 def _quoted(name: str) -> F.Column:
     """A column by its literal name, even one with dots or back-quotes."""
     return F.col("`" + name.replace("`", "``") + "`")

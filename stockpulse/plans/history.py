@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections.abc import Sequence
+from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
-from stockpulse.functions.times import as_date, recent_window
+from stockpulse.functions.formatting import format_day
+from stockpulse.functions.times import as_date, local_minute, local_time, recent_window
 from stockpulse.operators import activity
 from stockpulse.operators import history as hist
+from stockpulse.operators.leaderboard import leaderboard
 from stockpulse.plans import sqltext as q
 from stockpulse.plans.scoring import prepared_moves, scored
-from stockpulse.session import fresh_dir
+from stockpulse.session import fresh_dir, written
 from stockpulse.sources import tables
 from stockpulse.sources.exports import export_name, read_headed_csv, write_headed_csv
 
@@ -135,7 +139,19 @@ def points_matrix(
 
     Only days and workers with movements that pass the filters appear.
     """
-    return hist.points_matrix(daily_scores(spark, data_dir, start, end, branches, workers))
+    return hist.points_matrix(written(daily_scores(spark, data_dir, start, end, branches, workers), "daily-scores"))
+
+
+def wide_points_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    start: dt.date | str = HISTORY_START,
+    end: dt.date | str = HISTORY_END,
+    columns: Sequence[str] = MATRIX_WORKERS,
+    branches: Sequence[str] | None = None,
+) -> DataFrame:
+    """The matrix as a page shows it: a row per active day and TOTAL, a column for each worker in ``columns``."""
+    return hist.wide_matrix(points_matrix(spark, data_dir, start, end, branches), columns)
 
 
 def filtered_points_matrix(
@@ -179,6 +195,10 @@ def matrix_totals(
     return hist.matrix_totals(daily_scores(spark, data_dir, start, end, branches, workers))
 
 
+WIDE_POINTS_MATRIX_SQL = f"""
+SELECT day, {', '.join(f"coalesce(sum(points) FILTER (worker = '{w}'), 0) AS w{i}" for i, w in enumerate(MATRIX_WORKERS))}
+FROM ({POINTS_MATRIX_SQL}) GROUP BY day"""
+
 MATRIX_TOTALS_SQL = (
     "SELECT worker, " + q.rint("sum(points)", 2) + " AS total, count(*) AS active_days FROM ("
     + SCORE_HISTORY_SQL + ") GROUP BY worker"
@@ -204,6 +224,38 @@ def history_default_window(spark: SparkSession, data_dir: str, as_of: dt.date |
     )
 
 
+STATUS_NOW = dt.datetime(2025, 3, 15, 1, 30, 45, tzinfo=dt.timezone.utc)
+
+
+def page_status(spark: SparkSession, data_dir: str, now: dt.datetime = STATUS_NOW, zone: str = "America/Sao_Paulo",
+                out_dir: str | None = None) -> DataFrame:
+    """Build the live board and the history page's table as of ``now``, and return their status lines.
+
+    Each line has the days read, the refresh minute and time in ``zone``, and the movements read, counted while the
+    page's own table is built (a lost executor's repeated tasks may count twice).  The tables are kept in ``out_dir``,
+    as ``live`` and ``history``.
+    """
+    today, out = now.astimezone(ZoneInfo(zone)).date(), out_dir or fresh_dir(spark, "pages")
+    instant = F.lit(now.astimezone(dt.timezone.utc).isoformat()).cast("timestamp")
+    lines = None
+    for page, (first, last), build in (("live", (today, today), leaderboard), ("history", recent_window(today), hist.daily_history)):
+        seen = Observation(page)
+        build(scored(spark, data_dir, first, last, seen=seen)).write.parquet(os.path.join(out, page))
+        line = spark.range(1).select(
+            F.lit(page).alias("page"), F.lit(first).alias("first_day"), F.lit(last).alias("last_day"),
+            local_minute(instant, zone).alias("refresh_minute"),
+            format_day(local_time(instant, zone), with_time=True).alias("updated_at"),
+            F.format_number(F.lit(seen.get["rows"]), 0).alias("rows_read"))
+        lines = line if lines is None else lines.unionByName(line)
+    return lines
+
+
+PAGE_STATUS_SQL = f"""
+SELECT page, first_day, DATE '2025-03-14' AS last_day, TIMESTAMP '2025-03-14 22:30:00' AS refresh_minute,
+       '14/03/2025 22:30:45' AS updated_at,
+       {q.thousands("(SELECT count(*) FROM stock_moves WHERE CAST(DtNow AS DATE) BETWEEN first_day AND DATE '2025-03-14')", ",")} AS rows_read
+FROM (VALUES ('live', DATE '2025-03-14'), ('history', DATE '2025-03-07')) AS p(page, first_day)"""
+
 HISTORY_DEFAULT_WINDOW_SQL = """
 SELECT DATE '2025-03-13' AS start, DATE '2025-03-20' AS "end", count(*) AS rows
 FROM stock_moves WHERE CAST(DtNow AS DATE) BETWEEN DATE '2025-03-13' AND DATE '2025-03-20'"""

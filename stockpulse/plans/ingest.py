@@ -11,9 +11,11 @@ from stockpulse.sources import schemas, tables
 from stockpulse.sources.exports import write_by_day
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, out: str, day: str, schema) -> DataFrame:
-    """Write partitioned by day and read back: the declared columns first, then any passed-through ones."""
-    write_by_day(df, out, day)
+def _write_and_read(spark: SparkSession, df: DataFrame, out: str, day: str, schema, cluster: tuple[str, ...]) -> DataFrame:
+    """Write partitioned by day and read back: the declared columns first, then any passed-through ones.
+
+    Rows are sorted by worker and branch, so that reports of one of them skip the others' rows."""
+    write_by_day(df, out, day, [c for c in cluster if c in df.columns])
     known = schema.fieldNames()
     back = spark.read.parquet(out)
     return back.select(*known, *[c for c in back.columns if c not in known])
@@ -25,21 +27,21 @@ def ingest_movements(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Columns the source has beyond the declared ones pass through unchanged."""
     out = out_dir or fresh_dir(spark, "prepared-movements")
     prepared = prepare_movements(tables.raw_moves(spark, data_dir, keep_unknown=True))
-    return _write_and_read(spark, prepared, out, "data", schemas.PREPARED_MOVES)
+    return _write_and_read(spark, prepared, out, "data", schemas.PREPARED_MOVES, ("conferente", "local"))
 
 
 def ingest_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read raw stock counts, prepare them and write them partitioned by day."""
     out = out_dir or fresh_dir(spark, "prepared-counts")
     prepared = prepare_counts(tables.raw_counts(spark, data_dir, keep_unknown=True))
-    return _write_and_read(spark, prepared, out, "day", schemas.PREPARED_COUNTS)
+    return _write_and_read(spark, prepared, out, "day", schemas.PREPARED_COUNTS, ("worker", "branch"))
 
 
 def ingest_picks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read raw picking lines, prepare them and write them partitioned by day."""
     out = out_dir or fresh_dir(spark, "prepared-picks")
     prepared = prepare_picks(tables.raw_picks(spark, data_dir, keep_unknown=True))
-    return _write_and_read(spark, prepared, out, "day", schemas.PREPARED_PICKS)
+    return _write_and_read(spark, prepared, out, "day", schemas.PREPARED_PICKS, ("worker", "branch"))
 
 
 INGEST_MOVEMENTS_SQL = q.with_ctes(q.MOVES) + "SELECT * FROM moves"

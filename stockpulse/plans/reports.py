@@ -2,7 +2,8 @@
 
 Counts and picks are prepared once per job, reduced to the activity shape
 and filtered to the report period; every measure is then a short chain of
-aggregates.  The standard period is March 2025 for the report and the year
+aggregates.  Every job takes ``tables.Ingested`` in place of its data folder and
+then reads the ingested tables, without cleaning text again.  The standard period is March 2025 for the report and the year
 2025 for the single-table measures.
 """
 
@@ -17,10 +18,11 @@ from pyspark.sql import functions as F
 from stockpulse.functions.formatting import format_change, format_duration, format_thousands
 from stockpulse.functions.numbers import round_half_even
 from stockpulse.functions.times import as_date, month_bounds, previous_period
-from stockpulse.operators import activity
+from stockpulse.operators import activity, item_days
 from stockpulse.operators.prepare import prepare_counts, prepare_picks
 from stockpulse.plans import sqltext as q
-from stockpulse.sources import tables
+from stockpulse.session import fresh_dir
+from stockpulse.sources import schemas, tables
 
 YEAR_START = dt.date(2025, 1, 1)
 YEAR_END = dt.date(2025, 12, 31)
@@ -40,11 +42,15 @@ Day = dt.date | str
 Period = tuple[dt.date, dt.date]
 
 
-def counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def counts(spark: SparkSession, data_dir: str | tables.Ingested) -> DataFrame:
+    if isinstance(data_dir, tables.Ingested):
+        return activity.count_activity(tables.ingested(spark, data_dir.counts, schemas.PREPARED_COUNTS))
     return activity.count_activity(prepare_counts(tables.raw_counts(spark, data_dir)))
 
 
-def picks(spark: SparkSession, data_dir: str, mode: str = activity.FULL) -> DataFrame:
+def picks(spark: SparkSession, data_dir: str | tables.Ingested, mode: str = activity.FULL) -> DataFrame:
+    if isinstance(data_dir, tables.Ingested):
+        return activity.pick_activity(tables.ingested(spark, data_dir.picks, schemas.PREPARED_PICKS), mode)
     return activity.pick_activity(prepare_picks(tables.raw_picks(spark, data_dir)), mode)
 
 
@@ -209,6 +215,21 @@ def pick_daily_items(
     return activity.daily_items(activity.in_period(picks(spark, data_dir, mode), start, end, worker, branch))
 
 
+def stored_pick_daily_items(
+    spark: SparkSession, data_dir: str | tables.Ingested, start: Day = YEAR_START, end: Day = YEAR_END,
+    worker: str | None = None, branch: str | None = None, items_dir: str | None = None,
+) -> DataFrame:
+    """As pick_daily_items, from bitmaps of each day's products; exact, and without reading the picks again.
+
+    ``items_dir`` names bitmaps stored earlier (``item_days.store``).  Without it, those of all picks are stored first.
+    """
+    if items_dir is None:
+        items_dir = fresh_dir(spark, "item-days")
+        item_days.store(picks(spark, data_dir), items_dir)
+    days = activity.in_period(item_days.stored(spark, items_dir), start, end, worker, branch)
+    return activity.items_summary(item_days.items_per_day(days))
+
+
 def count_daily_items(
     spark: SparkSession, data_dir: str, start: Day = YEAR_START, end: Day = YEAR_END,
     worker: str | None = None, branch: str | None = None,

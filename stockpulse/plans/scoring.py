@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,12 +49,14 @@ def prepared_moves(
     end: dt.date | str | None = None,
     branches: Sequence[str] | None = None,
     prepared_dir: str | None = None,
+    seen: Observation | None = None,
 ) -> DataFrame:
     """Prepared movements, optionally of a day range (pushed into the scan) and of listed branches.
 
     With ``prepared_dir`` (a table written by ``ingest_movements``) the rows
     are read already prepared and the day range prunes whole day partitions;
-    otherwise the raw movements are read and prepared on the fly.
+    otherwise the raw movements are read and prepared on the fly.  ``seen``
+    counts the period's ``rows`` as they are read, before any other filter.
     """
     if (start is None) != (end is None):
         raise ValueError("give both ends of the period, or neither for all movements")
@@ -69,6 +71,8 @@ def prepared_moves(
         if start is not None:
             raw = tables.scan_period(raw, start, end)
         moves = prepare_movements(raw)
+    if seen is not None:
+        moves = moves.observe(seen, F.count(F.lit(1)).alias("rows"))
     if branches is not None:
         moves = moves.where(F.col("local").isin(*branches)) if branches else moves.where(F.lit(False))
     return moves
@@ -82,8 +86,9 @@ def scored(
     branches: Sequence[str] | None = None,
     scale: float = DEFAULT_SCALE,
     prepared_dir: str | None = None,
+    seen: Observation | None = None,
 ) -> DataFrame:
-    moves = prepared_moves(spark, data_dir, start, end, branches, prepared_dir)
+    moves = prepared_moves(spark, data_dir, start, end, branches, prepared_dir, seen)
     return score_movements(moves, weights(spark, data_dir), scale)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +45,19 @@ def read_headed_csv(spark: SparkSession, path: str, schema: StructType) -> DataF
                           .otherwise(F.col(f.name)) for f in schema.fields if isinstance(f.dataType, StringType)})
 
 
-def write_by_day(df: DataFrame, path: str, day: str = "day") -> str:
-    """Write a prepared table partitioned by day (dynamic overwrite: only days present are replaced)."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(path)
+def write_by_day(df: DataFrame, path: str, day: str = "day", cluster: Sequence[str] = (),
+                 block_bytes: int | None = None) -> str:
+    """Write a prepared table partitioned by day (dynamic overwrite: only days present are replaced).
+
+    Rows of a day are sorted by the ``cluster`` columns, which also get bloom
+    filters, so a filter on them skips files, row groups and pages.  A large
+    day spreads over several files.  ``block_bytes`` sets the row-group size.
+    """
+    keys = [day, *cluster]
+    writer = df.repartitionByRange(*keys).sortWithinPartitions(*keys).write.mode("overwrite")
+    for name in cluster:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{name}", "true")
+    if block_bytes:
+        writer = writer.option("parquet.block.size", str(block_bytes))
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(path)
     return path

@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,14 @@ PICKS_TABLE = "pick_tasks"
 WEIGHTS_TABLE = "score_weights"
 
 
+@dataclass(frozen=True)
+class Ingested:
+    """Folders of ingested stock counts and picks, for reports to read in place of a folder of raw tables."""
+
+    counts: str
+    picks: str
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a named table lives under a data folder: ``<dir>/<name>.parquet``."""
     return os.path.join(data_dir, f"{name}.parquet")
@@ -60,6 +69,11 @@ def raw_picks(spark: SparkSession, data_dir: str, keep_unknown: bool = False) ->
     return read_table(spark, table_path(data_dir, PICKS_TABLE), schemas.RAW_PICKS, keep_unknown, ("filial",))
 
 
+def ingested(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A prepared table partitioned by day, with a branch if it has one."""
+    return read_table(spark, path, StructType([f for f in schema.fields if f.name != "day"]), optional=("branch",))
+
+
 def raw_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight sheets.  A missing source is an error, never an empty table."""
     path = table_path(data_dir, WEIGHTS_TABLE)

@@ -76,6 +76,10 @@ PAIRS = [
     (history.filtered_points_matrix, history.FILTERED_POINTS_MATRIX_SQL),
     (reports.filtered_report_rankings, reports.FILTERED_REPORT_RANKINGS_SQL),
     (reports.report_for_worker_and_branch, reports.REPORT_FOR_WORKER_AND_BRANCH_SQL),
+    (history.wide_points_matrix, history.WIDE_POINTS_MATRIX_SQL),
+    (history.page_status, history.PAGE_STATUS_SQL),
+    (reports.stored_pick_daily_items, reports.PICK_DAILY_ITEMS_SQL),
+    (scoring.operation_scores, scoring.OPERATION_SCORES_SQL),
     (audits.ranking_name_conflicts, audits.RANKING_NAME_CONFLICTS_SQL),
     (audits.unreadable_values, audits.UNREADABLE_VALUES_SQL),
     (audits.worker_busy_time, audits.WORKER_BUSY_TIME_SQL),
