@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from stockpulse.plans import audits, history, ingest, reports, scoring, snapshots, streams
+from stockpulse.plans import audits, closing, history, ingest, operations, reports, scoring, snapshots, streams
 
 JOBS = {
     f.__name__: f
@@ -28,6 +28,7 @@ JOBS = {
         snapshots.daily_snapshot_job, snapshots.snapshot_audit, streams.stream_leaderboard,
         history.filtered_points_matrix, reports.filtered_report_rankings, reports.report_for_worker_and_branch,
         history.wide_points_matrix, history.page_status, reports.stored_pick_daily_items, scoring.operation_scores,
-        audits.ranking_name_conflicts, audits.unreadable_values, audits.worker_busy_time,
+        operations.order_turnaround, operations.pace_for_product_mix, operations.items_due_for_count,
+        scoring.weight_change_preview, closing.daily_close, audits.ranking_name_conflicts, audits.unreadable_values, audits.worker_busy_time,
     )
 }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +41,14 @@ def load_weights(raw: DataFrame) -> DataFrame:
     return first.select("dimension", "key", F.coalesce(F.col("_first.factor"), F.lit(1.0)).alias("factor"))
 
 
+def with_changes(weights: DataFrame, changes: Mapping[tuple[str, str], float]) -> DataFrame:
+    """The weights with other factors for some (dimension, key) pairs, added where there is none yet."""
+    new = weights.sparkSession.createDataFrame([(d, k, float(f)) for (d, k), f in changes.items()],
+                                               "dimension string, key string, factor double")
+    new = new.withColumn("key", clean_key("key"))
+    return weights.join(new, ["dimension", "key"], "left_anti").select(*new.columns).unionByName(new)
+
+
 def attach_factors(moves: DataFrame, weights: DataFrame) -> DataFrame:
     """Look up the branch, operation and group factor of every prepared movement.
 

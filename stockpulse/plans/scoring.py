@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +12,14 @@ from pyspark.sql.types import StructType
 from stockpulse.functions.numbers import round_half_even
 from stockpulse.functions.times import as_date, check_period, micros_to_minutes
 from stockpulse.operators import activity
-from stockpulse.operators.leaderboard import labels, leaderboard, podium as top_places, with_lanes
+from stockpulse.operators.leaderboard import labels, leaderboard, podium as top_places, with_lanes, worker_totals
 from stockpulse.operators.prepare import prepare_counts, prepare_movements, prepare_picks
 from stockpulse.operators.scoring import DEFAULT_SCALE, scaled, score_movements
-from stockpulse.operators.weights import DIMENSIONS
+from stockpulse.operators.ranking import global_position
+from stockpulse.operators.weights import DIMENSIONS, with_changes
 from stockpulse.operators.weights import load_weights as prepared_weights
 from stockpulse.plans import sqltext as q
+from stockpulse.session import written
 from stockpulse.sources import tables
 from stockpulse.sources.schemas import PREPARED_MOVES
 
@@ -147,6 +149,46 @@ PERIOD_LEADERBOARD_SQL = q.with_ctes(q.MOVES, q.WEIGHTS, q.SCORED) + q.board(
 )
 
 
+PROPOSED = {("operation", "DEVOLUCAO"): 1.0, ("operation", "EXPEDICAO"): 1.25, ("branch", "CD SUL"): 2.0}
+
+
+def weight_change_preview(
+    spark: SparkSession,
+    data_dir: str,
+    changes: Mapping[tuple[str, str], float] = PROPOSED,
+    start: dt.date | str = YEAR_START,
+    end: dt.date | str = YEAR_END,
+    prepared_dir: str | None = None,
+) -> DataFrame:
+    """Each worker's points and position now and with changed factors, before anything is saved.
+
+    ``changes`` maps (dimension, key) to the proposed factor.  Movements are read and summed once for both boards.
+    """
+    current = weights(spark, data_dir)
+    now = scored(spark, data_dir, start, end, prepared_dir=prepared_dir).withColumn("_now", F.col("raw_points"))
+    both = score_movements(now.drop("points", "raw_points", *[factor for _, factor in DIMENSIONS.values()]),
+                           with_changes(current, changes))
+    totals = written(worker_totals(both, extra={"_now": F.sum("_now")}).select(
+        "worker", scaled(F.col("_now"), DEFAULT_SCALE).alias("now"), F.col("_total").alias("new")), "previewed-totals")
+    placed = totals
+    for name in ("now", "new"):
+        placed = global_position(placed, [F.col(name).desc(), F.col("worker").asc()], name=f"position_{name}")
+    points = [round_half_even(name).cast("long").alias(f"points_{name}") for name in ("now", "new")]
+    return placed.select("worker", points[0], "position_now", points[1], "position_new",
+                         (F.col("position_now") - F.col("position_new")).alias("places_gained"))
+
+
+WEIGHT_CHANGE_PREVIEW_SQL = f"""
+WITH a AS ({PERIOD_LEADERBOARD_SQL}),
+b AS ({q.with_ctes(q.MOVES, q.WEIGHTS.replace("weights AS", "saved AS", 1), """proposed(dimension, key, factor) AS (
+  VALUES ('operation', 'DEVOLUCAO', 1.0::DOUBLE), ('operation', 'EXPEDICAO', 1.25), ('branch', 'CD SUL', 2.0))""",
+"""weights AS (SELECT * FROM saved ANTI JOIN proposed USING (dimension, key) UNION ALL SELECT * FROM proposed)""", q.SCORED)
++ q.board("data BETWEEN DATE '2025-01-01' AND DATE '2025-12-31'")})
+SELECT worker, a.points AS points_now, a.position AS position_now, b.points AS points_new, b.position AS position_new,
+       a.position - b.position AS places_gained
+FROM a JOIN b USING (worker)"""
+
+
 def live_leaderboard(
     spark: SparkSession,
     data_dir: str,

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from stockpulse.plans import audits, history, ingest, reports, scoring, snapshots, streams
+from stockpulse.plans import audits, closing, history, ingest, operations, reports, scoring, snapshots, streams
 from tests.helpers import assert_matches_sql, duck, rows_of
 
 PAIRS = [
@@ -80,6 +80,11 @@ PAIRS = [
     (history.page_status, history.PAGE_STATUS_SQL),
     (reports.stored_pick_daily_items, reports.PICK_DAILY_ITEMS_SQL),
     (scoring.operation_scores, scoring.OPERATION_SCORES_SQL),
+    (operations.order_turnaround, operations.ORDER_TURNAROUND_SQL),
+    (operations.pace_for_product_mix, operations.PACE_FOR_PRODUCT_MIX_SQL),
+    (operations.items_due_for_count, operations.ITEMS_DUE_FOR_COUNT_SQL),
+    (scoring.weight_change_preview, scoring.WEIGHT_CHANGE_PREVIEW_SQL),
+    (closing.daily_close, closing.DAILY_CLOSE_SQL),
     (audits.ranking_name_conflicts, audits.RANKING_NAME_CONFLICTS_SQL),
     (audits.unreadable_values, audits.UNREADABLE_VALUES_SQL),
     (audits.worker_busy_time, audits.WORKER_BUSY_TIME_SQL),
