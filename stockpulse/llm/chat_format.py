@@ -1,8 +1,8 @@
 """Chat formatting: conversations as one marked text each, with a loss mask aligned to token offsets.
 
-A turn reads ``<|im_start|>role``, a line break, the text, ``<|im_end|>`` and a line break. Inside roles and
-texts a backslash is put between ``<`` and ``|`` (after any that are there), so no content can pass for a
-control string and ``turns`` gets back exactly what went in.
+A turn reads ``<|im_start|>role<|im_sep|>text<|im_end|>`` and a line break. Control strings are tokens of their own, so no
+token holds both a part of a text and something beside it. Inside roles and texts a backslash is put between ``<`` and
+``|`` (after any that are there), so no content can pass for a control string and ``turns`` gets back exactly what went in.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, processors
 
-START, END = "<|im_start|>", "<|im_end|>"
+START, BETWEEN, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 VOCABULARY = "byte_bpe_50k.json"
 SLICE = 64
 FORMATTED = "conv_id long, text string, token_ids array<int>, loss_mask array<boolean>, loss_spans array<struct<start:int,end:int>>"
@@ -36,7 +36,7 @@ def render(conversation: Sequence[tuple[str, str]]) -> tuple[str, list[tuple[int
     """A whole conversation's text, and the place of each turn's text in it."""
     out, spans, at = [], [], 0
     for role, text in conversation:
-        head = f"{START}{escaped(role.replace(chr(92), chr(92) * 2).replace(chr(10), chr(92) + 'n'))}\n"
+        head = f"{START}{escaped(role)}{BETWEEN}"
         body = escaped(text)
         spans.append((at + len(head), at + len(head) + len(body)))
         out += [head, body, END, "\n"]
@@ -46,28 +46,27 @@ def render(conversation: Sequence[tuple[str, str]]) -> tuple[str, list[tuple[int
 
 def turns(formatted: str) -> list[tuple[str, str]]:
     """The roles and texts of a formatted conversation."""
-    found = re.findall(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", formatted, re.DOTALL)
-    return [(re.sub(r"\\(.)", lambda m: "\n" if m[1] == "n" else m[1], unescaped(role)), unescaped(text))
-            for role, text in found]
+    found = re.findall(r"<\|im_start\|>(.*?)<\|im_sep\|>(.*?)<\|im_end\|>\n", formatted, re.DOTALL)
+    return [(unescaped(role), unescaped(text)) for role, text in found]
 
 
 def chat_tokenizer(tokenizer_dir: str) -> Tokenizer:
     """The byte-level tokenizer with the control strings as single tokens and offsets that keep white space."""
     tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir, VOCABULARY))
     tokenizer.post_processor = processors.ByteLevel(trim_offsets=False)
-    tokenizer.add_special_tokens([START, END])
+    tokenizer.add_special_tokens([START, BETWEEN, END])
     return tokenizer
 
 
 def aligned(offsets: Sequence[tuple[int, int]], spans: Sequence[tuple[int, int]]) -> tuple[list[bool], list[dict]]:
-    """The tokens that meet the given spans of text, and the text under them within the spans."""
+    """The tokens that meet the given spans of text, and the places of the text under them."""
     starts, ends = [a for a, _ in offsets], [b for _, b in offsets]
     mask, under = [False] * len(offsets), []
     for start, end in spans:
         first, last = bisect_right(ends, start), bisect_left(starts, end)
         if first < last and start < end:
             mask[first:last] = [True] * (last - first)
-            under.append({"start": max(start, starts[first]), "end": min(end, ends[last - 1])})
+            under.append({"start": starts[first], "end": ends[last - 1]})
     return mask, under
 
 
@@ -76,8 +75,8 @@ def formatted(conversations: DataFrame, tokenizer_dir: str | None = None, learn:
 
     ``conversations`` has a row per turn: conv_id, turn, role, text. Rows go by turn; equal or null turns (first) by
     role and text, and repeated rows all count. Null roles and texts are empty; rows without conv_id form one
-    conversation. ``loss_spans`` are the places in ``text`` under the mask. A token that reaches over a turn's edge is
-    in the mask, and its span is cut at the edge. Other columns aren't read. ``tokenizer_dir`` defaults to $TOKENIZER_DIR.
+    conversation. ``loss_spans`` are the places in ``text`` of the tokens in the mask, which together are exactly the texts
+    to learn from. Other columns aren't read. ``tokenizer_dir`` defaults to $TOKENIZER_DIR.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     text = {name: F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")}

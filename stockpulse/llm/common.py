@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +31,23 @@ def text_rows(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
                      F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
 
 
+def keyed(df: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: a number for each row, unique and the same at every read.
+
+    It is made of the row's file and its place there. What isn't read from files is written first. The files are numbered in
+    a table of one row each.
+    """
+    try:
+        df.select("_metadata.row_index", "_metadata.file_path").schema
+    except AnalysisException:
+        df = stored(df, "rows")
+    placed = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    files = stored(placed.select("_file").distinct().select(
+        "_file", F.row_number().over(Window.orderBy("_file")).cast("long").alias("_number")), "files")
+    return placed.join(files, "_file").select(
+        *(df[c] for c in df.columns), (F.shiftleft("_number", 40) + F.col("_place")).alias(name))
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a string column as one array, and the offsets that bound each row."""
     column = column.cast(pa.large_binary())

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,6 +87,25 @@ def scored(docs: DataFrame, labels: DataFrame, most: int = LABELLED, threshold:
         (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
+def accepted(docs: DataFrame, labels: DataFrame, most: int = LABELLED, threshold: float = THRESHOLD, id_col: str = "doc_id",
+             text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that score ``threshold`` or more, as they are.
+
+    Each row is judged by its own text, so rows without an id or with a shared one are treated like any other. Scores are
+    those of ``scored``.
+    """
+    model = learned(text_rows(docs, id_col, text_col), labels, most)
+
+    def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pc.fill_null(batch.column(text_col), "")
+            good = [model.score(features(data, offsets)) >= threshold for _, _, data, offsets in chunks(texts)]
+            if good:
+                yield batch.filter(pa.array(np.concatenate(good)))
+
+    return docs.mapInArrow(judged, docs.schema)
+
+
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of all documents, learned from the labelled ones."""
     return scored(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/labels.parquet"))
