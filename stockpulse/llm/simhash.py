@@ -4,7 +4,8 @@ Fingerprints that differ in at most k of 64 bits agree on at least one of k + 1
 per range. Its upper part splits fingerprints by their range's Hamming distance to fixed vantage points: for equal
 ranges these distances are equal, so the triangle bound leaves one shard to query in each tree and none beyond its
 boundary. Within a shard, fingerprints with the same range are ordered by the full distance to a vantage point of
-their own. Only those whose distances differ by at most k can be neighbours, and they are compared exactly.
+their own. Only those whose distances differ by at most k can be neighbours, and they are compared exactly. A range
+with many fingerprints is first parted by further bits, in the same way.
 
 Each shard reports a spanning set of links instead of all pairs, so a group of many near copies stays small.
 """
@@ -25,6 +26,8 @@ from stockpulse.llm.components import components
 
 BITS = 64
 SEED = 42
+#: Fingerprints that are searched together from one vantage point; larger groups are parted by further bits.
+CROWDED = 500
 #: Vantage points of the upper part: bit patterns, cut to a range's width.
 VANTAGE = (0x0000000000000000, 0x00FF00FF00FF00FF, 0x0F0F0F0F0F0F0F0F, 0x3333333333333333, 0x5555555555555555)
 
@@ -74,15 +77,53 @@ def spanning_links(prints: np.ndarray, most: int) -> list[tuple[int, int]]:
     return links
 
 
+def spanning(links: np.ndarray, size: int) -> np.ndarray:
+    """Those of ``links`` that connect what the ones before them leave apart."""
+    above = list(range(size))
+
+    def top(x: int) -> int:
+        while above[x] != x:
+            above[x] = x = above[above[x]]
+        return x
+
+    kept = []
+    for k, (a, b) in enumerate(links.tolist()):
+        a, b = top(a), top(b)
+        if a != b:
+            above[a] = b
+            kept.append(k)
+    return links[kept]
+
+
+def crowded_links(prints: np.ndarray, most: int) -> np.ndarray:
+    """Links that connect all of many distinct ``prints`` within ``most`` bits, as pairs of places.
+
+    The bits in which any of them differ are dealt into one more set than ``most``. Neighbours agree on a whole set, so each
+    set parts the prints into smaller groups to search, and those that are still crowded are parted again.
+    """
+    varying = int(np.bitwise_or.reduce(prints ^ prints[0]))
+    places = [b for b in range(BITS) if varying >> b & 1]
+    if len(places) <= most:  # all are neighbours
+        return np.stack([np.zeros(len(prints) - 1, np.int64), np.arange(1, len(prints))], 1)
+    found = []
+    for k in range(most + 1):
+        agreed = prints & np.uint64(sum(1 << b for b in places[k::most + 1]))
+        order = np.argsort(agreed, kind="stable")
+        found.append(order[linked(agreed[order], prints[order], most)])
+    return spanning(np.concatenate(found), len(prints))
+
+
 def linked(ranges: np.ndarray, prints: np.ndarray, most: int) -> np.ndarray:
     """Links within runs of equal ``ranges`` (sorted), as pairs of places."""
     heads = np.flatnonzero(np.concatenate([[True], ranges[1:] != ranges[:-1]]))
     sizes = np.diff(np.append(heads, len(ranges)))
+    few, many = (sizes > 2) & (sizes <= CROWDED), sizes > CROWDED
     pairs = heads[sizes == 2]
     pairs = pairs[np.bitwise_count(prints[pairs] ^ prints[pairs + 1]) <= most]
-    found = [(h + a, h + b) for h, n in zip(heads[sizes > 2].tolist(), sizes[sizes > 2].tolist())
+    found = [(h + a, h + b) for h, n in zip(heads[few].tolist(), sizes[few].tolist())
              for a, b in spanning_links(prints[h:h + n], most)]
-    return np.concatenate([np.stack([pairs, pairs + 1], 1), np.array(found, np.int64).reshape(-1, 2)])
+    split = [h + crowded_links(prints[h:h + n], most) for h, n in zip(heads[many].tolist(), sizes[many].tolist())]
+    return np.concatenate([np.stack([pairs, pairs + 1], 1), np.array(found, np.int64).reshape(-1, 2), *split])
 
 
 def near_links(nodes: DataFrame, most: int) -> DataFrame:

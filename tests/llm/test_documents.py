@@ -20,7 +20,7 @@ from stockpulse.llm.packing import packed
 from stockpulse.llm.perfect_hash import build, slots
 from stockpulse.llm.quality import scored
 from stockpulse.llm.sharding import sharded
-from stockpulse.llm.simhash import near_duplicates
+from stockpulse.llm.simhash import linked, near_duplicates
 from stockpulse.llm.tokens import encoder
 
 SCHEMA = "doc_id long, text string, bucket string, rank string, size string"
@@ -89,6 +89,21 @@ def test_fingerprints_and_groups(spark):
     assert [found[i]["component_id"] for i in range(len(texts))] == group
 
 
+@pytest.mark.parametrize("flips", [3, 6, 40])
+def test_crowded_ranges_lose_no_link(flips):
+    r = random.Random(flips)
+    prints = sorted({sum(1 << b for b in r.sample(range(40), r.randrange(flips))) for _ in range(2500)})
+    held = np.array(prints, np.uint64)
+    links = linked(np.zeros(len(held)), held, 3)
+    assert len(links) < len(held) and (np.bitwise_count(held[links[:, 0]] ^ held[links[:, 1]]) <= 3).all()
+    group = np.arange(len(held))
+    for a, b in links:
+        group[group == group[b]] = group[a]
+    for k in range(len(held)):
+        near = np.bitwise_count(held ^ held[k]) <= 3
+        assert (group[near] == group[k]).all()
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, k) for k in range(101, 120)] + [(7, 7), (101, 100)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
