@@ -9,7 +9,7 @@ JOBS = {
     for f in (
         scoring.load_weights, scoring.scored_movements, scoring.period_leaderboard, scoring.live_leaderboard,
         scoring.podium, scoring.leaderboard_labels, scoring.monthly_leaderboard, scoring.branch_leaderboards,
-        scoring.daily_leaderboards, scoring.branch_choices, scoring.unmatched_weight_keys, scoring.worker_scorecard,
+        scoring.daily_leaderboards, scoring.lead_changes, scoring.branch_choices, scoring.unmatched_weight_keys, scoring.worker_scorecard,
         history.score_history, history.member_history, history.points_matrix, history.matrix_totals,
         history.history_export, history.history_default_window, history.history_worker_choices, history.history_branch_choices,
         reports.count_metrics, reports.pick_metrics, reports.pick_scan_metrics, reports.count_worker_ranking,

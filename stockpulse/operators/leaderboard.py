@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stockpulse.functions.formatting import leaderboard_label
@@ -91,3 +91,61 @@ def podium(board: DataFrame, places: int = 3) -> DataFrame:
 def labels(board: DataFrame) -> DataFrame:
     """Per worker: lane and 'NAME - Pontos: 1,234 - Mov.: 56'."""
     return board.select("worker", "lane", leaderboard_label("worker", "points", "movement_rows").alias("label"))
+
+
+def lead_stints(scored: DataFrame, scale: float = DEFAULT_SCALE) -> DataFrame:
+    """Who led each day's race, minute by minute: one row per unbroken stretch of one leader.
+
+    A movement counts from its minute to the end of its day.  The leader has the highest unrounded
+    total; ties go to the first name.  Rows without a day are left out.
+
+    Totals only change in minutes with movements, so each worker's day is a few level pieces.  Before
+    they are laid out by minute, every hour drops the pieces below a total that some worker kept up for
+    that whole hour: they cannot lead.  What remains is a handful of contenders, whatever the staff.
+    """
+    changes = (
+        scored.where(F.col("data").isNotNull())
+        .groupBy(
+            F.col("data").alias("day"),
+            F.col("conferente").alias("worker"),
+            (F.hour("data_hora_mov") * 60 + F.minute("data_hora_mov")).alias("minute"),
+        )
+        .agg(F.sum("raw_points").alias("_raw"))
+    )
+    worker_day = Window.partitionBy("day", "worker").orderBy("minute")
+    levels = changes.select(
+        "day", "worker", "minute",
+        F.coalesce(F.lead("minute").over(worker_day), F.lit(24 * 60)).alias("until"),
+        scaled(F.sum("_raw").over(worker_day), scale).alias("total"),
+    )
+    pieces = levels.withColumn("hour", F.explode(F.expr("sequence(minute div 60, (until - 1) div 60)"))).select(
+        "day", "hour", "worker", "total",
+        F.greatest("minute", F.col("hour") * 60).alias("minute"),
+        F.least("until", F.col("hour") * 60 + 60).alias("until"),
+    )
+    kept_up = (
+        pieces.groupBy("day", "hour", "worker").agg(F.min("total").alias("low"), F.min("minute").alias("since"))
+        .where(F.col("since") == F.col("hour") * 60)
+        .groupBy("day", "hour").agg(F.max("low").alias("low"))
+    )
+    contenders = pieces.join(kept_up, ["day", "hour"], "left").where("low IS NULL OR total >= low")
+    leaders = (
+        contenders.withColumn("minute", F.explode(F.expr("sequence(minute, until - 1)")))
+        .groupBy("day", "minute")
+        .agg(F.min(F.struct((-F.col("total")).alias("behind"), "worker", "total")).alias("top"))
+        .select("day", "minute", "top.worker", "top.total")
+    )
+    race = Window.partitionBy("day").orderBy("minute")
+    started = leaders.withColumn("_before", F.lag("worker").over(race)).where(~F.col("worker").eqNullSafe(F.col("_before")))
+
+    def clock(minute):
+        return F.col("day").cast("timestamp_ntz") + F.make_dt_interval(mins=minute)
+
+    return started.select(
+        "day",
+        F.row_number().over(race).alias("stint"),
+        "worker",
+        clock(F.col("minute")).alias("started_at"),
+        clock(F.lead("minute").over(race)).alias("ended_at"),
+        round_half_even("total").cast("long").alias("points"),
+    )

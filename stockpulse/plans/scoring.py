@@ -12,7 +12,9 @@ from pyspark.sql.types import StructType
 from stockpulse.functions.numbers import round_half_even
 from stockpulse.functions.times import as_date, check_period, micros_to_minutes
 from stockpulse.operators import activity
-from stockpulse.operators.leaderboard import labels, leaderboard, podium as top_places, with_lanes, worker_totals
+from stockpulse.operators.leaderboard import (
+    labels, lead_stints, leaderboard, podium as top_places, with_lanes, worker_totals,
+)
 from stockpulse.operators.prepare import prepare_counts, prepare_movements, prepare_picks
 from stockpulse.operators.scoring import DEFAULT_SCALE, scaled, score_movements
 from stockpulse.operators.ranking import global_position
@@ -276,6 +278,35 @@ DAILY_LEADERBOARDS_SQL = q.with_ctes(q.MOVES, q.WEIGHTS, q.SCORED) + (
 )
 
 
+def lead_changes(spark: SparkSession, data_dir: str, scale: float = DEFAULT_SCALE) -> DataFrame:
+    """Every day's race replayed: who led on points, from when until when, and with how many points they took the lead.
+
+    The last stretch of a day has no end; its leader won the day.
+    """
+    return lead_stints(scored(spark, data_dir, scale=scale), scale)
+
+
+LEAD_CHANGES_SQL = q.with_ctes(q.MOVES, q.WEIGHTS, q.SCORED) + f""",
+changes AS (
+  SELECT data AS day, date_trunc('minute', data_hora_mov) AS minute, conferente AS worker, sum(raw_points) AS raw
+  FROM scored WHERE data IS NOT NULL GROUP BY ALL
+), totals AS (
+  SELECT day, minute, worker, sum(raw) OVER w / 10 AS total, lead(minute) OVER w AS until
+  FROM changes WINDOW w AS (PARTITION BY day, worker ORDER BY minute)
+), leaders AS (
+  SELECT m.day, m.minute, t.worker, t.total
+  FROM (SELECT DISTINCT day, minute FROM changes) m
+  JOIN totals t ON t.day = m.day AND t.minute <= m.minute AND (t.until IS NULL OR t.until > m.minute)
+  QUALIFY row_number() OVER (PARTITION BY m.day, m.minute ORDER BY t.total DESC, t.worker) = 1
+), started AS (
+  SELECT * FROM leaders
+  QUALIFY worker IS DISTINCT FROM lag(worker) OVER (PARTITION BY day ORDER BY minute)
+)
+SELECT day, CAST(row_number() OVER w AS INTEGER) AS stint, worker, minute AS started_at,
+       lead(minute) OVER w AS ended_at, CAST({q.rint('total')} AS BIGINT) AS points
+FROM started WINDOW w AS (PARTITION BY day ORDER BY minute)"""
+
+
 def branch_choices(spark: SparkSession, data_dir: str, as_of: dt.date | str = LIVE_DAY) -> DataFrame:
     """The live board's branch filter choices: distinct cleaned branches of the day."""
     moves = prepared_moves(spark, data_dir, as_of, as_of)

@@ -20,6 +20,7 @@ PAIRS = [
     (scoring.monthly_leaderboard, scoring.MONTHLY_LEADERBOARD_SQL),
     (scoring.branch_leaderboards, scoring.BRANCH_LEADERBOARDS_SQL),
     (scoring.daily_leaderboards, scoring.DAILY_LEADERBOARDS_SQL),
+    (scoring.lead_changes, scoring.LEAD_CHANGES_SQL),
     (scoring.branch_choices, scoring.BRANCH_CHOICES_SQL),
     (scoring.unmatched_weight_keys, scoring.UNMATCHED_WEIGHT_KEYS_SQL),
     (scoring.worker_scorecard, scoring.WORKER_SCORECARD_SQL),

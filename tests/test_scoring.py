@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stockpulse.operators import history as hist
-from stockpulse.operators.leaderboard import labels, leaderboard, podium, with_lanes
+from stockpulse.operators.leaderboard import labels, lead_stints, leaderboard, podium, with_lanes
 from stockpulse.operators.prepare import prepare_movements
 from stockpulse.operators.scoring import score_movements
 from stockpulse.operators.weights import load_weights
@@ -164,3 +164,15 @@ def test_ingest_passes_unknown_columns_through(spark, tmp_path):
     out = ingest_movements(spark, str(folder), out_dir=str(tmp_path / "out"))
     assert out.columns == schemas.PREPARED_MOVES.fieldNames() + ["Lote"]
     assert out.count() == len(GOLDEN_MOVES) and {r.Lote for r in out.collect()} == {"L1"}
+
+
+def test_lead_changes_on_drops_and_ties(spark):
+    # Invented race: BIA ties with ANA, falls back by a return, and a row without a time counts for nobody.
+    rows = [("BIA", "2024-01-10 08:00:59", 50.0), ("ANA", "2024-01-10 10:30:00", 50.0), ("BIA", "2024-01-10 10:31:10", 30.0),
+            ("BIA", "2024-01-10 23:59:59", -70.0), ("BIA", None, 900.0), ("ANA", "2024-01-11 00:00:00", -10.0)]
+    scored = spark.createDataFrame(rows, "conferente string, at string, raw_points double").select(
+        "*", F.col("at").cast("timestamp_ntz").alias("data_hora_mov"), F.col("at").cast("date").alias("data"))
+    got = [(r.day.day, r.stint, r.worker, f"{r.started_at:%H:%M}", r.ended_at and f"{r.ended_at:%H:%M}", r.points)
+           for r in lead_stints(scored).orderBy("day", "stint").collect()]
+    assert got == [(10, 1, "BIA", "08:00", "10:30", 5), (10, 2, "ANA", "10:30", "10:31", 5), (10, 3, "BIA", "10:31", "23:59", 8),
+                   (10, 4, "ANA", "23:59", None, 5), (11, 1, "ANA", "00:00", None, -1)]
