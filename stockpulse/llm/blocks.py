@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stockpulse.llm.common import chunks, stored
+from stockpulse.llm.common import attached, chunks, stored
 from stockpulse.llm.hashing import BYTE_VALUES, SPACED, prefix, spans, windows, words
 
 BLOCKS = "doc_id long, anchor long, block long, start int, size int"
@@ -85,38 +85,41 @@ def suspects(docs: DataFrame, units: Units, width: int, gram: int) -> DataFrame:
     """The blocks whose anchor occurs more than once, with what is known of each.
 
     ``copies`` counts the block's occurrences, ``first`` is the earliest of them, and ``kinds`` counts the
-    different blocks with the same anchor. Counts are combined before each shuffle, and the joins leave
-    hot anchors to Spark's splitting of skewed partitions.
+    different blocks with the same anchor. Counts are combined before each shuffle and stored, so that the joins
+    can deal frequent anchors and blocks over many tasks.
     """
-    repeated = (all_blocks(docs, units, width, gram).groupBy("anchor").agg(F.count("*").alias("n"))
-                .where("n > 1").select("anchor"))
-    found = stored(all_blocks(docs, units, width, gram).join(repeated, "anchor"), "blocks")
-    kinds = found.groupBy("anchor", "block").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first"))
-    per_anchor = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"))
-    return found.join(kinds, ["anchor", "block"]).join(per_anchor, "anchor")
+    repeated = stored(all_blocks(docs, units, width, gram).groupBy("anchor").agg(F.count("*").alias("n"))
+                      .where("n > 1"), "anchors")
+    found = stored(attached(all_blocks(docs, units, width, gram), repeated, ["anchor"], "n").drop("n"), "blocks")
+    different = stored(found.groupBy("anchor", "block").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "start")).alias("first")), "kinds")
+    per_anchor = stored(different.groupBy("anchor").agg(F.count("*").alias("kinds")), "kinds")
+    known = stored(attached(different.select("*", "first.*"), per_anchor, ["anchor"], "kinds")
+                   .drop("doc_id", "start"), "kinds")
+    return attached(found, known, ["anchor", "block"], "copies")
 
 
 def open_windows(docs: DataFrame, edges: DataFrame, cut: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
     """Apply ``cut`` to the texts that have unsettled blocks.
 
-    ``edges`` has doc_id, anchor, start and size. ``cut`` gets the ids, a chunk's bytes and offsets, and for
-    each block the number of its text, its anchor, start and size.
+    ``edges`` has doc_id, anchor, start, size and what else ``cut`` needs. ``cut`` gets the ids, a chunk's bytes and
+    offsets, and for each block the number of its text, its anchor, start and size, and the other columns.
     """
-    lists = edges.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "size")).alias("edges"))
+    columns = ["anchor", "start", "size", *(c for c in edges.columns if c not in ("doc_id", "anchor", "start", "size"))]
+    lists = edges.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("edges"))
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             column = batch.column("edges")
             items = column.flatten()
-            anchor, start, size = (items.field(k).to_numpy(zero_copy_only=False) for k in range(3))
+            anchor, start, size, *more = (items.field(k).to_numpy(zero_copy_only=False) for k in range(len(columns)))
             ends = np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))])
             for row, end, data, offsets in chunks(batch.column("text")):
                 own = slice(ends[row], ends[end])
                 text = np.repeat(np.arange(end - row), np.diff(ends[row:end + 1]))
                 yield cut(ids[row:end], data, offsets, text, anchor[own], start[own].astype(np.int64),
-                          size[own].astype(np.int64))
+                          size[own].astype(np.int64), *(values[own] for values in more))
 
     return docs.join(lists, "doc_id").select("doc_id", "text", "edges").mapInArrow(opened, schema)
 

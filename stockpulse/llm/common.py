@@ -67,6 +67,22 @@ def chunks(column: pa.Array, most: int = CHUNK_BYTES) -> Iterator[tuple[int, int
         row = end
 
 
+def attached(rows: DataFrame, facts: DataFrame, keys: list[str], count: str, share: int = 1000) -> DataFrame:
+    """``rows`` (places: doc_id, start) with the columns of ``facts``, which has one row for each key; other rows go.
+
+    ``count`` says how many of ``rows`` have the key. A key with over a ``share``-th of all is dealt over several parts,
+    each with a copy of its facts, so no key is one task's work. There are at most ``share`` such keys, so their list is
+    broadcast. ``facts`` is read three times; pass a stored table. ``rows`` is read once.
+    """
+    total = facts.agg(F.sum(count)).first()[0] or 0
+    parts = F.ceil(F.col(count) / max(total // share, 1)).cast("int")
+    frequent = facts.select(*keys, parts.alias("_parts")).where("_parts > 1")
+    dealt = rows.join(F.broadcast(frequent), keys, "left").withColumn("_part", F.coalesce(
+        F.pmod(F.xxhash64("doc_id", "start"), F.col("_parts")).cast("int"), F.lit(0))).drop("_parts")
+    copies = facts.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt.join(copies, [*keys, "_part"]).drop("_part")
+
+
 def numbered(df: DataFrame, keys: list[str], order: list[str], name: str, spread: int = 64) -> DataFrame:
     """Add ``name``: the row's place, gapless from 0, among the rows with equal ``keys``.
 

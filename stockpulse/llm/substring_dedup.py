@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.llm.blocks import covered, marked, open_windows, spread_out, suspects, word_units
-from stockpulse.llm.common import stored, text_rows
+from stockpulse.llm.common import attached, stored, text_rows
 from stockpulse.llm.hashing import prefix, windows
 
 GRAM = 6
@@ -41,11 +41,11 @@ def repeated_factors(docs: DataFrame, width: int) -> DataFrame:
              pa.array(content.view(np.int64)), pa.array(window - bounds[text[owner]], pa.int32())],
             ["doc_id", "anchor", "content", "start"])
 
-    single = stored(open_windows(docs, blocks.where("not known"), hashed,
+    single = stored(open_windows(docs, blocks.where("not known").drop("known"), hashed,
                                  "doc_id long, anchor long, content long, start int"), "boundaries")
-    first = (single.groupBy("anchor", "content").agg(F.min(here).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").drop("n"))
-    late = single.join(first, ["anchor", "content"]).where(here != F.col("first"))
+    first = stored(single.groupBy("anchor", "content").agg(F.min(here).alias("first"), F.count("*").alias("n"))
+                   .where("n > 1"), "boundaries")
+    late = attached(single, first, ["anchor", "content"], "n").where(here != F.col("first"))
     return (blocks.where("known").select("doc_id", "start", "size")
             .unionByName(late.select("doc_id", "start", F.lit(1).alias("size"))))
 

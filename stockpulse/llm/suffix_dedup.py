@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockpulse.llm.blocks import byte_units, covered, marked, open_windows, suspects
-from stockpulse.llm.common import stored, text_rows, utf8
+from stockpulse.llm.common import attached, stored, text_rows, utf8
 from stockpulse.llm.hashing import BYTE_VALUES, prefix, windows
 from stockpulse.llm.suffix_array import repeated, suffix_array
 
@@ -28,18 +28,19 @@ CROWDED = 2000
 #: Windows in a run of a crowded anchor.
 RUN = 8
 RESULT = "doc_id long, kept binary, n_bytes long, n_removed long, spans array<struct<start:int,end:int>>"
-PIECES = "doc_id long, anchor long, start int, piece binary"
+PIECES = "doc_id long, anchor long, start int, piece binary, crowded boolean"
 PLACES = "doc_id long, start int"
 
 
-def pieces(ids, data, offsets, text, anchor, start, size, width) -> pa.RecordBatch:
+def pieces(ids, data, offsets, text, anchor, start, size, crowded, width) -> pa.RecordBatch:
     """The bytes under each block's windows."""
     begin = start + offsets[text]
     whole = data.tobytes()
     cut = [whole[a:b] for a, b in zip(begin.tolist(), (begin + size + width - 1).tolist())]
     return pa.RecordBatch.from_arrays([pa.array(ids[text], pa.int64()), pa.array(anchor, pa.int64()),
-                                       pa.array(start, pa.int32()), pa.array(cut, pa.binary())],
-                                      ["doc_id", "anchor", "start", "piece"])
+                                       pa.array(start, pa.int32()), pa.array(cut, pa.binary()),
+                                       pa.array(crowded, pa.bool_())],
+                                      ["doc_id", "anchor", "start", "piece", "crowded"])
 
 
 def joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,12 +118,13 @@ def by_hash(found: DataFrame, width: int) -> DataFrame:
         hashed, "doc_id long, anchor long, start int, content array<long>"), "runs")
     kinds = stored(runs.groupBy("anchor", "content").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "start")).alias("first")), "runs")
-    settled = runs.join(kinds.where("n > 1").select("anchor", "content"), ["anchor", "content"]).select(
+    settled = attached(runs, kinds.where("n > 1").drop("first"), ["anchor", "content"], "n").select(
         "doc_id", "start", F.size("content").alias("size"))
-    single = kinds.select("anchor", "n", "first", F.posexplode("content").alias("at", "window"))
-    often = single.groupBy("anchor", "window").agg(F.sum("n").alias("n")).where("n > 1").drop("n")
-    return settled.unionByName(single.where("n = 1").join(often, ["anchor", "window"]).select(
-        "first.doc_id", (F.col("first.start") + F.col("at")).alias("start"), F.lit(1).alias("size")))
+    single = kinds.select("anchor", "n", "first.*", F.posexplode("content").alias("at", "window"))
+    often = stored(single.groupBy("anchor", "window").agg(F.sum("n").alias("all"), F.count_if(F.col("n") == 1).alias("once"))
+                   .where("all > 1 and once > 0").drop("all"), "runs")
+    return settled.unionByName(attached(single.where("n = 1"), often, ["anchor", "window"], "once").select(
+        "doc_id", (F.col("start") + F.col("at")).alias("start"), F.lit(1).alias("size")))
 
 
 def repeated_strings(docs: DataFrame, width: int) -> DataFrame:
@@ -132,13 +134,13 @@ def repeated_strings(docs: DataFrame, width: int) -> DataFrame:
                     .where("copies > 1 or kinds > 1")
                     .select("doc_id", "anchor", "start", "size", "copies", "kinds", "leads"), "repeats")
     # One copy of each different block stands for all of them.
-    edges = blocks.where("leads and kinds > 1")
+    edges = blocks.where("leads and kinds > 1").select(
+        "doc_id", "anchor", "start", "size", (F.col("kinds") > CROWDED).alias("crowded"))
     found = stored(open_windows(docs, edges, lambda *a: pieces(*a, width), PIECES), "pieces")
-    crowded = edges.where(F.col("kinds") > CROWDED).select("anchor").distinct()
-    places = by_sorting(found.join(crowded, "anchor", "left_anti"), width)
+    places = by_sorting(found.where("not crowded"), width)
     return (blocks.where("copies > 1").select("doc_id", "start", "size")
             .unionByName(places.select("doc_id", "start", F.lit(1).alias("size")))
-            .unionByName(by_hash(found.join(crowded, "anchor", "left_semi"), width)))
+            .unionByName(by_hash(found.where("crowded"), width)))
 
 
 def without_repeated_strings(docs: DataFrame, width: int = 200, id_col: str = "doc_id",
