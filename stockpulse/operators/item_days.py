@@ -3,6 +3,10 @@
 Every item gets a number once and keeps it, so bitmaps of different days and
 runs can be merged.  A report over stored days unites bitmaps and counts bits;
 it never reads the facts, and its result is exact under every filter.
+
+A bitmap is kept as its 64-bit words that hold an item, one row each, so a
+worker who picks ten products a day costs ten short rows at most, however many
+products there are, and words unite in a hash aggregate without sorting.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from stockpulse.sources.exports import write_by_day
 
 NUMBERS, DAYS = "numbers", "days"
 NUMBERS_SCHEMA = "item string, number long"
-DAYS_SCHEMA = "worker string, branch string, bucket long, bits binary"
+DAYS_SCHEMA = "worker string, branch string, word long, bits long"
 
 
 def _numbers(spark: SparkSession, path: str) -> DataFrame:
@@ -44,17 +48,17 @@ def store(rows: DataFrame, path: str) -> None:
     branch = F.col("branch") if "branch" in rows.columns else F.lit(None).cast("string")
     numbered = rows.where("day is not null").select("day", "worker", branch.alias("branch"), "item").distinct().join(
         _numbers(spark, path), "item", "left")
-    sets = numbered.groupBy("day", "worker", "branch", F.bitmap_bucket_number("number").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("bits"))
+    sets = numbered.groupBy("day", "worker", "branch", F.expr("number div 64").alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(number % 64 as int))")).alias("bits"))
     write_by_day(sets, os.path.join(path, DAYS), cluster=("worker", "branch"))
 
 
 def stored(spark: SparkSession, path: str) -> DataFrame:
-    """The stored sets: day, worker, branch, bucket and bits."""
+    """The stored sets: day, worker, branch, word and bits."""
     return spark.read.schema(DAYS_SCHEMA).parquet(os.path.join(path, DAYS))
 
 
 def items_per_day(sets: DataFrame) -> DataFrame:
     """Distinct items of each day over all the given sets."""
-    merged = sets.groupBy("day", "bucket").agg(F.bitmap_count(F.bitmap_or_agg("bits")).alias("items"))
+    merged = sets.groupBy("day", "word").agg(F.coalesce(F.bit_count(F.bit_or("bits")), F.lit(0)).alias("items"))
     return merged.groupBy("day").agg(F.sum("items").alias("items"))

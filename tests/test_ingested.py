@@ -67,6 +67,15 @@ def test_item_numbers_beyond_one_bitmap(spark, tmp_path):
     assert item_days.items_per_day(item_days.stored(spark, str(tmp_path / "items"))).first()["items"] == 69_999
 
 
+def test_item_sets_unite_without_sorting_bitmaps(spark, tmp_path):
+    rows = spark.range(100).select(F.lit(dt.date(2025, 3, 1)).alias("day"), F.concat(F.lit("w"), "id").alias("worker"),
+                                   (F.col("id") % 7).cast("string").alias("item"))
+    item_days.store(rows, str(tmp_path / "items"))
+    merged = item_days.items_per_day(item_days.stored(spark, str(tmp_path / "items")))
+    assert "Sort" not in merged._jdf.queryExecution().executedPlan().toString()
+    assert merged.first()["items"] == 7
+
+
 def test_wide_matrix_with_odd_names(spark):
     rows = [(dt.date(2025, 3, 1), "a.b", 1.5), (dt.date(2025, 3, 2), "c`d", 2.25), (dt.date(2025, 3, 2), "other", 4.0)]
     long = history.points_matrix(spark.createDataFrame(rows, "day date, worker string, points double"))
