@@ -11,6 +11,7 @@ add the same row, so one writer at a time is assumed.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,9 @@ from stockpulse.sources import schemas
 DAY = "data"
 COLUMNS = schemas.PREPARED_MOVES.fieldNames()
 
+# Rows that one task compares and writes.
+TASK_ROWS = 250_000
+
 # What the snapshot's files hold: every prepared column but the day, which is
 # the partition directory.
 FILE_SCHEMA = StructType([f for f in schemas.PREPARED_MOVES.fields if f.name != DAY])
@@ -63,11 +67,6 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return prepare_movements(raw, absent="null", keep_nulls=True).select(*COLUMNS)
 
 
-def touched_days(incoming: DataFrame) -> list[dt.date | None]:
-    """The distinct days of the incoming rows (collected: one value per day)."""
-    return [r[0] for r in incoming.select(DAY).distinct().collect()]
-
-
 def refresh_snapshot(spark: SparkSession, incoming: DataFrame, path: str) -> list[dt.date | None]:
     """Add the prepared movements that the snapshot at ``path`` lacks; return the days looked at.
 
@@ -75,22 +74,50 @@ def refresh_snapshot(spark: SparkSession, incoming: DataFrame, path: str) -> lis
     written.  An unreadable snapshot fails the job before any file is added.
     """
     incoming = incoming.select(*COLUMNS)
-    days = touched_days(incoming)
+    arriving = rows_per_day(incoming)
+    days = list(arriving)
     if not days:
         return []
-    if _exists(spark, path):
-        settle(spark, path, FILE_SCHEMA, DAY)
-        saved = spark.read.schema(FILE_SCHEMA).parquet(path).where(in_days(DAY, days))
-        new = incoming.subtract(saved.withColumn(DAY, F.to_date("data_hora_mov")).select(*COLUMNS))
-    else:
-        new = incoming.dropDuplicates()
-    _by_day(new).write.mode("append").partitionBy(DAY).parquet(path)
+    if not _exists(spark, path):
+        _write(_distinct_by_day(incoming, arriving), path)
+        return days
+    settle(spark, path, FILE_SCHEMA, DAY)
+    saved = spark.read.schema(FILE_SCHEMA).parquet(path).where(in_days(DAY, days))
+    stored = rows_per_day(saved)
+    new = _distinct_by_day(incoming, {d: n + stored.get(d, 0) for d, n in arriving.items()},
+                           saved.withColumn(DAY, F.to_date("data_hora_mov")).select(*COLUMNS))
+    if sum(arriving.values()) * 4 < sum(stored.values()):
+        new = new.hint("rebalance", DAY)  # few rows from many tasks: gather each day's, so that it gets few files
+    _write(new, path)
     return days
 
 
-def _by_day(df: DataFrame) -> DataFrame:
-    """Rows of a day together, so that it gets few files; Spark splits days too large for one task."""
-    return df.hint("rebalance", DAY)
+def _distinct_by_day(rows: DataFrame, counts: dict[dt.date | None, int], saved: DataFrame | None = None) -> DataFrame:
+    """One copy of each row that ``saved`` lacks, a day's rows in few tasks.
+
+    One shuffle serves both the comparison and the writing by day.  ``counts``
+    has the rows to compare by day: the days are laid end to end and cut into
+    tasks of about ``TASK_ROWS``, and among its day's tasks a row's hash
+    chooses, so equal rows meet.
+    """
+    spans, before = [], 0
+    for day, n in counts.items():
+        spans.append((day, before // TASK_ROWS, math.ceil(n / TASK_ROWS)))
+        before += n
+    places = rows.sparkSession.createDataFrame(spans, "_day date, _first int, _parts int")
+    both = rows.withColumn("_saved", F.lit(False))
+    if saved is not None:
+        both = both.unionByName(saved.withColumn("_saved", F.lit(True)))
+    task = F.col("_first") + F.pmod(F.xxhash64(*COLUMNS), F.col("_parts")).cast("int")
+    dealt = both.join(F.broadcast(places), F.col(DAY).eqNullSafe(F.col("_day")), "left").select(
+        *COLUMNS, "_saved", task.alias("_task"))  # one short row per calendar day is broadcast
+    merged = dealt.repartitionById(before // TASK_ROWS + 1, "_task").groupBy(*COLUMNS, "_task").agg(
+        F.bool_or("_saved").alias("_saved"))
+    return merged.where(~F.col("_saved")).select(*COLUMNS)
+
+
+def _write(rows: DataFrame, path: str, mode: str = "append") -> None:
+    rows.write.mode(mode).partitionBy(DAY).parquet(path)
 
 
 def compact_snapshot(spark: SparkSession, path: str, target_bytes: int = TARGET_BYTES) -> None:
@@ -106,4 +133,5 @@ def rows_per_day(snapshot: DataFrame) -> dict[dt.date | None, int]:
 def seed_snapshot(spark: SparkSession, movements: DataFrame, path: str) -> None:
     """Write prepared movements as a new day-partitioned snapshot (e.g. migrating a
     single-file snapshot); copies are removed on the way."""
-    _by_day(movements.select(*COLUMNS).dropDuplicates()).write.mode("errorifexists").partitionBy(DAY).parquet(path)
+    movements = movements.select(*COLUMNS)
+    _write(_distinct_by_day(movements, rows_per_day(movements)), path, "errorifexists")

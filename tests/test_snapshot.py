@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from stockpulse.operators import snapshot
 from stockpulse.operators.snapshot import merge_distinct, read_snapshot, refresh_snapshot, seed_snapshot
 from stockpulse.sources import schemas
 
@@ -71,6 +72,28 @@ def test_refresh_merges_and_replay_changes_nothing(spark):
     assert content(spark, path) == expected
 
 
+def test_rows_are_shuffled_once_to_be_compared_and_written(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(snapshot, "TASK_ROWS", 1)
+    monkeypatch.setattr(snapshot, "_write", lambda rows, *_: written.append(rows))
+    path = snap_dir()
+    frame(spark, [A, B]).write.partitionBy("data").parquet(path)
+    seed_snapshot(spark, frame(spark, [A, B]), snap_dir())
+    refresh_snapshot(spark, frame(spark, [B, C]), path)
+    plans = [rows._jdf.queryExecution().executedPlan().toString() for rows in written]
+    assert [plan.count("- Exchange ") for plan in plans] == [1, 1]
+
+
+def test_days_larger_than_one_task(spark, monkeypatch):
+    monkeypatch.setattr(snapshot, "TASK_ROWS", 4)
+    many = [_row(f"W{i}", float(i), "2024-01-10 08:00:00") for i in range(30)]
+    path = snap_dir()
+    seed_snapshot(spark, frame(spark, [*many[:20], *many[:5], A, B, NO_DAY]), path)
+    refresh_snapshot(spark, frame(spark, [*many[10:], *many[25:], B, C, NO_DAY]), path)
+    assert content(spark, path) == sorted([*many, A, B, C, NO_DAY], key=str)
+    assert len([f for f in files_of(path) if "data=2024-01-11" in f and f.endswith(".parquet")]) == 1
+
+
 def test_untouched_days_are_not_rewritten(spark):
     path = snap_dir()
     seed_snapshot(spark, frame(spark, [A, B, NO_DAY]), path)
