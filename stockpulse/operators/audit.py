@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stockpulse.operators.snapshot import TASK_ROWS
+
 
 def compare_rows(ledger: DataFrame, saved: DataFrame, day: str, measure: str) -> DataFrame:
     """Per ``day``: distinct rows on each side, those missing on the other, and changed measures.
@@ -14,13 +16,16 @@ def compare_rows(ledger: DataFrame, saved: DataFrame, day: str, measure: str) ->
     Both tables have the same columns; null equals null and repeats count
     once.  A saved-only row is changed when the ledger has a row equal to it in
     every column but ``measure``.  Three aggregates, no join: rows meet by
-    their full value, then without the measure, then by day.
+    their full value, then without the measure, then by day.  Rows equal but
+    for the measure go to one task first, so the first two share one shuffle;
+    the number of tasks grows with the rows.
     """
     columns = ledger.columns
     others = [c for c in columns if c != measure]
     sides = ledger.withColumn("_l", F.lit(1)).withColumn("_s", F.lit(0)).unionByName(
         saved.select(*columns, F.lit(0).alias("_l"), F.lit(1).alias("_s")))
-    rows = sides.groupBy(*columns).agg(F.max("_l").alias("_l"), F.max("_s").alias("_s"))
+    tasks = sides.count() // TASK_ROWS + 1
+    rows = sides.repartition(tasks, *others).groupBy(*columns).agg(F.max("_l").alias("_l"), F.max("_s").alias("_s"))
     twins = rows.groupBy(*others).agg(
         F.sum("_l").alias("_ledger"), F.sum("_s").alias("_saved"), F.sum(F.col("_l") * F.col("_s")).alias("_both"))
     saved_only = F.col("_saved") - F.col("_both")

@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from stockpulse.operators import audit
 from stockpulse.operators.audit import compare_rows, name_conflicts
 from stockpulse.operators.busy_time import busy_time
 from stockpulse.operators.ranking import global_position
@@ -33,6 +34,13 @@ def test_compare_rows(spark):
     assert got == {DAY: (2, 4, 1, 3, 2), None: (1, 1, 0, 0, 0)}
 
 
+def test_compared_rows_are_shuffled_once(spark, monkeypatch):
+    monkeypatch.setattr(audit, "TASK_ROWS", 1)
+    rows = spark.createDataFrame([(DAY, "a", 1.0)], "data date, name string, qtd double")
+    plan = compare_rows(rows, rows, "data", "qtd")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("- Exchange ") == 2  # the rows, then their sums by day
+
+
 def test_name_conflicts(spark):
     rows = [("picks", 1, "Ana"), ("picks", 1, "ana"), ("picks", 2, "Bo"), ("picks", 3, "Bo"), ("picks", 4, "Cy"), ("counts", 4, "Di")]
     got = name_conflicts(spark.createDataFrame(rows, "source string, worker_id long, worker string")).collect()
