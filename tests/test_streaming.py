@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from stockpulse.operators import snapshot
 from stockpulse.operators.leaderboard import leaderboard, with_lanes
 from stockpulse.operators.prepare import prepare_movements
 from stockpulse.operators.scoring import score_movements
@@ -139,6 +140,20 @@ def test_stream_snapshot_equals_batch_merge(spark):
     assert read_snapshot(spark, snap).count() == expected.count()
 
 
+def test_a_streamed_batch_is_shuffled_once(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="stream-snapshot-test-")
+    landing, snap = os.path.join(root, "landing"), os.path.join(root, "snapshot")
+    os.makedirs(landing)
+    _write(landing, 0, FILES[0])
+    seed_snapshot(spark, prepare_movements(spark.read.schema(schemas.RAW_MOVES).parquet(landing)), snap)
+    plans = []
+    monkeypatch.setattr(snapshot, "TASK_ROWS", 1)
+    monkeypatch.setattr(snapshot, "_write", lambda rows, *_: plans.append(
+        rows._jdf.queryExecution().executedPlan().toString()))
+    _run(snapshot_stream.start(movement_stream(spark, landing), snap, os.path.join(root, "checkpoint")))
+    assert [plan.count("- Exchange ") for plan in plans] == [1]
+
+
 def test_second_snapshot_writer_cannot_start(spark):
     import pytest
 
