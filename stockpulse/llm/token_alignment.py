@@ -15,7 +15,7 @@ import hashlib
 import os
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache, reduce
 from itertools import chain, count, groupby
 
@@ -103,9 +103,8 @@ def tokenizers(folder: str) -> Tokenizers:
     return Tokenizers(folder)
 
 
-def described(tools: Tokenizers, a: np.ndarray, b: np.ndarray, lengths: Sequence[int]) -> tuple[list, ...]:
-    """For consecutive words (or other whole groups) of the given bytes, with the ids of both sides: n_a, n_b, n_groups,
-    n_links, the groups as text, and the links as places in the list of distinct pairs that follows."""
+def described_part(tools: Tokenizers, a: np.ndarray, b: np.ndarray, lengths: Sequence[int]) -> tuple[list, ...]:
+    """As ``described``, for one part."""
     a_ends, b_ends = (np.cumsum(of[ids]) for of, ids in zip(tools.lengths, (a, b)))
     ends = [np.append(0, np.searchsorted(side, np.cumsum(lengths), "right")) for side in (a_ends, b_ends)]
     first = np.searchsorted(b_ends, a_ends - tools.lengths[0][a], "right")
@@ -130,6 +129,24 @@ def described(tools: Tokenizers, a: np.ndarray, b: np.ndarray, lengths: Sequence
     return (*map(np.diff, ends), np.diff(group_ends), np.diff(link_ends), groups, links, pairs)
 
 
+def described(tools: Tokenizers, parts: Iterable[tuple[Sequence[int], ...]]) -> tuple[list, ...]:
+    """For consecutive words (or other whole groups), given in parts as the ids of both sides and the bytes of each word:
+    n_a, n_b, n_groups, n_links, the groups as text, and the links as places in the list of distinct pairs that follows.
+
+    Aligning takes many times the memory of its result, so only one part is aligned at a time.
+    """
+    numbers, groups, links, pairs, listed = [np.zeros((4, 0), "i8")], [], [np.zeros(0, "i4")], [np.zeros(0, "i8")], 0
+    for left, right, lengths in parts:
+        *some, names, met, distinct = described_part(tools, np.asarray(left, "i8"), np.asarray(right, "i8"), lengths)
+        numbers.append(np.array(some))
+        groups += names
+        links.append((met + listed).astype("i4"))
+        pairs.append(distinct)
+        listed += len(distinct)
+    pairs, places = np.unique(np.concatenate(pairs), return_inverse=True)
+    return (*np.concatenate(numbers, axis=1), groups, places.astype("i4")[np.concatenate(links)], pairs)
+
+
 def sums(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The sum of each stretch of ``values`` between consecutive ends."""
     return np.diff(np.append(0, np.cumsum(values))[ends])
@@ -143,8 +160,8 @@ def block_rows(block: int, rows: pa.Array, places: pa.Array, texts: Sequence[Seq
     parts = np.fromiter(chain.from_iterable(texts), "i4", ends[-1])
     used = np.bincount(parts, minlength=len(groups))
     times = np.bincount(links, np.repeat(used, numbers[3]), len(pairs)).astype("i8")
-    whole = [";".join(map(groups.__getitem__, x)) for x in texts]
-    whole = [hashlib.sha256(x.encode()).hexdigest() if x else "" for x in whole] if digest else whole
+    whole = (";".join(map(groups.__getitem__, x)) for x in texts)
+    whole = [hashlib.sha256(x.encode()).hexdigest() if x else "" for x in whole] if digest else list(whole)
     schema = pa.schema([(c, pa.int64()) for c in ("block", "row", "place", *COUNTS)] + [
         ("groups", pa.string()), ("parts", pa.list_(pa.int32())), ("links", pa.list_(pa.list_(pa.int32()))),
         ("pairs", pa.list_(pa.int64())), ("times", pa.list_(pa.int64()))])
@@ -152,7 +169,7 @@ def block_rows(block: int, rows: pa.Array, places: pa.Array, texts: Sequence[Seq
         [pa.array(np.full(len(rows), block)), rows, places, *(pa.array(sums(n[parts], ends)) for n in numbers),
          pa.array(whole, pa.string()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(parts)),
          *(pa.nulls(len(rows), t) for t in schema.types[-3:])], schema=schema)
-    words = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(numbers[3])), pa.int32()), pa.array(links.astype("i4")))
+    words = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(numbers[3])), pa.int32()), pa.array(links))
     lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in (words, pa.array(pairs), pa.array(times))]
     yield pa.RecordBatch.from_arrays([pa.array([block]), *(pa.nulls(1, t) for t in schema.types[1:-3]), *lists], schema=schema)
 
@@ -169,11 +186,9 @@ def short_texts(texts: DataFrame, folder: str) -> DataFrame:
                          for text in batch.column("text")[start:end].to_pylist()]
                 words = list(place)
                 cuts = sorted({*range(0, len(words), WORDS), len(words), *(i + 1 for i, word in enumerate(words) if word[-1].isspace())})
-                left, right, lengths = (np.fromiter(chain.from_iterable(x), "i8") for x in zip(
-                    ((), (), ()), *(tools.words(words[a:b]) for a, b in zip(cuts, cuts[1:]))))
-                lost = set(np.flatnonzero(lengths == 0).tolist())
+                found = described(tools, (tools.words(words[a:b]) for a, b in zip(cuts, cuts[1:])))
+                lost = set(np.flatnonzero(found[0] == 0).tolist())
                 texts = [[] if lost and not lost.isdisjoint(text) else text for text in texts]
-                found = described(tools, left, right, lengths)
                 rows = batch.column("doc_id")[start:end]
                 yield from block_rows(block, rows, pa.nulls(len(rows), pa.int64()), texts, found, digest=True)
                 block += 2
@@ -249,8 +264,7 @@ def long_texts(texts: DataFrame, folder: str, size: int) -> tuple[DataFrame, Dat
             for start, end, _, _ in chunks(batch.column("left"), BLOCK_BYTES):
                 part = [run_of(x) for x in batch.slice(start, end - start).to_pylist()]
                 places = pa.array([int(run.left_ends[0]) for run in part], pa.int64())
-                left, right = (np.concatenate(x).astype("i8") for x in zip(*((run.left, run.right) for run in part)))
-                found = described(tools, left, right, [tools.lengths[0][run.left].sum() for run in part])
+                found = described(tools, ((run.left, run.right, [tools.lengths[0][run.left].sum()]) for run in part))
                 yield from block_rows(block, batch.column("row")[start:end], places, [[i] for i in range(len(part))], found, digest=False)
                 block += 2
 

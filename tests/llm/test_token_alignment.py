@@ -4,13 +4,17 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, pre_tokenizers
 
+from stockpulse.llm import token_alignment
 from stockpulse.llm.fragments import Run, joined
 from stockpulse.llm.token_alignment import aligned
 
@@ -106,6 +110,26 @@ def test_joining_open_runs_is_associative():
         assert seen[0] == seen[1] == seen[2] == (list(ends[0]), list(ends[1]))
 
 
+def test_a_block_is_not_aligned_as_a_whole(monkeypatch):
+    class Texts:
+        """Gives the function that tasks run."""
+
+        def mapInArrow(self, task, schema):
+            return task
+
+    monkeypatch.setattr(token_alignment, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    folder, r = os.environ["TOKENIZER_DIR"], random.Random(7)
+    token_alignment.tokenizers(folder)
+    texts = [" ".join(f"{r.randrange(10 ** 6)}" for _ in range(500)) for _ in range(300)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts})
+    tracemalloc.start()
+    for _ in token_alignment.short_texts(Texts(), folder)(iter([batch])):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 90 * batch.nbytes
+
+
 def test_empty_table(spark):
     found, pairs = aligned(spark.createDataFrame([], SCHEMA))
     assert found.count() == pairs.count() == 0
