@@ -14,9 +14,9 @@ import datetime as dt
 import math
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from stockpulse.operators.compaction import TARGET_BYTES, in_days, merge_files, read_days, settle
 from stockpulse.operators.prepare import prepare_movements
@@ -24,6 +24,7 @@ from stockpulse.sources import schemas
 
 DAY = "data"
 COLUMNS = schemas.PREPARED_MOVES.fieldNames()
+TEXTS = [f.name for f in schemas.PREPARED_MOVES.fields if isinstance(f.dataType, StringType)]
 
 # Rows that one task compares and writes.
 TASK_ROWS = 250_000
@@ -92,13 +93,29 @@ def refresh_snapshot(spark: SparkSession, incoming: DataFrame, path: str) -> lis
     return days
 
 
+def joined_texts(columns: list[str]) -> Column:
+    """Text columns as one text, which ``parted_texts`` takes apart again: no two different rows give the same.
+
+    In a shuffle, one long text takes far less room than many short ones.
+    """
+    marked = [F.replace(F.replace(c, F.lit("\x02"), F.lit("\x02b")), F.lit("\x01"), F.lit("\x02a")) for c in columns]
+    return F.concat_ws("\x01", *[F.coalesce(c, F.lit("\x02")) for c in marked])
+
+
+def parted_texts(joined: str, columns: list[str]) -> list[Column]:
+    """The columns that ``joined_texts`` put together."""
+    parts = [F.split_part(joined, F.lit("\x01"), F.lit(i + 1)) for i in range(len(columns))]
+    return [F.when(part != "\x02", F.replace(F.replace(part, F.lit("\x02a"), F.lit("\x01")), F.lit("\x02b"), F.lit("\x02")))
+            .alias(name) for part, name in zip(parts, columns)]
+
+
 def _distinct_by_day(rows: DataFrame, counts: dict[dt.date | None, int], saved: DataFrame | None = None) -> DataFrame:
     """One copy of each row that ``saved`` lacks, a day's rows in few tasks.
 
     One shuffle serves both the comparison and the writing by day.  ``counts``
     has the rows to compare by day: the days are laid end to end and cut into
     tasks of about ``TASK_ROWS``, and among its day's tasks a row's hash
-    chooses, so equal rows meet.
+    chooses, so equal rows meet.  Their texts travel and are compared as one.
     """
     spans, before = [], 0
     for day, n in counts.items():
@@ -109,11 +126,12 @@ def _distinct_by_day(rows: DataFrame, counts: dict[dt.date | None, int], saved:
     if saved is not None:
         both = both.unionByName(saved.withColumn("_saved", F.lit(True)))
     task = F.col("_first") + F.pmod(F.xxhash64(*COLUMNS), F.col("_parts")).cast("int")
-    dealt = both.join(F.broadcast(places), F.col(DAY).eqNullSafe(F.col("_day")), "left").select(
-        *COLUMNS, "_saved", task.alias("_task"))  # one short row per calendar day is broadcast
-    merged = dealt.repartitionById(before // TASK_ROWS + 1, "_task").groupBy(*COLUMNS, "_task").agg(
+    others = [c for c in COLUMNS if c not in TEXTS]
+    placed = both.join(F.broadcast(places), F.col(DAY).eqNullSafe(F.col("_day")), "left")  # one short row per calendar day
+    dealt = placed.select(*others, joined_texts(TEXTS).alias("_texts"), "_saved", task.alias("_task"))
+    merged = dealt.repartitionById(before // TASK_ROWS + 1, "_task").groupBy(*others, "_texts", "_task").agg(
         F.bool_or("_saved").alias("_saved"))
-    return merged.where(~F.col("_saved")).select(*COLUMNS)
+    return merged.where(~F.col("_saved")).select(*others, *parted_texts("_texts", TEXTS)).select(*COLUMNS)
 
 
 def _write(rows: DataFrame, path: str, mode: str = "append") -> None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -171,3 +172,20 @@ def test_refreshes_equal_the_distinct_union(spark, batches):
         assert not os.path.exists(path)
     else:
         assert content(spark, path) == sorted(merged, key=str)
+
+
+def test_joined_texts_come_apart_as_they_were(spark):
+    parts = ["", None, "a", " ", "\x01", "\x02", "\x02a", "\x02b", "\x01\x02", "\x02\x01a", "é中"]  # made up
+    rows = [(a, b, c) for a in parts for b in parts for c in parts]
+    texts = spark.createDataFrame(rows, "a string, b string, c string")
+    joined = texts.withColumn("joined", snapshot.joined_texts(texts.columns))
+    assert joined.select("joined").distinct().count() == len(rows)
+    assert {tuple(r) for r in joined.select(*snapshot.parted_texts("joined", texts.columns)).collect()} == set(rows)
+
+
+def test_rows_are_shuffled_with_their_texts_as_one(spark):
+    rows = spark.createDataFrame([], schemas.PREPARED_MOVES)
+    plan = snapshot._distinct_by_day(rows, {dt.date(2025, 1, 6): 1})._jdf.queryExecution().optimizedPlan()
+    while "Repartition" not in plan.nodeName():
+        plan = plan.children().apply(0)
+    assert [f["type"] for f in json.loads(plan.schema().json())["fields"]].count("string") == 1
